@@ -44,8 +44,19 @@ def price_summary(resales: DataFrame, keys: Sequence[str], price: str = "resale_
     median then comes from running counts over the distinct prices, so the
     cost of a hot key is its number of distinct prices, not its rows.
     """
-    keys = list(keys)
     counts = resales.groupBy(*keys, price).agg(F.count(F.lit(1)).alias("_c"))
+    return summary_from_counts(counts, keys, price, "_c")
+
+
+def summary_from_counts(counts: DataFrame, keys: Sequence[str], price: str = "resale_price",
+                        count: str = "_c") -> DataFrame:
+    """price_summary from (key, price, count) rows; null prices count as resales.
+
+    Rows of the same (key, price) may repeat (partial counts from several
+    batches); they are summed first.
+    """
+    keys = list(keys)
+    counts = counts.groupBy(*keys, price).agg(F.sum(count).alias("_c"))
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("total_resales"))
     ranked = ranked_value_counts(counts.where(F.col(price).isNotNull()), keys, price)
     stats = ranked.groupBy(*keys).agg(
@@ -63,6 +74,14 @@ def monthly_transactions(resales: DataFrame, by: Sequence[str] = ()) -> DataFram
     return price_summary(df, [*by, "month"])
 
 
+def engagements_from_counts(counts: DataFrame, by: Sequence[str] = (), count: str = "_c") -> DataFrame:
+    """monthly_engagements from (by..., month, salesperson_reg_num, count) rows."""
+    per_agent = counts.groupBy(*by, "month", "salesperson_reg_num").agg(F.sum(count).alias("_c"))
+    return per_agent.groupBy(*by, "month").agg(
+        F.sum("_c").cast("long").alias("agent_engagements"),
+        F.count("salesperson_reg_num").cast("long").alias("active_agents"))
+
+
 def monthly_engagements(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """agent_engagements (rows) and active_agents (distinct registrations) per month."""
     return (records.where(F.col("month").isNotNull())

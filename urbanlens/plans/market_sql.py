@@ -252,3 +252,7 @@ SELECT (SELECT count(*) FROM agent_records)::BIGINT AS total_rows,
        (SELECT count(*) FROM flat WHERE month IS NULL)::BIGINT AS bad_date_rows,
        (SELECT count(*) FROM flat WHERE month IS NULL OR month NOT IN (SELECT month FROM months))::BIGINT AS out_of_span_rows
 """
+
+STREAM_AGENT_ACTIVITY_SQL = f"""
+SELECT month, salesperson_reg_num, count(*)::BIGINT AS engagements FROM ({_NAMED}) GROUP BY 1, 2
+"""
