@@ -1,8 +1,10 @@
 """Text cleaning expressions.
 
 Raw feeds pad labels with spaces, tabs and no-break spaces. Spark's ``trim``
-only removes ASCII spaces, so labels are stripped with an explicit
-white-space class that matches Python's ``str.strip``.
+only removes ASCII spaces, so labels are stripped with ``btrim`` over an
+explicit set of white-space characters that matches Python's ``str.strip``.
+``btrim`` is a plain character scan inside generated code, much cheaper per
+cell than a regular expression.
 """
 
 from __future__ import annotations
@@ -20,13 +22,18 @@ WHITESPACE_CLASS = (
     "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
-_EDGES = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters spelled out, as the trim set for ``btrim``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGES, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def strip_or_null(col: Column | str) -> Column:

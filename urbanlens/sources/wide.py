@@ -35,9 +35,14 @@ def unpivot_years(df: DataFrame, ids: Sequence[str], value: str = "value") -> Da
 
 def stack_extracts(extracts: Sequence[DataFrame], labels: Sequence[str],
                    value: str = "value") -> DataFrame:
-    """Unpivot each wide extract and stack them by name, stripping the labels."""
-    parts = [unpivot_years(df, labels, value) for df in extracts]
+    """Unpivot each wide extract and stack them by name, stripping the labels.
+
+    Labels are stripped on the wide rows, once per row rather than once per
+    cell.
+    """
+    parts = [unpivot_years(df.select(*[strip_ws(c).alias(c) for c in labels], *year_columns(df)),
+                           labels, value) for df in extracts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*[strip_ws(c).alias(c) for c in labels], "year", value)
+    return out
