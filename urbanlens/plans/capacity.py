@@ -307,8 +307,9 @@ def run_planning_grid(spark: SparkSession, extracts: Sequence[DataFrame], projec
     """Write one plan per setting, partitioned by the setting values."""
     path = os.path.join(out_dir, "plans")
     series = C.demand_series(C.cohort_demand(C.clean_population(C.population_long(extracts))))
-    plan_grid(_points(series), projects, series, settings).write.mode("overwrite").partitionBy(
-        "take_up_rate", "cap_per_centre", "horizon_years").parquet(path)
+    keys = ["take_up_rate", "cap_per_centre", "horizon_years"]
+    plans = plan_grid(_points(series), projects, series, settings).hint("rebalance", *keys)
+    plans.write.mode("overwrite").partitionBy(*keys).parquet(path)
     return path
 
 

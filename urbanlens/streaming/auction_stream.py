@@ -3,8 +3,8 @@
 Consolidation is additive per (month, round, class): quota, successful and
 received bids, and premium x quota over rows with both present are sums, and
 the weighted premium is their ratio. So each arriving batch stores only its
-partial sums per key, and the months it touched are re-consolidated from all
-stored partial sums.
+partial sums per key, and the years it touched are re-consolidated from all
+stored partial sums of those years.
 
 Two ways in: a file stream with a checkpoint (``run_rounds_stream``), and an
 explicit merge of a published batch of raw rows into a stored table
@@ -60,12 +60,11 @@ def rounds_handler(state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         I.write_part(partial_sums(batch), state_dir, "round_sums", batch_id)
-        mine = I.read_if_present(spark, f"{I.part_path(state_dir, 'round_sums')}/batch_id={batch_id}")
-        if mine is None:
+        years = I.part_years(spark, state_dir, "round_sums", batch_id)
+        if not years:
             return
-        months = mine.select(F.col("month").cast("date"))
-        sums = I.touched(I.read_parts(spark, state_dir, "round_sums", SUMS), months)
-        I.overwrite_months(rounds_from_sums(sums), state_dir, "rounds")
+        sums = I.touched(I.read_parts(spark, state_dir, "round_sums", SUMS), years)
+        I.overwrite_years(rounds_from_sums(sums), state_dir, "rounds")
 
     return handle
 
@@ -97,9 +96,9 @@ def merged_batches(spark: SparkSession, store_dir: str) -> DataFrame | None:
 def merge_batch(spark: SparkSession, raw: DataFrame, store_dir: str, batch_id: str | None = None) -> bool:
     """Upsert a batch of raw auction rows into the stored round table.
 
-    Raw rows are kept per key (partitioned by month); the months the batch
-    touches are re-consolidated from all kept rows and replaced in the round
-    table; the batch id is then recorded. A batch already recorded is skipped.
+    Raw rows are kept per batch and year; the years the batch touches are
+    re-consolidated from all kept rows of those years and replaced in the
+    round table; the batch id is then recorded. A batch already recorded is skipped.
     Returns whether the batch was merged.
     """
     batch_id = batch_id or batch_fingerprint(raw)
@@ -107,17 +106,15 @@ def merge_batch(spark: SparkSession, raw: DataFrame, store_dir: str, batch_id: s
     if ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return False
     raw_dir = os.path.join(store_dir, "raw")
-    kept = raw.where(A.valid_rows(raw)).withColumn("month_key", parse_year_month("month"))
+    kept = raw.where(A.valid_rows(raw)).withColumn(I.FOLDER, F.year(parse_year_month("month")).cast("int"))
     # Partition folder names must not start with '_' or '.', which readers skip.
-    (kept.withColumn("batch_key", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_key", "month_key").parquet(raw_dir))
-    stored = spark.read.parquet(raw_dir).withColumn("month_key", F.col("month_key").cast("date"))
-    months = spark.read.parquet(raw_dir).where(F.col("batch_key") == batch_id).select(
-        F.col("month_key").cast("date")).distinct()
-    rows = stored.join(months, "month_key", "left_semi").drop("batch_key", "month_key")
-    rounds = A.consolidate_rounds(rows, classes=None)
-    (rounds.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(os.path.join(store_dir, "rounds")))
+    (I.by_partition(kept.withColumn("batch_key", F.lit(batch_id)), I.FOLDER).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_key", I.FOLDER).parquet(raw_dir))
+    years = I.written_years(spark, os.path.join(raw_dir, f"batch_key={batch_id}"))
+    if years:
+        stored = spark.read.parquet(raw_dir)
+        rows = stored.where(F.col(I.FOLDER).cast("int").isin(years)).drop("batch_key", I.FOLDER)
+        I.overwrite_years(A.consolidate_rounds(rows, classes=None), store_dir, "rounds")
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
         os.path.join(store_dir, "ledger"))
     return True
@@ -125,8 +122,7 @@ def merge_batch(spark: SparkSession, raw: DataFrame, store_dir: str, batch_id: s
 
 def stored_rounds(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored consolidated round table."""
-    df = spark.read.parquet(os.path.join(store_dir, "rounds"))
-    return df.withColumn("month", F.col("month").cast("date")).select(*ROUND_COLUMNS)
+    return I.read_table(spark, store_dir, "rounds", ROUND_COLUMNS)
 
 
 def auction_rounds_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -5,19 +5,24 @@ A job keeps, under its own folder:
 * ``checkpoint/`` - the Structured Streaming checkpoint: which files each
   micro-batch read, so every file is processed exactly once across restarts;
 * ``parts/<name>/batch_id=<n>/`` - the partial aggregates of micro-batch n,
-  partitioned by month. A replayed batch overwrites its own folder, so a
-  crash between writes never counts rows twice;
-* ``tables/<name>/`` - the maintained result, partitioned by month. After a
-  batch, only the months it touched are recomputed from all partials and
-  written with dynamic partition overwrite, which replaces exactly those
-  months.
-
-No step reads and writes the same files, and no state lives only in memory.
+  in one folder per calendar year of their month. A replayed batch
+  overwrites its own folder, so a crash between writes never counts rows
+  twice;
+* ``tables/<name>/`` - the maintained result, one folder per year. After a
+  batch, the years it touched are recomputed from all partials of those
+  years and written with dynamic partition overwrite, which replaces exactly
+  those years.
+
+Folders are per year rather than per month: the maintained tables hold a
+few rows per month, and a file per month would make every batch write and
+read hundreds of tiny files. No step reads and writes the same files, and no
+state lives only in memory.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -51,29 +56,67 @@ def table_path(state_dir: str, name: str) -> str:
     return os.path.join(state_dir, "tables", name)
 
 
-def write_part(df: DataFrame, state_dir: str, name: str, batch_id: int, partition: str = "month") -> None:
+FOLDER = "year"
+_YEAR_FOLDER = re.compile(r"/year=([^/]+)/")
+
+
+def by_partition(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by the folder columns before a partitioned write.
+
+    Each folder is then written by few tasks instead of every task writing a
+    small file into every folder; the rebalance hint lets adaptive execution
+    split a folder holding far more rows than the rest.
+    """
+    return df.hint("rebalance", *cols)
+
+
+def with_folder(df: DataFrame, key: str = "month") -> DataFrame:
+    """Add the year folder column of a month column."""
+    return df.withColumn(FOLDER, F.year(key).cast("int"))
+
+
+def write_part(df: DataFrame, state_dir: str, name: str, batch_id: int, key: str = "month") -> None:
     """Write one micro-batch's partial aggregate; a replay rewrites the same folder."""
     out = os.path.join(part_path(state_dir, name), f"batch_id={batch_id}")
-    df.write.mode("overwrite").partitionBy(partition).parquet(out)
+    by_partition(with_folder(df, key), FOLDER).write.mode("overwrite").partitionBy(FOLDER).parquet(out)
 
 
 def read_parts(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """All partial aggregates written so far (empty if none)."""
+    """All partial aggregates written so far, with their year folder (empty if none)."""
     df = read_if_present(spark, part_path(state_dir, name))
     if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return with_folder(spark.createDataFrame([], schema))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(FOLDER).cast("int"))
+
+
+def written_years(spark: SparkSession, path: str) -> list[int]:
+    """The year folders under ``path``, read from its file listing.
+
+    One write touches at most one folder per calendar year, so the list is
+    short whatever the row count; it becomes a partition filter that skips
+    every other year's files.
+    """
+    df = read_if_present(spark, path)
+    if df is None:
+        return []
+    found = {m.group(1) for f in df.inputFiles() if (m := _YEAR_FOLDER.search(f))}
+    return sorted(int(y) for y in found if y.isdigit())
+
+
+def part_years(spark: SparkSession, state_dir: str, name: str, batch_id: int) -> list[int]:
+    """The year folders one micro-batch wrote."""
+    return written_years(spark, os.path.join(part_path(state_dir, name), f"batch_id={batch_id}"))
 
 
-def touched(parts: DataFrame, months: DataFrame, key: str = "month") -> DataFrame:
-    """Partial rows of the months in ``months``; the semi-join prunes month folders."""
-    return parts.join(months.select(key).distinct(), key, "left_semi")
+def touched(parts: DataFrame, years: list[int]) -> DataFrame:
+    """Partial rows of the given year folders; the filter prunes the rest."""
+    return parts.where(F.col(FOLDER).isin(years))
 
 
-def overwrite_months(df: DataFrame, state_dir: str, name: str, partition: str = "month") -> None:
-    """Replace exactly the month partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(table_path(state_dir, name)))
+def overwrite_years(df: DataFrame, state_dir: str, name: str, key: str = "month") -> None:
+    """Replace exactly the year folders present in ``df``."""
+    (by_partition(with_folder(df, key), FOLDER).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(table_path(state_dir, name)))
 
 
 def read_table(spark: SparkSession, state_dir: str, name: str, columns: list[str]) -> DataFrame | None:

@@ -3,9 +3,9 @@
 Resale and agent-record files are read as one stream (the two sources are
 unioned), so a single checkpoint orders all updates. Each micro-batch stores
 its partial counts per month: resales as (month, price, count), engagements
-as (month, registration, count). The months a batch touched are then
-recomputed from all stored counts, which keeps exact medians and distinct
-agent counts correct when rows of old months arrive late.
+as (month, registration, count). The years a batch touched are then
+recomputed from all stored counts of those years, which keeps exact medians
+and distinct agent counts correct when rows of old months arrive late.
 """
 
 from __future__ import annotations
@@ -48,29 +48,19 @@ def _counts(batch: DataFrame, kind: str, col: str) -> DataFrame:
     return rows.groupBy("month", col).agg(F.count(F.lit(1)).alias("_c"))
 
 
-def _store_batch(batch: DataFrame, batch_id: int, state_dir: str, kinds: list[str]) -> DataFrame:
-    """Write this batch's partial counts and return the months they touch."""
+def _store_batch(batch: DataFrame, batch_id: int, state_dir: str, kinds: list[str]) -> list[int]:
+    """Write this batch's partial counts and return the years they touch."""
     spark = batch.sparkSession
     batch.persist()
-    months = []
+    years: set[int] = set()
     if "resale" in kinds:
         I.write_part(_counts(batch, "resale", "resale_price"), state_dir, "resale_counts", batch_id)
-        months.append(_part_months(spark, state_dir, "resale_counts", batch_id))
+        years.update(I.part_years(spark, state_dir, "resale_counts", batch_id))
     if "agent" in kinds:
         I.write_part(_counts(batch, "agent", "salesperson_reg_num"), state_dir, "agent_counts", batch_id)
-        months.append(_part_months(spark, state_dir, "agent_counts", batch_id))
+        years.update(I.part_years(spark, state_dir, "agent_counts", batch_id))
     batch.unpersist()
-    out = months[0]
-    for m in months[1:]:
-        out = out.unionByName(m)
-    return out.distinct()
-
-
-def _part_months(spark: SparkSession, state_dir: str, name: str, batch_id: int) -> DataFrame:
-    df = I.read_if_present(spark, f"{I.part_path(state_dir, name)}/batch_id={batch_id}")
-    if df is None:
-        return spark.createDataFrame([], T.StructType([T.StructField("month", T.DateType())]))
-    return df.select(F.col("month").cast("date"))
+    return sorted(years)
 
 
 def _parts(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
@@ -82,12 +72,14 @@ def participation_handler(state_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        months = _store_batch(batch, batch_id, state_dir, ["resale", "agent"])
-        resale = I.touched(_parts(spark, state_dir, "resale_counts"), months)
-        agent = I.touched(_parts(spark, state_dir, "agent_counts"), months)
+        years = _store_batch(batch, batch_id, state_dir, ["resale", "agent"])
+        if not years:
+            return
+        resale = I.touched(_parts(spark, state_dir, "resale_counts"), years)
+        agent = I.touched(_parts(spark, state_dir, "agent_counts"), years)
         txn = M.summary_from_counts(resale, ["month"], "resale_price", "_c")
         eng = M.engagements_from_counts(agent, count="_c")
-        I.overwrite_months(M.participation(txn, eng), state_dir, "monthly_participation")
+        I.overwrite_years(M.participation(txn, eng), state_dir, "monthly_participation")
 
     return handle
 
@@ -104,7 +96,7 @@ def run_participation(spark: SparkSession, resale_path: str, agent_path: str, st
     """Process every resale and agent-record file available now; return the table.
 
     Run it again when more files arrive: the checkpoint skips files already
-    processed, and months touched by new rows are recomputed and merged.
+    processed, and the years touched by new rows are recomputed and merged.
     """
     stream = _participation_stream(spark, resale_path, agent_path, max_files)
     I.run_available(stream, state_dir, participation_handler(state_dir))
@@ -136,10 +128,12 @@ def resale_handler(state_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        months = _store_batch(batch, batch_id, state_dir, ["resale"])
-        counts = I.touched(_parts(spark, state_dir, "resale_counts"), months)
-        I.overwrite_months(M.summary_from_counts(counts, ["month"], "resale_price", "_c"),
-                           state_dir, "resale_monthly")
+        years = _store_batch(batch, batch_id, state_dir, ["resale"])
+        if not years:
+            return
+        counts = I.touched(_parts(spark, state_dir, "resale_counts"), years)
+        I.overwrite_years(M.summary_from_counts(counts, ["month"], "resale_price", "_c"),
+                          state_dir, "resale_monthly")
 
     return handle
 
@@ -163,10 +157,12 @@ def activity_handler(state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         named = batch.where(F.col("salesperson_reg_num").isNotNull())
-        months = _store_batch(named, batch_id, state_dir, ["agent"])
-        counts = I.touched(_parts(spark, state_dir, "agent_counts"), months)
+        years = _store_batch(named, batch_id, state_dir, ["agent"])
+        if not years:
+            return
+        counts = I.touched(_parts(spark, state_dir, "agent_counts"), years)
         totals = counts.groupBy("month", "salesperson_reg_num").agg(F.sum("_c").cast("long").alias("engagements"))
-        I.overwrite_months(totals, state_dir, "agent_activity")
+        I.overwrite_years(totals, state_dir, "agent_activity")
 
     return handle
 
