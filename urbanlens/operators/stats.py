@@ -1,10 +1,16 @@
 """Grouped statistics that stay exact at any group size.
 
 Exact quantiles are computed from value counts: rows are first collapsed to
-(group, value, count) with map-side partial aggregation, then a windowed
-running count over the sorted distinct values locates the order statistics.
-No task ever holds a group's raw values, so a month or town holding a third
-of all rows costs only its number of distinct values.
+(group, value, count) with map-side partial aggregation, then running counts
+over the sorted distinct values locate the order statistics. No task ever
+holds a group's raw values.
+
+The running counts are split so that no task sorts a whole group either: the
+distinct values fall into equal-width value buckets over the global value
+range, bucket totals per group (at most a fixed number of rows per group)
+give each bucket its offset, and the running count inside a bucket is a
+window over (group, bucket). A month or town holding a third of all rows is
+thus spread over up to ``RANK_BUCKETS`` tasks.
 """
 
 from __future__ import annotations
@@ -21,15 +27,54 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
 
 
-def ranked_value_counts(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add each distinct value's 0-based rank range [_lo, _hi) and the group size _n."""
-    w = Window.partitionBy(*by).orderBy(value) if by else Window.orderBy(value)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (counts
-            .withColumn("_hi", F.sum("_c").over(running))
-            .withColumn("_n", F.sum("_c").over(whole))
-            .withColumn("_lo", F.col("_hi") - F.col("_c")))
+RANK_BUCKETS = 1024
+_INF = float("inf")
+
+
+def _bucket(value: Column, lo: Column, hi: Column, buckets: int) -> Column:
+    """Equal-width bucket 0..buckets-1 of ``value`` over [lo, hi], non-decreasing
+    in the value; NaN, the largest value in Spark's order, takes the last bucket.
+    Without a finite, non-empty range every value shares bucket 0."""
+    width = (hi - lo) / F.lit(float(buckets))
+    raw = F.least(F.floor((value - lo) / width), F.lit(buckets - 1))
+    spread = (hi > lo) & (lo > F.lit(-_INF)) & (hi < F.lit(_INF))
+    return (F.when(F.isnan(value), F.lit(buckets - 1))
+            .when(spread, F.greatest(raw, F.lit(0))).otherwise(F.lit(0)).cast("int"))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null keys match each other, as grouping does."""
+    renamed = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r{i}"]) for i, k in enumerate(keys)]
+    return left.join(renamed, cond).drop(*[f"_r{i}" for i in range(len(keys))])
+
+
+def ranked_value_counts(counts: DataFrame, by: Sequence[str], value: str,
+                        buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Add each distinct value's 0-based rank range [_lo, _hi) and the group size _n.
+
+    ``counts`` holds one row per (by..., value) with its count _c.
+    """
+    by = list(by)
+    v = F.col(value).cast("double")
+    span = counts.agg(F.min(v).alias("_vlo"), F.max(v).alias("_vhi"))
+    placed = attach_row(counts, span).withColumn(
+        "_b", _bucket(v, F.col("_vlo"), F.col("_vhi"), buckets)).drop("_vlo", "_vhi")
+    seg = placed.groupBy(*by, "_b").agg(F.sum("_c").alias("_seg"))
+    # At most ``buckets`` rows per group, so ordering them per group is cheap.
+    w = Window.partitionBy(*by).orderBy("_b") if by else Window.orderBy("_b")
+    seg = seg.select(
+        *by, "_b",
+        (F.sum("_seg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("_seg")).alias("_off"),
+        F.sum("_seg").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
+    joined = _join_null_safe(placed, seg, [*by, "_b"])
+    inside = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    return (joined.withColumn("_hi", F.col("_off") + F.sum("_c").over(inside))
+            .withColumn("_lo", F.col("_hi") - F.col("_c"))
+            .drop("_b", "_off"))
 
 
 def _at_rank(value: str, k: Column) -> Column:
@@ -60,13 +105,13 @@ def finish_quantiles(df: DataFrame, probs: Sequence[float], names: Sequence[str]
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
                     probs: Sequence[float], names: Sequence[str],
-                    count_name: str | None = None) -> DataFrame:
+                    count_name: str | None = None, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Exact quantiles by linear interpolation at position q(n - 1) per group.
 
     One row per group with at least one non-null value. With ``count_name``
     the number of non-null values is returned under that name.
     """
-    ranked = ranked_value_counts(value_counts(df, by, value), by, value)
+    ranked = ranked_value_counts(value_counts(df, by, value), by, value, buckets)
     grouped = ranked.groupBy(*by).agg(*quantile_aggs(value, probs, names))
     out = finish_quantiles(grouped, probs, names)
     if count_name:
