@@ -14,7 +14,7 @@ PROBS = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
 NAMES = ["q0", "q05", "q25", "q50", "q75", "q95", "q100"]
 
 
-def _rows():
+def _rows(extreme: bool):
     rng = np.random.default_rng(7)
     rows = []
     # A hot group with many repeated and spread values.
@@ -23,7 +23,10 @@ def _rows():
     for v in rng.normal(0, 1000, size=40):
         rows.append(("cold", float(v)))
     rows += [(None, 3.0), (None, 1.0), (None, 1.0), ("single", 42.0), ("empty", None),
-             ("neg", -5.0), ("neg", -5.0), ("neg", -1e300)]
+             ("neg", -5.0), ("neg", -5.0)]
+    if extreme:
+        # One far value makes every other value share a bucket.
+        rows.append(("neg", -1e300))
     return rows
 
 
@@ -35,9 +38,10 @@ def _expected(rows):
     return {g: [float(np.quantile(np.array(vs), q)) for q in PROBS] for g, vs in groups.items()}
 
 
+@pytest.mark.parametrize("extreme", [False, True])
 @pytest.mark.parametrize("buckets", [2, 7, 1024])
-def test_grouped_quantiles_match_numpy(spark, buckets):
-    rows = _rows()
+def test_grouped_quantiles_match_numpy(spark, buckets, extreme):
+    rows = _rows(extreme)
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS, NAMES, count_name="n",
                                                    buckets=buckets).collect()}
