@@ -27,6 +27,7 @@ CASES = [
     (P.participation_by_town, Q.PARTICIPATION_BY_TOWN_SQL, ["town", "month"]),
     (P.top_agents_by_year, Q.TOP_AGENTS_BY_YEAR_SQL, ["year", "rank"]),
     (P.agent_yearly_activity, Q.AGENT_YEARLY_ACTIVITY_SQL, ["year", "salesperson_reg_num"]),
+    (P.market_concentration, Q.MARKET_CONCENTRATION_SQL, ["town", "year"]),
     (P.resale_monthly_by_segment, Q.RESALE_MONTHLY_BY_SEGMENT_SQL, ["town", "flat_type", "month"]),
     (P.resale_price_histogram, Q.RESALE_PRICE_HISTOGRAM_SQL, ["bin"]),
     (P.resale_price_summary, Q.RESALE_PRICE_SUMMARY_SQL, ["flat_type"]),

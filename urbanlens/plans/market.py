@@ -132,6 +132,27 @@ def top_agents_by_year(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return ranked.select("year", F.col("rank").cast("int"), "salesperson_reg_num", "engagements")
 
 
+def market_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How concentrated agent business is per town and year.
+
+    Per (town, year) of named flat-resale engagements: engagements, active
+    agents, the busiest agent's share and the Herfindahl index (the sum of
+    squared agent shares; 1 means one agent took every engagement). The index
+    is sum(c^2) / (sum c)^2 over per-agent counts c, so it is one aggregation
+    over those counts with no join or window, whatever the town's size.
+    """
+    rec = _named_records(read_table(spark, root, "agent_records"))
+    per_agent = rec.groupBy("town", F.year("month").cast("int").alias("year"), "salesperson_reg_num").agg(
+        F.count(F.lit(1)).alias("_c"))
+    g = per_agent.groupBy("town", "year").agg(
+        F.sum("_c").alias("engagements"), F.count(F.lit(1)).alias("active_agents"),
+        F.max("_c").alias("_top"), F.sum(F.col("_c") * F.col("_c")).alias("_sq"))
+    total = F.col("engagements").cast("double")
+    return g.select("town", "year", F.col("engagements").cast("long"), F.col("active_agents").cast("long"),
+                    (F.col("_top") / total).alias("top_agent_share"),
+                    (F.col("_sq").cast("double") / (total * total)).alias("hhi"))
+
+
 def agent_yearly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per agent and year: engagements, active months, span and sides taken."""
     rec = _named_records(read_table(spark, root, "agent_records"))

@@ -178,6 +178,17 @@ SELECT CAST(year(month) AS INT) AS year, salesperson_reg_num, count(*)::BIGINT A
 FROM ({_NAMED}) GROUP BY 1, 2
 """
 
+MARKET_CONCENTRATION_SQL = f"""
+WITH a AS (
+  SELECT town, CAST(year(month) AS INT) AS year, salesperson_reg_num, count(*) AS c
+  FROM ({_NAMED}) GROUP BY 1, 2, 3
+)
+SELECT town, year, sum(c)::BIGINT AS engagements, count(*)::BIGINT AS active_agents,
+       max(c) / sum(c)::DOUBLE AS top_agent_share,
+       sum(c * c)::DOUBLE / (sum(c)::DOUBLE * sum(c)::DOUBLE) AS hhi
+FROM a GROUP BY 1, 2
+"""
+
 RESALE_MONTHLY_BY_SEGMENT_SQL = f"""
 SELECT town, flat_type, {year_month_sql('month')} AS month, count(*)::BIGINT AS total_resales,
        quantile_cont(resale_price, 0.5) AS median_price, avg(resale_price) AS mean_price
