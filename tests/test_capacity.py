@@ -1,4 +1,4 @@
-"""Capacity-planning jobs against reference SQL, plus worked examples."""
+"""Capacity-planning jobs against their SQL statements, plus worked examples."""
 
 from __future__ import annotations
 

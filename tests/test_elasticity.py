@@ -1,4 +1,4 @@
-"""Auction jobs against reference SQL; ridge and bootstrap against NumPy."""
+"""Auction jobs against their SQL statements; ridge and bootstrap against NumPy."""
 
 from __future__ import annotations
 
@@ -72,6 +72,7 @@ def test_worked_ridge_example(spark):
 
 
 def test_weighted_premium_example(spark):
+    # Made-up auction rows for the test, with split keys and unreadable cells on purpose.
     raw = spark.createDataFrame(
         [("2020-01", 1, "X", "100", "1", "1", "10"), ("2020-01", 1, "X", "300", "1", "1", "20"),
          ("2020-02", 1, "X", "100", "1", "1", "10"), ("2020-02", 1, "X", "300", "1", "1", None),

@@ -1,4 +1,4 @@
-"""Market-impact jobs against their reference SQL, plus worked examples."""
+"""Market-impact jobs against their SQL statements, plus worked examples."""
 
 from __future__ import annotations
 

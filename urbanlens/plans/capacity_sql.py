@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the capacity-planning jobs.
+"""SQL (DuckDB dialect) stating what the capacity-planning jobs return.
 
 Fixed-parameter smoothing is stated as a recursive query that walks each
 series year by year; the optimised fit has no SQL here.

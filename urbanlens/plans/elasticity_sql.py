@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic auction jobs.
+"""SQL (DuckDB dialect) stating what the deterministic auction jobs return.
 
 The ridge fits and the bootstrap have no SQL here; tests check them against
 a direct NumPy solve instead.

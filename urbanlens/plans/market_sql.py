@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the market-impact jobs return.
+"""SQL (DuckDB dialect) stating what the market-impact jobs return.
 
 Each constant is one SELECT over the raw feeds registered as views under
 their table names; tests run it next to the Spark job and compare results.
