@@ -1,5 +1,6 @@
-"""Exact quantiles against NumPy on built inputs with a hot group, a null group
-key, repeated values, infinities and few buckets, so groups span buckets."""
+"""Exact quantiles against NumPy on built inputs with a hot group spanning many
+value buckets, a null group key, repeated values, zeros, negatives, tiny
+values and infinities; and the value bucket's order against sorting."""
 
 from __future__ import annotations
 
@@ -24,9 +25,9 @@ def _rows(extreme: bool):
         rows.append(("cold", float(v)))
     rows += [(None, 3.0), (None, 1.0), (None, 1.0), ("single", 42.0), ("empty", None),
              ("neg", -5.0), ("neg", -5.0)]
+    rows += [("tiny", 0.0), ("tiny", 1e-310), ("tiny", -1e-310), ("tiny", 2.0 ** -1000), ("tiny", -3.0)]
     if extreme:
-        # One far value makes every other value share a bucket.
-        rows.append(("neg", -1e300))
+        rows += [("neg", -1e300), ("neg", 1e300), ("neg", 0.5)]
     return rows
 
 
@@ -39,12 +40,12 @@ def _expected(rows):
 
 
 @pytest.mark.parametrize("extreme", [False, True])
-@pytest.mark.parametrize("buckets", [2, 7, 1024])
-def test_grouped_quantiles_match_numpy(spark, buckets, extreme):
+@pytest.mark.parametrize("split", [True, False])
+def test_grouped_quantiles_match_numpy(spark, split, extreme):
     rows = _rows(extreme)
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS, NAMES, count_name="n",
-                                                   buckets=buckets).collect()}
+                                                   split=split).collect()}
     want = _expected(rows)
     assert set(got) == set(want)
     for g, qs in want.items():
@@ -56,5 +57,20 @@ def test_grouped_quantiles_match_numpy(spark, buckets, extreme):
 def test_ungrouped_quantiles_with_infinity(spark):
     vals = [1.0, 2.0, 2.0, 10.0, float("inf")]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    row = exact_quantiles(df, [], "v", [0.0, 0.5, 0.75], ["a", "b", "c"], buckets=4).first()
+    row = exact_quantiles(df, [], "v", [0.0, 0.5, 0.75], ["a", "b", "c"]).first()
     assert (row["a"], row["b"], row["c"]) == (1.0, 2.0, 10.0)
+
+
+def test_value_bucket_never_decreases(spark):
+    from pyspark.sql import functions as F
+
+    from urbanlens.operators.stats import value_bucket
+    rng = np.random.default_rng(3)
+    vals = sorted(set(
+        [0.0, -0.0, 1.0, 2.0, 4.0, 0.5, -1.0, -2.0, float("inf"), -float("inf"), 1e-310, -1e-310,
+         2.0 ** -1000, 2.0 ** 1023, -(2.0 ** 1023), 3.0, 2.0 - 2 ** -52, 4.0 - 2 ** -51]
+        + [float(x) for x in rng.normal(0, 1e6, 500)] + [float(np.nextafter(2.0 ** k, 0)) for k in range(-60, 60)]))
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    got = sorted(((r.v, r.b) for r in df.select("v", value_bucket(F.col("v")).alias("b")).collect()))
+    buckets = [b for _, b in got]
+    assert buckets == sorted(buckets)

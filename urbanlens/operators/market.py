@@ -136,7 +136,8 @@ def yearly(monthly: DataFrame, sides: int = SIDES) -> DataFrame:
         F.sum("total_resales").alias("total_resales"),
         F.sum("agent_engagements").alias("agent_engagements"),
         F.avg("active_agents").alias("active_agents"))
-    med = exact_quantiles(m, ["year"], "median_price", [0.5], ["median_price"])
+    # At most twelve monthly medians per year.
+    med = exact_quantiles(m, ["year"], "median_price", [0.5], ["median_price"], split=False)
     y = sums.join(med, "year", "left")
     rate = safe_ratio(F.col("agent_engagements"), F.col("total_resales").cast("double") * sides)
     return y.select(

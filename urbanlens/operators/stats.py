@@ -5,12 +5,13 @@ Exact quantiles are computed from value counts: rows are first collapsed to
 over the sorted distinct values locate the order statistics. No task ever
 holds a group's raw values.
 
-The running counts are split so that no task sorts a whole group either: the
-distinct values fall into equal-width value buckets over the global value
-range, bucket totals per group (at most a fixed number of rows per group)
-give each bucket its offset, and the running count inside a bucket is a
-window over (group, bucket). A month or town holding a third of all rows is
-thus spread over up to ``RANK_BUCKETS`` tasks.
+The running counts can be split so that no task sorts a whole group either:
+each distinct value falls into an order-preserving bucket computed from the
+value alone (its binary exponent and leading fraction bits), bucket totals
+per group give each bucket its offset, and the running count inside a bucket
+is a window over (group, bucket). A month or town holding a third of all rows
+is thus spread over many tasks. Inputs bounded by construction (bootstrap
+draws, monthly medians) use one window per group, which needs fewer stages.
 """
 
 from __future__ import annotations
@@ -27,19 +28,34 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
 
 
-RANK_BUCKETS = 1024
+# Leading fraction bits per binary exponent in the value bucket, and the
+# exponent below which values share the bucket of zero.
+FRACTION_STEPS = 64
+_MIN_EXPONENT = -1000
+_OFFSET = 1100
+_TOP = (_OFFSET + 1100) * FRACTION_STEPS
 _INF = float("inf")
 
 
-def _bucket(value: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """Equal-width bucket 0..buckets-1 of ``value`` over [lo, hi], non-decreasing
-    in the value; NaN, the largest value in Spark's order, takes the last bucket.
-    Without a finite, non-empty range every value shares bucket 0."""
-    width = (hi - lo) / F.lit(float(buckets))
-    raw = F.least(F.floor((value - lo) / width), F.lit(buckets - 1))
-    spread = (hi > lo) & (lo > F.lit(-_INF)) & (hi < F.lit(_INF))
-    return (F.when(F.isnan(value), F.lit(buckets - 1))
-            .when(spread, F.greatest(raw, F.lit(0))).otherwise(F.lit(0)).cast("int"))
+def value_bucket(value: Column, steps: int = FRACTION_STEPS) -> Column:
+    """An int bucket of a double that never decreases as the value grows.
+
+    For |v| in [2^e, 2^(e+1)) the magnitude key is e * steps plus the first
+    log2(steps) fraction bits; dividing by a power of two and flooring are
+    exact, so an exponent estimate off by one still gives the same key.
+    Negative values mirror the key; values with |v| < 2^-1000 (and zero)
+    share bucket 0; infinities and NaN take the outermost buckets.
+    """
+    a = F.abs(value)
+    e = F.floor(F.log2(a))
+    frac = a / F.pow(F.lit(2.0), e) - F.lit(1.0)
+    mag = ((e + F.lit(_OFFSET)) * F.lit(steps) + F.floor(frac * F.lit(float(steps))) + F.lit(1)).cast("int")
+    signed = F.when(value > 0, mag).otherwise(-mag)
+    return (F.when(F.isnan(value), F.lit(_TOP + 1))
+            .when(value == F.lit(_INF), F.lit(_TOP))
+            .when(value == F.lit(-_INF), F.lit(-_TOP))
+            .when(a < F.lit(2.0 ** _MIN_EXPONENT), F.lit(0))
+            .otherwise(signed))
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,19 +66,24 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(renamed, cond).drop(*[f"_r{i}" for i in range(len(keys))])
 
 
-def ranked_value_counts(counts: DataFrame, by: Sequence[str], value: str,
-                        buckets: int = RANK_BUCKETS) -> DataFrame:
+def ranked_value_counts(counts: DataFrame, by: Sequence[str], value: str, split: bool = True) -> DataFrame:
     """Add each distinct value's 0-based rank range [_lo, _hi) and the group size _n.
 
-    ``counts`` holds one row per (by..., value) with its count _c.
+    ``counts`` holds one row per (by..., value) with its count _c. With
+    ``split`` the running counts are spread over value buckets; without it
+    each group is one window.
     """
     by = list(by)
-    v = F.col(value).cast("double")
-    span = counts.agg(F.min(v).alias("_vlo"), F.max(v).alias("_vhi"))
-    placed = attach_row(counts, span).withColumn(
-        "_b", _bucket(v, F.col("_vlo"), F.col("_vhi"), buckets)).drop("_vlo", "_vhi")
+    if not split:
+        w = Window.partitionBy(*by).orderBy(value) if by else Window.orderBy(value)
+        return (counts
+                .withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .withColumn("_n", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                 Window.unboundedFollowing)))
+                .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    placed = counts.withColumn("_b", value_bucket(F.col(value).cast("double")))
     seg = placed.groupBy(*by, "_b").agg(F.sum("_c").alias("_seg"))
-    # At most ``buckets`` rows per group, so ordering them per group is cheap.
+    # A few hundred buckets per group at most, so ordering them per group is cheap.
     w = Window.partitionBy(*by).orderBy("_b") if by else Window.orderBy("_b")
     seg = seg.select(
         *by, "_b",
@@ -105,13 +126,13 @@ def finish_quantiles(df: DataFrame, probs: Sequence[float], names: Sequence[str]
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
                     probs: Sequence[float], names: Sequence[str],
-                    count_name: str | None = None, buckets: int = RANK_BUCKETS) -> DataFrame:
+                    count_name: str | None = None, split: bool = True) -> DataFrame:
     """Exact quantiles by linear interpolation at position q(n - 1) per group.
 
     One row per group with at least one non-null value. With ``count_name``
     the number of non-null values is returned under that name.
     """
-    ranked = ranked_value_counts(value_counts(df, by, value), by, value, buckets)
+    ranked = ranked_value_counts(value_counts(df, by, value), by, value, split)
     grouped = ranked.groupBy(*by).agg(*quantile_aggs(value, probs, names))
     out = finish_quantiles(grouped, probs, names)
     if count_name:
@@ -126,18 +147,18 @@ def median(df: DataFrame, by: Sequence[str], value: str, name: str = "median") -
     return exact_quantiles(df, by, value, [0.5], [name])
 
 
-def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def describe(df: DataFrame, value: str, by: Sequence[str] = (), split: bool = True) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of the non-null values.
 
     Without groups there is always one row; with no values the count is 0 and
-    the other figures are null.
+    the other figures are null. ``split`` is passed to the quantiles.
     """
     by = list(by)
     moments = df.groupBy(*by).agg(
         F.count(value).alias("count"), F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
         F.max(value).alias("max"))
-    qs = exact_quantiles(df, by, value, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    qs = exact_quantiles(df, by, value, [0.25, 0.5, 0.75], ["p25", "p50", "p75"], split=split)
     if by:
         out = moments.join(qs, by, "left")
     else:

@@ -134,7 +134,8 @@ def backtest_fitted(spark: SparkSession, root: str) -> DataFrame:
 
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of backtest errors."""
-    return describe(C.backtest_fixed(C.series_points(_series(spark, root))), "mape")
+    # One error per subzone: bounded by geography, so one window suffices.
+    return describe(C.backtest_fixed(C.series_points(_series(spark, root))), "mape", split=False)
 
 
 def error_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:

@@ -111,7 +111,8 @@ def bootstrap_elasticity(matrix: DataFrame, replicates: int = 300, seed: int = 2
     idx = A.FEATURES.index("log_quarter_quota")
     draws = fits.select(*BY, "replicate", F.col("coefficients")[idx].alias("e"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    ci = exact_quantiles(draws, BY, "e", [lo, hi], ["ci_low", "ci_high"], count_name="replicates")
+    # ``replicates`` draws per class: bounded by construction.
+    ci = exact_quantiles(draws, BY, "e", [lo, hi], ["ci_low", "ci_high"], count_name="replicates", split=False)
     base = elasticities(R.fit_ridge(train, BY, A.FEATURES, A.TARGET, alpha))
     return base.join(ci, BY, "left").select(*BY, "elasticity", "ci_low", "ci_high",
                                              F.col("replicates").cast("long"))
@@ -220,8 +221,9 @@ def premium_percentiles_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Yearly spread of consolidated round premiums for every class."""
     rounds = A.consolidate_rounds(_raw(spark, root), classes=None).withColumn(
         "year", F.year("month").cast("int"))
+    # A few dozen consolidated rounds per class and year: one window per group.
     q = exact_quantiles(rounds, [*BY, "year"], "premium", [0.05, 0.25, 0.5, 0.75, 0.95],
-                        ["p05", "p25", "p50", "p75", "p95"], count_name="rounds")
+                        ["p05", "p25", "p50", "p75", "p95"], count_name="rounds", split=False)
     return q.select(*BY, "year", F.col("rounds").cast("long"), "p05", "p25", "p50", "p75", "p95")
 
 
