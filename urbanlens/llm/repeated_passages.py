@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from urbanlens.llm.words import joined, mixed, slices, split_words, text_buffer, windows
 
-SLICE_BYTES = 1 << 22
-BUCKET_BYTES = 12_000_000
+SLICE_BYTES = 1 << 21
+BUCKET_BYTES = 3_000_000
 _NO_ID = -(1 << 63)
 _TAIL = 6
 
