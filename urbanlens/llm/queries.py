@@ -47,9 +47,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     Every run starts a cache of its own; pass ``token_counts`` a lasting folder to keep counts between runs.
     """
     cache = f"{run_dir(spark, 'token-counts')}/cache"
-    counted = token_counts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"), cache)
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
-                          (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    # the size is taken before the counts are joined, which then moves digests and not texts
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts(docs, tokenizer_file("byte_bpe_50k.json"), cache)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
