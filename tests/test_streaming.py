@@ -91,9 +91,26 @@ def test_merge_batches_and_skip_repeats(spark, duck, compare, mid_dir, scratch):
                    [f"hash(quota, premium, month) % 3 = {k}" for k in range(3)])
     store = f"{scratch}/store"
     frames = [spark.read.schema(AUCTION_RESULTS).parquet(p) for p in parts]
-    assert AS.merge_batch(spark, frames[0], store)
-    assert AS.merge_batch(spark, frames[1], store)
-    assert not AS.merge_batch(spark, frames[1], store)
-    assert AS.merge_batch(spark, frames[2], store)
-    assert not AS.merge_batch(spark, frames[0], store)
+    assert AS.merge_batch(spark, frames[0], store, "batch 0")
+    assert AS.merge_batch(spark, frames[1], store, "batch 1")
+    assert not AS.merge_batch(spark, frames[1], store, "batch 1")
+    assert AS.merge_batch(spark, frames[2], store, "batch 2")
+    assert not AS.merge_batch(spark, frames[0], store, "batch 0")
     compare(AS.stored_rounds(spark, store), duck(mid_dir), E.AUCTION_RESULTS_INGEST_SQL, None)
+
+
+def test_equal_batches_and_any_batch_id(spark, scratch):
+    # made up for the test: two publications of one equal row, and ids that need escaping in folder names
+    row = [("2020-01", 1, "Category A", "100", "90", "120", "30000")]
+    raw = spark.createDataFrame(row, AUCTION_RESULTS)
+    ids = ["2020-01-01T00:00", "a/b=c", "1e5"]
+    for batch_id in ids:
+        assert AS.merge_batch(spark, raw, f"{scratch}/store", batch_id)
+    assert not AS.merge_batch(spark, raw, f"{scratch}/store", ids[0])
+    assert [r["quota"] for r in AS.stored_rounds(spark, f"{scratch}/store").collect()] == [300.0]
+
+
+def test_empty_feed_gives_an_empty_table(spark, scratch):
+    spark.createDataFrame([], AUCTION_RESULTS).write.parquet(f"{scratch}/raw")
+    out = AS.run_rounds_stream(spark, f"{scratch}/raw", f"{scratch}/state")
+    assert out.count() == 0 and "premium" in out.columns

@@ -35,8 +35,8 @@ def to_whole(col: Column | str) -> Column:
 
 
 def to_count(col: Column | str) -> Column:
-    """Read a count cell: a number truncated toward zero; junk and null give 0."""
-    return F.coalesce(to_number(col).cast("long"), F.lit(0).cast("long"))
+    """Read a count cell: a number truncated toward zero; junk, null and numbers beyond a long give 0."""
+    return F.coalesce(to_number(col).try_cast("long"), F.lit(0).cast("long"))
 
 
 def clip(col: Column | str, lo: float | None = None, hi: float | None = None) -> Column:

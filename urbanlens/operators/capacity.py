@@ -48,9 +48,9 @@ def clean_population(long: DataFrame, placeholder: str = PLACEHOLDER) -> DataFra
     """
     keep = (F.col("planning_area").isNotNull() & F.col("subzone").isNotNull()
             & ~F.coalesce(F.col("subzone").rlike(placeholder), F.lit(False))
-            & (F.col("sex") == "Total") & to_whole("age").isNotNull())
+            & (F.col("sex") == "Total") & to_whole("age").try_cast("int").isNotNull())
     return long.where(keep).select(
-        "planning_area", "subzone", to_whole("age").cast("int").alias("age"), "year",
+        "planning_area", "subzone", to_whole("age").try_cast("int").alias("age"), "year",
         to_count("value").alias("pop"))
 
 
@@ -200,7 +200,7 @@ def project_years(projects: DataFrame) -> DataFrame:
     """Housing projects with cleaned subzone, completion year and unit count."""
     return projects.select(
         "project_name", strip_or_null("subzone").alias("subzone_clean"),
-        to_whole("estimated_completion_year").cast("int").alias("completion_year"),
+        to_whole("estimated_completion_year").try_cast("int").alias("completion_year"),
         to_number("total_units").alias("units"))
 
 

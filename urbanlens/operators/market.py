@@ -9,6 +9,7 @@ the feed sizes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from urbanlens.functions.numbers import clip, round_half_even, safe_ratio
 from urbanlens.functions.periods import parse_month_abbrev, parse_year_month
 from urbanlens.operators.stats import exact_quantiles, quantile_aggs, ranked_value_counts, finish_quantiles
+from urbanlens.session import checkpointed
 
 SIDES = 2
 DEFAULT_RATES = (0.01, 0.02)
@@ -56,7 +58,7 @@ def summary_from_counts(counts: DataFrame, keys: Sequence[str], price: str = "re
     batches); they are summed first.
     """
     keys = list(keys)
-    counts = counts.groupBy(*keys, price).agg(F.sum(count).alias("_c"))
+    counts = checkpointed(counts.groupBy(*keys, price).agg(F.sum(count).alias("_c")))
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("total_resales"))
     ranked = ranked_value_counts(counts.where(F.col(price).isNotNull()), keys, price)
     stats = ranked.groupBy(*keys).agg(
@@ -156,8 +158,8 @@ def self_service(year_rows: DataFrame, sides: int = SIDES) -> DataFrame:
 
 
 def commission_column(rate: float) -> str:
-    """Column name for a commission rate: the whole part of the percentage."""
-    return f"est_commission_foregone_{int(rate * 100)}pct_SGD"
+    """Column name for a commission rate: the whole part of its percentage, taken from its decimal digits."""
+    return f"est_commission_foregone_{int(Decimal(str(rate)).scaleb(2))}pct_SGD"
 
 
 def foregone_commission(year_rows: DataFrame, rates: Sequence[float] = DEFAULT_RATES) -> DataFrame:
@@ -193,7 +195,8 @@ def report(year_rows: DataFrame, rates: Sequence[float] = DEFAULT_RATES) -> Data
 
 def before_after(rep: DataFrame, event_year: int = EVENT_YEAR,
                  pre_label: str = PRE_LABEL, post_label: str = POST_LABEL) -> DataFrame:
-    """Average rounded yearly figures before and from the event year."""
+    """Average rounded yearly figures before and from the event year, with every commission rate of the report."""
+    commissions = [c for c in rep.columns if c.startswith("est_commission_foregone_")]
     period = F.when(F.col("year") < event_year, pre_label).otherwise(post_label)
     return rep.withColumn("period", period).groupBy("period").agg(
         F.count("year").alias("years"),
@@ -203,5 +206,4 @@ def before_after(rep: DataFrame, event_year: int = EVENT_YEAR,
         F.avg("avg_monthly_active_agents").alias("avg_active_agents"),
         F.avg("engagements_per_agent").alias("avg_engagements_per_agent"),
         F.avg("est_diy_txn").alias("avg_est_DIY_txn"),
-        F.avg("est_commission_foregone_1pct_SGD").alias("avg_comm_foregone_1pct"),
-        F.avg("est_commission_foregone_2pct_SGD").alias("avg_comm_foregone_2pct"))
+        *[F.avg(c).alias(c.replace("est_commission", "avg_comm").removesuffix("_SGD")) for c in commissions])

@@ -182,7 +182,9 @@ def fit_series(points: DataFrame, key: str, points_col: str = "points") -> DataF
                 frame[f] = out[f]
             yield frame
 
-    return packed.mapInPandas(fit, schema)
+    # a fixed number of partitions: adaptive execution would merge these few bytes, and their long search, into one
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packed.repartition(tasks, key).mapInPandas(fit, schema)
 
 
 CHUNK = 256

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanlens.session import checkpointed
+
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """(by..., value, _c) with the number of rows holding each non-null value."""
@@ -132,7 +134,8 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
     One row per group with at least one non-null value. With ``count_name``
     the number of non-null values is returned under that name.
     """
-    ranked = ranked_value_counts(value_counts(df, by, value), by, value, split)
+    counts = value_counts(df, by, value)
+    ranked = ranked_value_counts(checkpointed(counts) if split else counts, by, value, split)
     grouped = ranked.groupBy(*by).agg(*quantile_aggs(value, probs, names))
     out = finish_quantiles(grouped, probs, names)
     if count_name:

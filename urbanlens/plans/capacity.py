@@ -9,6 +9,7 @@ into whole centres ranked by growth.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,8 +19,8 @@ from urbanlens.functions.numbers import to_number
 from urbanlens.operators import capacity as C
 from urbanlens.operators.ranking import global_rank
 from urbanlens.operators.stats import attach_row, describe, histogram
-from urbanlens.session import run_dir
-from urbanlens.sources.tables import POPULATION_EXTRACTS, read_table
+from urbanlens.session import checkpointed, run_dir
+from urbanlens.sources.tables import POPULATION_EXTRACTS, SCHEMAS, read_if_present, read_table
 from urbanlens.sources.wide import unpivot_years
 
 PLAN_COLUMNS = ["subzone", "baseline_method", "demand_children", "required_centres_hist",
@@ -31,7 +32,9 @@ def _extracts(spark: SparkSession, root: str) -> list[DataFrame]:
 
 
 def _projects(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "housing_projects")
+    """The announced housing projects; none if the feed is absent."""
+    found = read_if_present(lambda: read_table(spark, root, "housing_projects"))
+    return spark.createDataFrame([], SCHEMAS["housing_projects"]) if found is None else found
 
 
 def demand_from_extracts(extracts: Sequence[DataFrame], take_up: float = C.TAKE_UP) -> DataFrame:
@@ -40,7 +43,8 @@ def demand_from_extracts(extracts: Sequence[DataFrame], take_up: float = C.TAKE_
 
 
 def _series(spark: SparkSession, root: str) -> DataFrame:
-    return C.demand_series(demand_from_extracts(_extracts(spark, root)))
+    """Annual demand per subzone, computed once for all the steps that read it."""
+    return checkpointed(C.demand_series(demand_from_extracts(_extracts(spark, root))))
 
 
 def _points(series: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ def regular_series(spark: SparkSession, root: str) -> DataFrame:
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
     """History length, gaps and planning-step eligibility per subzone."""
     series = _series(spark, root)
-    p = _points(series)
+    p = checkpointed(_points(series))
     base = C.latest_baseline(p).select("subzone", "baseline_method")
     span = (F.col("last_year") - F.col("first_year") + 1).cast("int")
     return p.join(base, "subzone").select(
@@ -152,8 +156,10 @@ def best_backtests(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
                       "subzone", "mape", "avg_demand_test", "avg_demand_fc")
 
 
-def _uplift(projects: DataFrame, series: DataFrame, horizon: int = C.HORIZON,
+def _uplift(projects: DataFrame | None, series: DataFrame, horizon: int = C.HORIZON,
             take_up: float = C.TAKE_UP) -> DataFrame:
+    if projects is None:
+        projects = series.sparkSession.createDataFrame([], SCHEMAS["housing_projects"])
     last = series.agg(F.max("year").cast("int").alias("last_year_all"))
     return C.project_uplift(attach_row(projects, last), F.col("last_year_all"), horizon, take_up=take_up)
 
@@ -230,16 +236,17 @@ RANKED_PLAN_COLUMNS = ["priority_rank", "subzone", "year", "demand_children_fc",
                        "required_centres_hist", "baseline_method", "delta_centres_5y"]
 
 
-def run_capacity_plan(spark: SparkSession, extracts: Sequence[DataFrame], projects: DataFrame, out_dir: str,
+def run_capacity_plan(spark: SparkSession, extracts: Sequence[DataFrame], projects: DataFrame | None, out_dir: str,
                       fitted: bool = False) -> dict[str, str]:
     """Write the cleaned population, history beside forecasts and the ranked plan.
 
     The population table is written once and the demand history and
-    forecasts derive from it. Returns the table paths.
+    forecasts derive from it. Without ``projects`` no demand is added to the
+    forecasts. Returns the table paths.
     """
     paths = {k: os.path.join(out_dir, k) for k in ("population", "history_with_forecast", "plan")}
     C.clean_population(C.population_long(extracts)).write.mode("overwrite").parquet(paths["population"])
-    series = C.demand_series(C.cohort_demand(spark.read.parquet(paths["population"])))
+    series = checkpointed(C.demand_series(C.cohort_demand(spark.read.parquet(paths["population"]))))
     points = _points(series)
     fc = C.fitted_forecasts(points) if fitted else C.fixed_forecasts(points)
     fc = fc.checkpoint(eager=True)
@@ -266,21 +273,25 @@ def capacity_plan(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_SETTINGS = ((C.TAKE_UP, C.CENTRE_SIZE, C.HORIZON),)
 
 
-def plan_grid(points: DataFrame, projects: DataFrame, series: DataFrame,
+def plan_grid(points: DataFrame, projects: DataFrame | None, series: DataFrame,
               settings: Sequence[tuple[float, int, int]] = DEFAULT_SETTINGS) -> DataFrame:
     """The fixed-smoothing plan for each (take_up_rate, cap_per_centre, horizon_years).
 
     Take-up changes only the housing uplift; baseline demand already carries
-    its own rate. Forecasts run once to the longest horizon.
+    its own rate. Forecasts run once to the longest horizon. A setting that is
+    given twice has its rows twice. Without ``projects`` there is no uplift.
     """
     longest = max(int(h) for _, _, h in settings)
+    if projects is None:
+        projects = series.sparkSession.createDataFrame([], SCHEMAS["housing_projects"])
     fc = C.fixed_forecasts(points, horizon=longest)
     per_unit = C.project_uplift(attach_row(projects, series.agg(F.max("year").cast("int").alias("last_year_all"))),
                                 F.col("last_year_all"), longest, take_up=1.0)
     setting = F.explode(F.array(*[F.struct(F.lit(float(t)).alias("take_up_rate"),
                                            F.lit(int(c)).cast("long").alias("cap_per_centre"),
                                            F.lit(int(h)).alias("horizon_years"))
-                                  for t, c, h in settings])).alias("s")
+                                  for t, c, h in dict.fromkeys((float(t), int(c), int(h)) for t, c, h in settings)])).alias("s")
+    times = Counter((float(t), int(c), int(h)) for t, c, h in settings)
     rows = fc.select("*", setting).select("*", "s.*").drop("s").where(F.col("step") == F.col("horizon_years"))
     rows = rows.join(per_unit, ["subzone", "year"], "left").select(
         "take_up_rate", "cap_per_centre", "horizon_years", "subzone", "year", "demand_children_fc",
@@ -298,16 +309,20 @@ def plan_grid(points: DataFrame, projects: DataFrame, series: DataFrame,
     first = ranked.groupBy(*keys).agg(F.min("_r").alias("_first"))
     # One row per setting: a short parameter list, broadcast to the plan rows.
     ranked = ranked.join(F.broadcast(first), keys)
+    for (t, c, h), n in times.items():
+        if n > 1:
+            same = (F.col(keys[0]) == t) & (F.col(keys[1]) == c) & (F.col(keys[2]) == h)
+            ranked = ranked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.when(same, n).otherwise(1)))).drop("_copy")
     return ranked.select(*keys, (F.col("_r") - F.col("_first") + 1).cast("int").alias("priority_rank"),
                          "subzone", "year", "demand_children_plan", "required_centres_plan", "demand_children",
                          "required_centres_hist", "baseline_method", "delta_centres")
 
 
-def run_planning_grid(spark: SparkSession, extracts: Sequence[DataFrame], projects: DataFrame, out_dir: str,
+def run_planning_grid(spark: SparkSession, extracts: Sequence[DataFrame], projects: DataFrame | None, out_dir: str,
                       settings: Sequence[tuple[float, int, int]] = DEFAULT_SETTINGS) -> str:
     """Write one plan per setting, partitioned by the setting values."""
     path = os.path.join(out_dir, "plans")
-    series = C.demand_series(C.cohort_demand(C.clean_population(C.population_long(extracts))))
+    series = checkpointed(C.demand_series(C.cohort_demand(C.clean_population(C.population_long(extracts)))))
     keys = ["take_up_rate", "cap_per_centre", "horizon_years"]
     plans = plan_grid(_points(series), projects, series, settings).hint("rebalance", *keys)
     plans.write.mode("overwrite").partitionBy(*keys).parquet(path)

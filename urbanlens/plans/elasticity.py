@@ -22,7 +22,7 @@ from urbanlens.operators import auction as A
 from urbanlens.operators import bootstrap as B
 from urbanlens.operators import ridge as R
 from urbanlens.operators.stats import exact_quantiles
-from urbanlens.session import run_dir
+from urbanlens.session import checkpointed, run_dir
 from urbanlens.sources.tables import read_table
 
 BY = ["vehicle_class"]
@@ -36,13 +36,13 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 def supply_table(raw: DataFrame, classes: Sequence[str] | None = A.DEFAULT_CLASSES) -> DataFrame:
     """Consolidated rounds with features and quarter supply attached."""
-    return A.quarterly_supply(A.round_features(A.consolidate_rounds(raw, classes)))
+    return A.quarterly_supply(checkpointed(A.round_features(A.consolidate_rounds(raw, classes))))
 
 
 def split_matrix(raw: DataFrame, classes: Sequence[str] | None = A.DEFAULT_CLASSES,
                  test_months: int = 12) -> DataFrame:
-    """Model rows with their train/test label."""
-    return A.time_split(A.model_matrix(supply_table(raw, classes)), test_months)
+    """Model rows with their train/test label, computed once for all the steps that read them."""
+    return checkpointed(A.time_split(A.model_matrix(supply_table(raw, classes)), test_months))
 
 
 def fit_models(matrix: DataFrame, alpha: float = 1.0) -> DataFrame:
@@ -200,9 +200,9 @@ def recent_baseline(spark: SparkSession, root: str) -> DataFrame:
 def supply_scenarios(spark: SparkSession, root: str,
                      additions: Sequence[int] = (50, 100, 200, 500)) -> DataFrame:
     """Predicted price per class for each added quarterly quota."""
-    raw = _raw(spark, root)
-    base = A.recent_baseline(A.round_features(A.consolidate_rounds(raw)))
-    return A.supply_scenarios(base, elasticities(fit_models(split_matrix(raw))), additions)
+    rounds = checkpointed(A.round_features(A.consolidate_rounds(_raw(spark, root))))
+    matrix = A.time_split(A.model_matrix(A.quarterly_supply(rounds)))
+    return A.supply_scenarios(A.recent_baseline(rounds), elasticities(fit_models(matrix)), additions)
 
 
 def quota_elasticity_all_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +294,7 @@ def run_study(spark: SparkSession, raw: DataFrame, out_dir: str,
     supply = A.quarterly_supply(rounds)
     A.time_split(A.model_matrix(supply)).write.mode("overwrite").parquet(paths["model_rows"])
     matrix = spark.read.parquet(paths["model_rows"])
-    models = fit_models(matrix)
+    models = checkpointed(fit_models(matrix))
     coefficients(models, supply).write.mode("overwrite").parquet(paths["coefficients"])
     predictions(matrix, models).write.mode("overwrite").parquet(paths["predictions"])
     test_metrics(spark.read.parquet(paths["predictions"])).write.mode("overwrite").parquet(paths["metrics"])

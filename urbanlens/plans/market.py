@@ -200,11 +200,17 @@ def median_price_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_monthly_median_price(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate monthly median price from a bounded-memory quantile sketch."""
+    """Approximate monthly median price from a bounded-memory quantile sketch.
+
+    The sketch gives the lower middle price; the one of the negated prices
+    gives the upper. Their mean is the median of even and odd counts alike.
+    """
+    lower = F.percentile_approx("resale_price", 0.5, 20000)
+    upper = -F.percentile_approx(-F.col("resale_price"), 0.5, 20000)
     df = read_table(spark, root, "resale_flats").withColumn("month", parse_year_month("month"))
     return (df.where(F.col("resale_price").isNotNull()).groupBy("month").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("resale_price", 0.5, 20000).cast("double").alias("approx_median_price")))
+        ((lower + upper) / 2).alias("approx_median_price")))
 
 
 def approx_price_quantiles_by_town(spark: SparkSession, root: str) -> DataFrame:

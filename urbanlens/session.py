@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,6 +50,16 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder, for results that several steps read.
+
+    Later steps neither repeat its scans nor depend on the executors that made
+    it. ``spark.cleaner.referenceTracking.cleanCheckpoints`` removes the files once unused.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

@@ -8,8 +8,9 @@ declared types.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -59,13 +60,23 @@ WIDE_TABLES = ("residents_2000", "residents_2001_2010", "residents_2011_2019",
 POPULATION_EXTRACTS = WIDE_TABLES[:4]
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a named table under a folder of feeds."""
-    for ext in (".parquet", ".csv"):
-        p = os.path.join(root, name + ext)
-        if os.path.exists(p):
-            return p
-    return os.path.join(root, name + ".parquet")
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path doesn't exist or holds no files yet."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of a named table under a folder of feeds, in any store that Spark reads: Parquet, else CSV."""
+    parquet, csv = (f"{root.rstrip('/')}/{name}{ext}" for ext in (".parquet", ".csv"))
+    found = read_if_present(lambda: spark.read.format("binaryFile").load(parquet))
+    if found is None and read_if_present(lambda: spark.read.format("binaryFile").load(csv)) is not None:
+        return csv
+    return parquet
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
@@ -89,7 +100,7 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType | None) -> Da
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a named feed from a folder holding the feeds."""
-    df = read_feed(spark, table_path(root, name), SCHEMAS.get(name))
+    df = read_feed(spark, table_path(spark, root, name), SCHEMAS.get(name))
     if name in WIDE_TABLES:
         df = df.select(*[df[c].cast("string").alias(c) for c in df.columns])
     return df

@@ -14,6 +14,7 @@ batches, so merging the same batch twice changes nothing.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,11 @@ from urbanlens.functions.numbers import to_number
 from urbanlens.functions.periods import parse_year_month
 from urbanlens.operators import auction as A
 from urbanlens.session import run_dir
-from urbanlens.sources.tables import AUCTION_RESULTS, table_path as feed_path
+from urbanlens.sources.tables import AUCTION_RESULTS, read_table, table_path as feed_path
 from urbanlens.streaming import incremental as I
 
-ROUND_COLUMNS = ["month", "bidding_no", "vehicle_class", "quota", "bids_success", "bids_received", "premium"]
+ROUND_SCHEMA = ("month date, bidding_no long, vehicle_class string, quota double, bids_success double, "
+                "bids_received double, premium double")
 SUMS = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("bidding_no", T.LongType()),
     T.StructField("vehicle_class", T.StringType()), T.StructField("quota", T.DoubleType()),
@@ -73,44 +75,41 @@ def run_rounds_stream(spark: SparkSession, raw_path: str, state_dir: str, max_fi
     """Consolidate every raw auction file available now; return the round table."""
     stream = I.read_files(spark, raw_path, AUCTION_RESULTS, max_files)
     I.run_available(stream, state_dir, rounds_handler(state_dir))
-    return I.read_table(spark, state_dir, "rounds", ROUND_COLUMNS)
+    return I.read_table(spark, state_dir, "rounds", ROUND_SCHEMA)
 
 
 def stream_auction_rounds(spark: SparkSession, root: str) -> DataFrame:
     """Consolidated rounds maintained over the raw auction stream."""
-    return run_rounds_stream(spark, feed_path(root, "auction_results"), run_dir(spark, "stream_auction_rounds"))
-
-
-def batch_fingerprint(raw: DataFrame) -> str:
-    """Content identity of a batch: row count and an order-free sum of row hashes."""
-    cols = [F.col(c) for c in raw.columns]
-    row = raw.agg(F.count(F.lit(1)).alias("n"),
-                  F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}-{row['h'] if row['h'] is not None else 0}"
+    return run_rounds_stream(spark, feed_path(spark, root, "auction_results"), run_dir(spark, "stream_auction_rounds"))
 
 
 def merged_batches(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return I.read_if_present(spark, os.path.join(store_dir, "ledger"))
 
 
-def merge_batch(spark: SparkSession, raw: DataFrame, store_dir: str, batch_id: str | None = None) -> bool:
+def batch_folder(batch_id: str) -> str:
+    """A folder name for a batch whose id may hold any characters; letters first, so that it stays text."""
+    return "batch-" + hashlib.sha256(batch_id.encode()).hexdigest()
+
+
+def merge_batch(spark: SparkSession, raw: DataFrame, store_dir: str, batch_id: str) -> bool:
     """Upsert a batch of raw auction rows into the stored round table.
 
     Raw rows are kept per batch and year; the years the batch touches are
     re-consolidated from all kept rows of those years and replaced in the
-    round table; the batch id is then recorded. A batch already recorded is skipped.
+    round table; the batch id is then recorded. A batch already recorded is
+    skipped. The id is the publisher's: batches of equal rows are different
+    batches, as the feed does hold repeated rows.
     Returns whether the batch was merged.
     """
-    batch_id = batch_id or batch_fingerprint(raw)
     ledger = merged_batches(spark, store_dir)
     if ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return False
     raw_dir = os.path.join(store_dir, "raw")
     kept = raw.where(A.valid_rows(raw)).withColumn(I.FOLDER, F.year(parse_year_month("month")).cast("int"))
-    # Partition folder names must not start with '_' or '.', which readers skip.
-    (I.by_partition(kept.withColumn("batch_key", F.lit(batch_id)), I.FOLDER).write.mode("overwrite")
+    (I.by_partition(kept.withColumn("batch_key", F.lit(batch_folder(batch_id))), I.FOLDER).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_key", I.FOLDER).parquet(raw_dir))
-    years = I.written_years(spark, os.path.join(raw_dir, f"batch_key={batch_id}"))
+    years = I.written_years(spark, os.path.join(raw_dir, f"batch_key={batch_folder(batch_id)}"))
     if years:
         stored = spark.read.parquet(raw_dir)
         rows = stored.where(F.col(I.FOLDER).cast("int").isin(years)).drop("batch_key", I.FOLDER)
@@ -122,11 +121,11 @@ def merge_batch(spark: SparkSession, raw: DataFrame, store_dir: str, batch_id: s
 
 def stored_rounds(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored consolidated round table."""
-    return I.read_table(spark, store_dir, "rounds", ROUND_COLUMNS)
+    return I.read_table(spark, store_dir, "rounds", ROUND_SCHEMA)
 
 
 def auction_rounds_merge(spark: SparkSession, root: str) -> DataFrame:
     """The round table after merging the published raw feed as one batch."""
     store = run_dir(spark, "auction_rounds_merge")
-    merge_batch(spark, spark.read.schema(AUCTION_RESULTS).parquet(feed_path(root, "auction_results")), store)
+    merge_batch(spark, read_table(spark, root, "auction_results"), store, "auction_results")
     return stored_rounds(spark, store)

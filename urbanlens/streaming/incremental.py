@@ -25,19 +25,17 @@ import os
 import re
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from urbanlens.sources import tables
+
 
 def stream_source(path: str) -> str:
-    """A path a file-stream source accepts: folders as they are; a single file
-    as a glob that matches exactly that file."""
-    if os.path.isfile(path):
-        head, last = path[:-1], path[-1]
-        return f"{head}[{last}]"
-    return path
+    """A path a file-stream source accepts: local folders as they are; anything
+    else, such as a single file, as a glob that matches exactly that path."""
+    return path if os.path.isdir(path) else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_files(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -119,12 +117,11 @@ def overwrite_years(df: DataFrame, state_dir: str, name: str, key: str = "month"
      .option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(table_path(state_dir, name)))
 
 
-def read_table(spark: SparkSession, state_dir: str, name: str, columns: list[str]) -> DataFrame | None:
-    """The maintained table with its month column restored as a date; None before any write."""
+def read_table(spark: SparkSession, state_dir: str, name: str, schema: str) -> DataFrame:
+    """The maintained table with the columns and types of ``schema``; empty before any write."""
+    empty = spark.createDataFrame([], schema)
     df = read_if_present(spark, table_path(state_dir, name))
-    if df is None:
-        return None
-    return df.withColumn("month", F.col("month").cast("date")).select(*columns)
+    return empty if df is None else df.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema])
 
 
 def run_available(stream: DataFrame, state_dir: str, handle: Callable[[DataFrame, int], None],
@@ -145,7 +142,4 @@ def run_available(stream: DataFrame, state_dir: str, handle: Callable[[DataFrame
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or None when nothing has been written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return tables.read_if_present(lambda: spark.read.parquet(path))

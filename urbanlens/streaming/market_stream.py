@@ -25,11 +25,11 @@ RESALE_COUNTS = T.StructType([T.StructField("month", T.DateType()), T.StructFiel
                               T.StructField("_c", T.LongType())])
 AGENT_COUNTS = T.StructType([T.StructField("month", T.DateType()),
                              T.StructField("salesperson_reg_num", T.StringType()), T.StructField("_c", T.LongType())])
-PARTICIPATION_COLUMNS = ["month", "total_resales", "median_price", "mean_price", "agent_engagements",
-                         "active_agents", "engagements_per_resale", "side_representation_rate",
-                         "side_representation_rate_capped", "engagements_per_agent"]
-RESALE_COLUMNS = ["month", "total_resales", "median_price", "mean_price"]
-ACTIVITY_COLUMNS = ["month", "salesperson_reg_num", "engagements"]
+RESALE_SCHEMA = "month date, total_resales long, median_price double, mean_price double"
+PARTICIPATION_SCHEMA = RESALE_SCHEMA + (
+    ", agent_engagements long, active_agents long, engagements_per_resale double, side_representation_rate double"
+    ", side_representation_rate_capped double, engagements_per_agent double")
+ACTIVITY_SCHEMA = "month date, salesperson_reg_num string, engagements long"
 
 
 def _resale_events(resales: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def run_participation(spark: SparkSession, resale_path: str, agent_path: str, st
     """
     stream = _participation_stream(spark, resale_path, agent_path, max_files)
     I.run_available(stream, state_dir, participation_handler(state_dir))
-    return I.read_table(spark, state_dir, "monthly_participation", PARTICIPATION_COLUMNS)
+    return I.read_table(spark, state_dir, "monthly_participation", PARTICIPATION_SCHEMA)
 
 
 def start_participation(spark: SparkSession, resale_path: str, agent_path: str, state_dir: str,
@@ -113,13 +113,13 @@ def start_participation(spark: SparkSession, resale_path: str, agent_path: str,
 
 def stream_monthly_participation(spark: SparkSession, root: str) -> DataFrame:
     """Monthly participation maintained over the resale and agent-record streams."""
-    return run_participation(spark, feed_path(root, "resale_flats"), feed_path(root, "agent_records"),
+    return run_participation(spark, feed_path(spark, root, "resale_flats"), feed_path(spark, root, "agent_records"),
                              run_dir(spark, "stream_monthly_participation"))
 
 
 def market_monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh of the stored monthly participation table from the files present now."""
-    return run_participation(spark, feed_path(root, "resale_flats"), feed_path(root, "agent_records"),
+    return run_participation(spark, feed_path(spark, root, "resale_flats"), feed_path(spark, root, "agent_records"),
                              run_dir(spark, "market_monthly_refresh"), max_files=1)
 
 
@@ -143,12 +143,12 @@ def run_resale_monthly(spark: SparkSession, resale_path: str, state_dir: str,
     """Monthly resale count, exact median and mean over all resale files so far."""
     stream = _resale_events(I.read_files(spark, resale_path, RESALE_FLATS, max_files))
     I.run_available(stream, state_dir, resale_handler(state_dir))
-    return I.read_table(spark, state_dir, "resale_monthly", RESALE_COLUMNS)
+    return I.read_table(spark, state_dir, "resale_monthly", RESALE_SCHEMA)
 
 
 def stream_resale_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly resale summary maintained over the resale stream."""
-    return run_resale_monthly(spark, feed_path(root, "resale_flats"), run_dir(spark, "stream_resale_monthly"))
+    return run_resale_monthly(spark, feed_path(spark, root, "resale_flats"), run_dir(spark, "stream_resale_monthly"))
 
 
 def activity_handler(state_dir: str):
@@ -172,9 +172,9 @@ def run_agent_activity(spark: SparkSession, agent_path: str, state_dir: str,
     """Engagements per (month, agent) over all agent-record files so far."""
     stream = _agent_events(I.read_files(spark, agent_path, AGENT_RECORDS, max_files))
     I.run_available(stream, state_dir, activity_handler(state_dir))
-    return I.read_table(spark, state_dir, "agent_activity", ACTIVITY_COLUMNS)
+    return I.read_table(spark, state_dir, "agent_activity", ACTIVITY_SCHEMA)
 
 
 def stream_agent_activity(spark: SparkSession, root: str) -> DataFrame:
     """Running engagement counts per agent and month over the agent-record stream."""
-    return run_agent_activity(spark, feed_path(root, "agent_records"), run_dir(spark, "stream_agent_activity"))
+    return run_agent_activity(spark, feed_path(spark, root, "agent_records"), run_dir(spark, "stream_agent_activity"))
