@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanlens.llm.components import connected
-from urbanlens.llm.rows import checkpointed, row_key
+from urbanlens.llm.rows import row_key
 from urbanlens.llm.words import mixed, slices, split_words, text_buffer, windows
+from urbanlens.session import checkpointed
 
 SHINGLE = 5
 COORDINATES = 32

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanlens.llm.rows import checkpointed, row_key
+from urbanlens.llm.rows import row_key
+from urbanlens.session import checkpointed
 
 KINDS = ["email", "ip", "card", "phone"]
 PATTERNS = {

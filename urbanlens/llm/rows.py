@@ -1,12 +1,10 @@
-"""Helpers shared by the corpus operators: row keys and cut lineage."""
+"""The key by which corpus operators join results back to texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from urbanlens.session import shared_root
-
 
 def row_key(id_col: str, text_col: str) -> Column:
     """A 64-bit key of a row's id and text, never null, for joins back to the text.
@@ -14,9 +12,3 @@ def row_key(id_col: str, text_col: str) -> Column:
     Rows that repeat both id and text share the key, and so share a result.
     """
     return F.xxhash64(F.col(id_col), F.col(text_col))
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so lost executors cost no recomputation."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
