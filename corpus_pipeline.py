@@ -47,11 +47,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode texts to token ids; ``intact`` says whether decoding them gives the text again."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = F.col("token_ids")
-    text = F.coalesce("text", F.lit(""))
-    return (docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(spark, F.col("text"), ranks).alias("token_ids"))
-            .select("doc_id", "lang", "source", byte_bpe.n_tokens(ids).alias("n_tokens"), "token_ids",
-                    (byte_bpe.decode(spark, ids, ranks) == text.cast("binary")).alias("intact")))
+    ids = F.col("found.ids")
+    return (docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+                        byte_bpe.round_trip(spark, F.col("text"), ranks).alias("found"))
+            .select("doc_id", "lang", "source", byte_bpe.n_tokens(ids).alias("n_tokens"), ids.alias("token_ids"),
+                    (F.col("found.decoded") == F.col("text")).alias("intact")))
 
 
 STAGES = [

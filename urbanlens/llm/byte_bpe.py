@@ -23,6 +23,7 @@ from urbanlens.llm.words import WHITE_SPACE
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LARGEST_RANK_FILE = 64 << 20
+ONE_MATCH = r"[\s\S]+"
 PIECE = 1 << 16
 LONG_RUN = 4096
 
@@ -42,10 +43,9 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
 
 
 @cache
-def _encodings(ranks: bytes, pattern: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return (tiktoken.Encoding("by pattern", pat_str=pattern, mergeable_ranks=table, special_tokens={}),
-            tiktoken.Encoding("as one match", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={}))
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[tuple[str, bool]]:
@@ -69,15 +69,22 @@ def pieces(text: str, size: int = PIECE) -> Iterator[tuple[str, bool]]:
 
 def encode_text(text: str, ranks: bytes, pattern: str = SPLIT_PATTERN) -> list[int]:
     """The token ids of one text of any length."""
-    split, whole = _encodings(ranks, pattern)
     if len(text) <= LONG_RUN:
-        return split.encode_ordinary(text)
+        return _encoding(ranks, pattern).encode_ordinary(text)
     ids: list[int] = []
     for piece, single in pieces(text):
-        ids += (whole if single else split).encode_ordinary(piece)
+        ids += _encoding(ranks, ONE_MATCH if single else pattern).encode_ordinary(piece)
     return ids
 
 
+def _packed(text: str, ranks: bytes, pattern: str) -> bytes:
+    return np.array(encode_text(text, ranks, pattern), "<u4").tobytes()
+
+
+def _unpacked(ids: bytes, ranks: bytes, pattern: str) -> bytes:
+    return _encoding(ranks, pattern).decode_bytes(np.frombuffer(ids, "<u4").tolist())
+
+
 def encode(spark: SparkSession, text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The ids of a text column as little-endian unsigned 32-bit integers in one binary value.
 
@@ -87,7 +94,7 @@ def encode(spark: SparkSession, text: Column, rank_path: str, pattern: str = SPL
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.array(encode_text(t, ranks.value, pattern), "<u4").tobytes())
+        return texts.map(lambda t: _packed(t, ranks.value, pattern))
 
     return packed(F.coalesce(text, F.lit("")))
 
@@ -98,12 +105,26 @@ def decode(spark: SparkSession, ids: Column, rank_path: str, pattern: str = SPLI
 
     @F.pandas_udf("binary")
     def unpacked(found: pd.Series) -> pd.Series:
-        split, _ = _encodings(ranks.value, pattern)
-        return found.map(lambda x: split.decode_bytes(np.frombuffer(x, "<u4").tolist()), na_action="ignore")
+        return found.map(lambda x: _unpacked(x, ranks.value, pattern), na_action="ignore")
 
     return unpacked(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of ``ids`` as ``encode`` gives them and ``decoded``, the bytes ``decode`` makes of them.
+
+    One Python worker does both, which halves the memory that the two would take one after the other.
+    """
+    ranks = spark.sparkContext.broadcast(read_ranks(spark, rank_path))
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = texts.map(lambda t: _packed(t, ranks.value, pattern))
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(lambda x: _unpacked(x, ranks.value, pattern))})
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def n_tokens(ids: Column) -> Column:
     """How many ids a packed value holds."""
     return (F.octet_length(ids) / 4).cast("long")

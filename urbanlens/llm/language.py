@@ -167,6 +167,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> C
         return pd.DataFrame({"language": np.concatenate([p[0] for p in parts]) if parts else [],
                              "score": np.concatenate([p[1] for p in parts]) if parts else []})
 
+    # else a filter on the result would be pushed below it, and every text be read by two Python workers
+    predicted = predicted.asNondeterministic()
     text = F.coalesce(F.col(text_col), F.lit(""))
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), predicted(F.lower(text))).otherwise(unknown)

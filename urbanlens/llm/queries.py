@@ -77,10 +77,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = F.col("ids")
-    return (_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(spark, F.col("text"), ranks).alias("ids"))
+    ids = F.col("found.ids")
+    return (_table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(spark, F.col("text"), ranks).alias("found"))
             .select("doc_id", byte_bpe.n_tokens(ids).alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-                    F.sha2(byte_bpe.decode(spark, ids, ranks), 256).alias("decoded_sha256")))
+                    F.sha2("found.decoded", 256).alias("decoded_sha256")))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
