@@ -12,6 +12,7 @@ from urbanlens.plans import elasticity_sql as E
 from urbanlens.plans import market_sql as Q
 from urbanlens.sources.tables import AUCTION_RESULTS
 from urbanlens.streaming import auction_stream as AS
+from urbanlens.streaming import incremental as I
 from urbanlens.streaming import market_stream as MS
 
 
@@ -114,3 +115,16 @@ def test_empty_feed_gives_an_empty_table(spark, scratch):
     spark.createDataFrame([], AUCTION_RESULTS).write.parquet(f"{scratch}/raw")
     out = AS.run_rounds_stream(spark, f"{scratch}/raw", f"{scratch}/state")
     assert out.count() == 0 and "premium" in out.columns
+
+
+def test_many_batches_keep_few_folders(spark, scratch, monkeypatch):
+    # made up for the test: one row per batch, with two batches replayed
+    monkeypatch.setattr(I, "MERGE_EVERY", 2)
+    handle = AS.rounds_handler(f"{scratch}/state")
+    for batch_id in [0, 1, 2, 3, 4, 4, 5, 6, 6, 7, 8, 9]:
+        row = [(f"20{18 + batch_id % 2}-01", 1, "Category A", str(batch_id + 1), "1", "2", "30000")]
+        handle(spark.createDataFrame(row, AUCTION_RESULTS), batch_id)
+    rounds = I.read_table(spark, f"{scratch}/state", "rounds", AS.ROUND_SCHEMA).orderBy("month").collect()
+    assert [(r["quota"], r["bids_success"], r["premium"]) for r in rounds] == [(25.0, 5.0, 30000.0), (30.0, 5.0, 30000.0)]
+    parts = f"{scratch}/state/parts/round_sums"
+    assert sum(name.startswith("batch_id=") for _, folders, _ in os.walk(parts) for name in folders) <= 6

@@ -35,6 +35,7 @@ SUMS = T.StructType([
     T.StructField("vehicle_class", T.StringType()), T.StructField("quota", T.DoubleType()),
     T.StructField("bids_success", T.DoubleType()), T.StructField("bids_received", T.DoubleType()),
     T.StructField("_pq", T.DoubleType())])
+ADDED = ["quota", "bids_success", "bids_received", "_pq"]
 
 
 def partial_sums(raw: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def partial_sums(raw: DataFrame) -> DataFrame:
 
 def rounds_from_sums(sums: DataFrame) -> DataFrame:
     """Consolidated rounds from partial sums of any number of batches."""
-    g = sums.groupBy(*A.KEYS).agg(*[F.sum(c).alias(c) for c in ("quota", "bids_success", "bids_received", "_pq")])
+    g = sums.groupBy(*A.KEYS).agg(*[F.sum(c).alias(c) for c in ADDED])
     return g.select(*A.KEYS, "quota", "bids_success", "bids_received",
                     F.when(F.col("quota") != 0, F.col("_pq") / F.col("quota")).alias("premium"))
 
@@ -61,11 +62,11 @@ def rounds_handler(state_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        I.write_part(partial_sums(batch), state_dir, "round_sums", batch_id)
+        I.write_part(partial_sums(batch), state_dir, "round_sums", batch_id, ADDED)
         years = I.part_years(spark, state_dir, "round_sums", batch_id)
         if not years:
             return
-        sums = I.touched(I.read_parts(spark, state_dir, "round_sums", SUMS), years)
+        sums = I.touched(I.read_parts(spark, state_dir, "round_sums", SUMS, batch_id), years)
         I.overwrite_years(rounds_from_sums(sums), state_dir, "rounds")
 
     return handle

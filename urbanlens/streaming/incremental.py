@@ -4,10 +4,12 @@ A job keeps, under its own folder:
 
 * ``checkpoint/`` - the Structured Streaming checkpoint: which files each
   micro-batch read, so every file is processed exactly once across restarts;
-* ``parts/<name>/batch_id=<n>/`` - the partial aggregates of micro-batch n,
-  in one folder per calendar year of their month. A replayed batch
-  overwrites its own folder, so a crash between writes never counts rows
-  twice;
+* ``parts/<name>/slot=<s>/batch_id=<n>/`` - the partial aggregates of
+  micro-batch n, in one folder per calendar year of their month. A replayed
+  batch overwrites its own slot, so a crash between writes never counts rows
+  twice. Slots are reused in turn: every ``MERGE_EVERY`` batches all partials
+  so far are added up into one of two further slots, so the number of folders
+  stays the same however many batches arrive;
 * ``tables/<name>/`` - the maintained result, one folder per year. After a
   batch, the years it touched are recomputed from all partials of those
   years and written with dynamic partition overwrite, which replaces exactly
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,18 +75,48 @@ def with_folder(df: DataFrame, key: str = "month") -> DataFrame:
     return df.withColumn(FOLDER, F.year(key).cast("int"))
 
 
-def write_part(df: DataFrame, state_dir: str, name: str, batch_id: int, key: str = "month") -> None:
-    """Write one micro-batch's partial aggregate; a replay rewrites the same folder."""
-    out = os.path.join(part_path(state_dir, name), f"batch_id={batch_id}")
-    by_partition(with_folder(df, key), FOLDER).write.mode("overwrite").partitionBy(FOLDER).parquet(out)
+MERGE_EVERY = 16
 
 
-def read_parts(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """All partial aggregates written so far, with their year folder (empty if none)."""
+def _slot(batch_id: int) -> int:
+    """The slot of a batch's own partials; it is free again once they have been merged."""
+    return batch_id % (2 * MERGE_EVERY)
+
+
+def _merged_slot(batch_id: int) -> int:
+    """The slot of all partials before this batch's run of ``MERGE_EVERY``; two take turns, so one is always whole."""
+    return 2 * MERGE_EVERY + batch_id // MERGE_EVERY % 2
+
+
+def _write_slot(df: DataFrame, state_dir: str, name: str, slot: int, batch_id: int) -> None:
+    (by_partition(df.withColumn("batch_id", F.lit(batch_id)), FOLDER).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("batch_id", FOLDER)
+     .parquet(os.path.join(part_path(state_dir, name), f"slot={slot}")))
+
+
+def write_part(df: DataFrame, state_dir: str, name: str, batch_id: int, sums: Sequence[str], key: str = "month") -> None:
+    """Write one micro-batch's partial aggregate; a replay rewrites the same slot.
+
+    ``sums`` names the columns that add up when partials of several batches
+    are merged; the others identify a row. Batch ids count up from 0.
+    """
+    if batch_id and batch_id % MERGE_EVERY == 0:
+        before = read_parts(df.sparkSession, state_dir, name, df.schema, batch_id - 1)
+        merged = before.groupBy(*[c for c in before.columns if c not in sums]).agg(*[F.sum(c).alias(c) for c in sums])
+        _write_slot(merged, state_dir, name, _merged_slot(batch_id), batch_id)
+    _write_slot(with_folder(df, key), state_dir, name, _slot(batch_id), batch_id)
+
+
+def read_parts(spark: SparkSession, state_dir: str, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The partial aggregates of all batches up to ``batch_id``, with their year folder (empty if none)."""
     df = read_if_present(spark, part_path(state_dir, name))
     if df is None:
         return with_folder(spark.createDataFrame([], schema))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(FOLDER).cast("int"))
+    first = batch_id // MERGE_EVERY * MERGE_EVERY
+    own = (F.col("slot") < 2 * MERGE_EVERY) & F.col("batch_id").between(first, batch_id)
+    merged = (F.col("slot") == _merged_slot(batch_id)) & (F.col("batch_id") == first)
+    return df.where(own | merged).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(FOLDER).cast("int"))
 
 
 def written_years(spark: SparkSession, path: str) -> list[int]:
@@ -103,7 +135,7 @@ def written_years(spark: SparkSession, path: str) -> list[int]:
 
 def part_years(spark: SparkSession, state_dir: str, name: str, batch_id: int) -> list[int]:
     """The year folders one micro-batch wrote."""
-    return written_years(spark, os.path.join(part_path(state_dir, name), f"batch_id={batch_id}"))
+    return written_years(spark, os.path.join(part_path(state_dir, name), f"slot={_slot(batch_id)}"))
 
 
 def touched(parts: DataFrame, years: list[int]) -> DataFrame:

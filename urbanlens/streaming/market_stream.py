@@ -54,17 +54,17 @@ def _store_batch(batch: DataFrame, batch_id: int, state_dir: str, kinds: list[st
     batch.persist()
     years: set[int] = set()
     if "resale" in kinds:
-        I.write_part(_counts(batch, "resale", "resale_price"), state_dir, "resale_counts", batch_id)
+        I.write_part(_counts(batch, "resale", "resale_price"), state_dir, "resale_counts", batch_id, ["_c"])
         years.update(I.part_years(spark, state_dir, "resale_counts", batch_id))
     if "agent" in kinds:
-        I.write_part(_counts(batch, "agent", "salesperson_reg_num"), state_dir, "agent_counts", batch_id)
+        I.write_part(_counts(batch, "agent", "salesperson_reg_num"), state_dir, "agent_counts", batch_id, ["_c"])
         years.update(I.part_years(spark, state_dir, "agent_counts", batch_id))
     batch.unpersist()
     return sorted(years)
 
 
-def _parts(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    return I.read_parts(spark, state_dir, name, RESALE_COUNTS if name == "resale_counts" else AGENT_COUNTS)
+def _parts(spark: SparkSession, state_dir: str, name: str, batch_id: int) -> DataFrame:
+    return I.read_parts(spark, state_dir, name, RESALE_COUNTS if name == "resale_counts" else AGENT_COUNTS, batch_id)
 
 
 def participation_handler(state_dir: str):
@@ -75,8 +75,8 @@ def participation_handler(state_dir: str):
         years = _store_batch(batch, batch_id, state_dir, ["resale", "agent"])
         if not years:
             return
-        resale = I.touched(_parts(spark, state_dir, "resale_counts"), years)
-        agent = I.touched(_parts(spark, state_dir, "agent_counts"), years)
+        resale = I.touched(_parts(spark, state_dir, "resale_counts", batch_id), years)
+        agent = I.touched(_parts(spark, state_dir, "agent_counts", batch_id), years)
         txn = M.summary_from_counts(resale, ["month"], "resale_price", "_c")
         eng = M.engagements_from_counts(agent, count="_c")
         I.overwrite_years(M.participation(txn, eng), state_dir, "monthly_participation")
@@ -131,7 +131,7 @@ def resale_handler(state_dir: str):
         years = _store_batch(batch, batch_id, state_dir, ["resale"])
         if not years:
             return
-        counts = I.touched(_parts(spark, state_dir, "resale_counts"), years)
+        counts = I.touched(_parts(spark, state_dir, "resale_counts", batch_id), years)
         I.overwrite_years(M.summary_from_counts(counts, ["month"], "resale_price", "_c"),
                           state_dir, "resale_monthly")
 
@@ -160,7 +160,7 @@ def activity_handler(state_dir: str):
         years = _store_batch(named, batch_id, state_dir, ["agent"])
         if not years:
             return
-        counts = I.touched(_parts(spark, state_dir, "agent_counts"), years)
+        counts = I.touched(_parts(spark, state_dir, "agent_counts", batch_id), years)
         totals = counts.groupBy("month", "salesperson_reg_num").agg(F.sum("_c").cast("long").alias("engagements"))
         I.overwrite_years(totals, state_dir, "agent_activity")
 
