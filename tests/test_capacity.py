@@ -94,6 +94,22 @@ def test_fitted_is_no_worse_than_fixed_grid_point(spark):
         obs[0, years - years[0]] = True
         fixed = S.fit_grid(grid, obs, np.array([[0.4, 0.2, 0.9]]))
         assert fits[k].sse <= fixed["sse"][0] + 1e-9
+        coarse = S.fit_grid(grid, obs, S.parameter_grid())
+        assert fits[k].sse <= coarse["sse"][0]
+        assert 0.05 <= fits[k].alpha <= 1 and 0 <= fits[k].beta <= fits[k].alpha and 0.8 <= fits[k].phi <= 0.995
+
+
+def test_refined_fit_is_never_worse_than_the_grid():
+    # made up for the test: random walks, whose best parameters seldom lie on the grid
+    rng = np.random.default_rng(1)
+    values = 500 + np.cumsum(0.3 * np.cumsum(rng.normal(0, 2, (200, 21)), 1) + rng.normal(0, 5, (200, 21)), 1)
+    obs = np.ones_like(values, dtype=bool)
+    coarse = S.fit_grid(values, obs, S.parameter_grid())
+    fine = S.refine(values, obs, coarse)
+    assert (fine["sse"] <= coarse["sse"]).all() and (fine["sse"] < 0.95 * coarse["sse"]).any()
+    for k in range(0, 200, 40):
+        own = S.fit_grid(values[k:k + 1], obs[k:k + 1], np.array([[fine[f][k] for f in ("alpha", "beta", "phi")]]))
+        assert own["sse"][0] == pytest.approx(fine["sse"][k]) and own["level"][0] == pytest.approx(fine["level"][k])
 
 
 def test_capacity_examples(spark):

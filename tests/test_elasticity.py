@@ -53,6 +53,10 @@ def test_ridge_matches_numpy(spark, duck, mid_dir):
     got = {(r.vehicle_class, r.feature): r.coefficient for r in P.ridge_coefficients(spark, mid_dir).collect()}
     el = {r.vehicle_class: r.elasticity for r in P.quota_elasticity(spark, mid_dir).collect()}
     assert set(el) == {"Category A", "Category B"}
+    predicted = {(str(r.month), r.bidding_no, r.vehicle_class): r.predicted_price
+                 for r in P.ridge_predictions(spark, mid_dir).collect()}
+    assert len(predicted) == len(rows)
+    metrics = {r.vehicle_class: r for r in P.ridge_metrics(spark, mid_dir).collect()}
     for cls, g in rows.groupby("vehicle_class"):
         train = g[g["split"] == "train"]
         b0, b = _numpy_ridge(train[A.FEATURES].to_numpy(float), train["log_price"].to_numpy(float), 1.0)
@@ -62,6 +66,13 @@ def test_ridge_matches_numpy(spark, duck, mid_dir):
             else:
                 assert f not in A.NUMERIC_FEATURES and (g[f] == 0).all()
         assert el[cls] == pytest.approx(b[0], rel=1e-7)
+        want = np.exp(b0 + g[A.FEATURES].to_numpy(float) @ b)
+        got_prices = [predicted[(str(m)[:10], n, cls)] for m, n in zip(g["month"], g["bidding_no"])]
+        assert got_prices == pytest.approx(want, rel=1e-6)
+        late = (g["split"] == "test").to_numpy()
+        price = g["premium"].to_numpy(float)[late]
+        assert metrics[cls].MAPE_test == pytest.approx(np.mean(np.abs(price - want[late]) / np.maximum(np.abs(price), P.EPS)), rel=1e-6)
+        assert metrics[cls].RMSE_test == pytest.approx(np.sqrt(np.mean((price - want[late]) ** 2)), rel=1e-6)
 
 
 def test_worked_ridge_example(spark):

@@ -11,13 +11,15 @@ and the h-step forecast is l + (phi + ... + phi^h) b.
 
 Fixed parameters run as a JVM ``aggregate`` fold over the array, so no row
 leaves the JVM. The optimised fit runs a vectorised NumPy grid search in
-``mapInPandas`` over the series rows; at each grid point the best starting
-state is a 2x2 least-squares solve, because the errors are affine in it.
+``mapInPandas`` over the series rows, then ever finer ones around each series'
+best point; at each grid point the best starting state is a 2x2 least-squares
+solve, because the errors are affine in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -88,6 +90,9 @@ def is_flat(points: Column) -> Column:
 ALPHAS = [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
 BETAS = [0.0, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0]
 PHIS = [0.8, 0.85, 0.9, 0.95, 0.98, 0.995]
+# First steps around the best grid point, about half the grid's spacing; each refinement halves them.
+STEPS = np.array([0.05, 0.05, 0.02])
+REFINEMENTS = 8
 
 
 def parameter_grid() -> np.ndarray:
@@ -115,12 +120,14 @@ def fit_grid(values: np.ndarray, obs: np.ndarray, grid: np.ndarray) -> dict[str,
     """Best grid point and least-squares starting state for S series of one span.
 
     ``values`` (S, T) holds the series on their regular grid (anything in
-    gaps), ``obs`` (S, T) marks observed years. Returns per-series arrays.
+    gaps), ``obs`` (S, T) marks observed years. ``grid`` holds (alpha, beta,
+    phi) points, (G, 3) for all series or (G, S, 3) for each its own.
+    Returns per-series arrays.
     """
     s, t = values.shape
-    a = grid[:, 0][:, None]
-    ab = (grid[:, 0] * grid[:, 1])[:, None]
-    phi = grid[:, 2][:, None]
+    grid = np.broadcast_to(grid if grid.ndim == 3 else grid[:, None], (len(grid), s, 3))
+    a, phi = grid[..., 0], grid[..., 2]
+    ab = a * grid[..., 1]
     y = np.where(obs, values, 0.0)[None, :, :].repeat(len(grid), axis=0)
     zeros = np.zeros_like(y)
     c, lc, bc = _run(y, obs, np.zeros(1), np.zeros(1), a, ab, phi)
@@ -145,11 +152,27 @@ def fit_grid(values: np.ndarray, obs: np.ndarray, grid: np.ndarray) -> dict[str,
     idx = np.arange(s)
     lev = lc + l0 * lu + b0 * lv
     tr = bc + l0 * bu + b0 * bv
-    return {"alpha": grid[best, 0], "beta": grid[best, 1], "phi": grid[best, 2],
+    return {"alpha": grid[best, idx, 0], "beta": grid[best, idx, 1], "phi": grid[best, idx, 2],
             "initial_level": l0[best, idx], "initial_trend": b0[best, idx], "sse": sse[best, idx],
             "level": lev[best, idx], "trend": tr[best, idx]}
 
 
+def refine(values: np.ndarray, obs: np.ndarray, found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Search around each series' best point in halving steps, within the grid's bounds.
+
+    The best point so far is always among those tried, so the error sum of squares never rises.
+    """
+    low, high = np.array([[min(c), max(c)] for c in (ALPHAS, BETAS, PHIS)]).T
+    # the centre comes first, so that a tie keeps it
+    around = np.array([(0, 0, 0), *(d for d in product((-1, 0, 1), repeat=3) if any(d))])
+    for k in range(REFINEMENTS):
+        centre = np.stack([found["alpha"], found["beta"], found["phi"]], axis=1)
+        near = np.clip(centre + (around * STEPS / 2**k)[:, None], low, high)
+        near[..., 1] = np.minimum(near[..., 1], near[..., 0])
+        found = fit_grid(values, obs, near)
+    return found
+
+
 FIT_FIELDS = ["alpha", "beta", "phi", "initial_level", "initial_trend", "sse", "level", "trend"]
 
 
@@ -205,6 +228,6 @@ def _fit_rows(rows: np.ndarray, span: int, years: list, vals: list, grid: np.nda
         pos = years[i] - years[i][0]
         grid_vals[r, pos] = vals[i]
         obs[r, pos] = True
-    res = fit_grid(grid_vals, obs, grid)
+    res = refine(grid_vals, obs, fit_grid(grid_vals, obs, grid))
     for f in FIT_FIELDS:
         out[f][rows] = res[f]
