@@ -153,6 +153,16 @@ def test_languages_of_held_out_texts(spark, docs):
     assert held.select(language.identify(held, none).alias("p")).first()["p"]["language"] == "und"
 
 
+def test_language_sample_holds_each_text_once(spark):
+    rows = [("en", "again and again")] * 3000 + [("en", _prose(k, 9)) for k in range(500)] + [("de", "nur einer"), ("de", "12"), (None, "x")]
+    labelled = spark.createDataFrame(rows, "language string, text string")
+    everything = language.sample_texts(labelled, 10_000).collect()
+    assert Counter(r["language"] for r in everything) == {"en": 501, "de": 1}
+    few = Counter(r["language"] for r in language.sample_texts(labelled, 100).collect())
+    assert 60 <= few["en"] <= 140 and few["de"] == 1
+    assert language.sample_texts(labelled.where("false"), 10).count() == 0
+
+
 def test_quality_of_held_out_texts(spark, nothing):
     rows = [(k, _prose(k, 40) if k % 3 else " ".join(f"{w.upper()}!!" for w in _prose(k, 40).split()), int(k % 3 > 0)) for k in range(120)]
     docs = spark.createDataFrame([*rows, (500, None, 1), (501, "", 1)], "doc_id long, text string, quality int")

@@ -121,19 +121,30 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first += len(found)
 
 
+def sample_texts(labelled: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` distinct texts of each language, drawn by a hash of the text.
+
+    A text counts once however many rows repeat it, so that one with a third of
+    all rows neither swells the sample nor crowds others out. Rows with a null
+    language, or a text without letters, are left out.
+    """
+    labelled = labelled.where("language is not null and text is not null")
+    distinct = labelled.groupBy("language").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()
+    if not distinct:
+        return labelled
+    share = F.coalesce(*[F.when(F.col("language") == r["language"], F.lit(per_language / r["n"])) for r in distinct])
+    return (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+            .where(F.col("text").rlike(r"\p{L}")).dropDuplicates(["language", "text"]))
+
+
 def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """A model from rows of (language, text).
 
-    It is fitted on a random sample of about ``sample_per_language`` texts of each
-    language, drawn by a hash of the text, so the cost of fitting does not grow
-    with the corpus. Rows with a null language, or a text without letters, are left out.
+    It is fitted on a sample of about ``sample_per_language`` texts of each
+    language (see ``sample_texts``), so the cost of fitting does not grow with the
+    corpus. Without a usable row nothing is learned.
     """
-    labelled = labelled.where("language is not null and text is not null")
-    sizes = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
-    if not sizes:
-        return LanguageModel()
-    share = F.coalesce(*[F.when(F.col("language") == k, F.lit(sample_per_language / n)) for k, n in sizes.items()])
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).where(F.col("text").rlike(r"\p{L}"))
+    drawn = sample_texts(labelled, sample_per_language)
     rows = checkpointed(drawn.select("language", F.lower("text").alias("text"))
                         .mapInArrow(_describe, "language string, found array<double>")
                         .select("language", array_to_vector("found").alias("features")))
