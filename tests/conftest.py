@@ -17,7 +17,7 @@ import pytest
 from urbanlens.session import local_session
 
 TABLES = ["agent_records", "resale_flats", "auction_results", "residents_2000", "residents_2001_2010",
-          "residents_2011_2019", "residents_2020", "housing_projects", "fertility_indicators"]
+          "residents_2011_2019", "residents_2020", "housing_projects", "housing_outcomes", "fertility_indicators"]
 
 
 def data_dir(scale: str) -> str:

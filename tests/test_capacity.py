@@ -36,6 +36,9 @@ CASES = [
     (P.capacity_plan_fixed, Q.CAPACITY_PLAN_FIXED_SQL, ["subzone"]),
     (P.planning_update_grid, Q.PLANNING_UPDATE_GRID_SQL, ["subzone"]),
     (P.housing_projects_check, Q.HOUSING_PROJECTS_CHECK_SQL, ["project_name"]),
+    (P.backtest_by_origin, Q.BACKTEST_BY_ORIGIN_SQL, ["subzone", "origin_year"]),
+    (P.housing_effect_on_plan, Q.HOUSING_EFFECT_ON_PLAN_SQL, ["subzone"]),
+    (P.housing_delivery_check, Q.HOUSING_DELIVERY_CHECK_SQL, ["subzone", "year"]),
     (P.fertility_trend, Q.FERTILITY_TREND_SQL, ["data_series", "year"]),
 ]
 
@@ -154,3 +157,53 @@ def test_short_and_stale_series(spark):
 def test_flat_series_repeats_last_value(spark):
     pts = _points_df(spark, {"flat": [(y, 42.0) for y in range(2005, 2021)]})
     assert {r.demand_children_fc for r in C.fixed_forecasts(pts).collect()} == {42.0}
+
+
+def test_hindcast_equals_a_plan_made_then(spark):
+    # made-up subzones: one keeps growing, one stalls, one ends early and one starts too late to be planned
+    years = range(2000, 2021)
+    series = {"grows": [(y, 300.0 + 40 * (y - 2000)) for y in years], "stalls": [(y, 900.0 + (y % 2)) for y in years],
+              "ends": [(y, 500.0 + y % 3) for y in range(2000, 2018)], "late": [(y, 100.0 + y % 3) for y in range(2012, 2021)]}
+    rows = [(k, y, v) for k, points in series.items() for y, v in points]
+    df = spark.createDataFrame(rows, "subzone string, year int, demand_children double")
+    projects = spark.createDataFrame(
+        [("a", "stalls", "2020", "4000", "2015-12"), ("b", "stalls", "2020", "4000", "2016-01"), ("c", "grows", "2021", "4000", "2014-01")],
+        "project_name string, subzone string, estimated_completion_year string, total_units string, launch_month string")
+    got = {r["subzone"]: r for r in P.hindcast(df, projects, k=1).collect()}
+    past = df.where("year <= 2015")
+    points = P._points(past)
+    plan = {r["subzone"]: r for r in P.plan_table(points, C.fixed_forecasts(points), P._uplift(projects.where("project_name = 'a'"), past)).collect()}
+    assert set(got) == {"grows", "stalls"} and set(plan) == {"grows", "stalls", "ends"}
+    for k, r in got.items():
+        assert (r["required_centres_plan"], r["planned_delta"]) == (plan[k]["required_centres_plan"], plan[k]["delta_centres_5y"])
+    assert (got["grows"]["required_centres_actual"], got["grows"]["actual_delta"]) == (11, 2)
+    assert [got["stalls"][c] for c in ("planned_rank", "actual_rank", "hit")] == [1, 2, False]
+
+
+def test_best_fit_is_near_the_smallest_error():
+    # made up for the test: random walks of several kinds, some with a gap
+    rng = np.random.default_rng(8)
+    steps = rng.normal(0, 1, (40, 21)) * rng.choice([1, 5, 20], (40, 1))
+    values = 500 + np.cumsum(steps, 1) + np.cumsum(np.cumsum(rng.normal(0, 1, (40, 21)), 1), 1) * rng.choice([0, 1], (40, 1))
+    obs = np.ones_like(values, dtype=bool)
+    obs[::4, 9] = False
+    found = S.best_fit(values, obs, beta_up_to_alpha=False)
+    tried = np.column_stack([rng.uniform(0, 1, 20000), rng.uniform(0, 1, 20000), rng.uniform(0.8, 0.995, 20000)])
+    smallest = np.min([S.fit_grid(values, obs, part)["sse"] for part in np.split(tried, 20)], axis=0)
+    assert (found["sse"] <= smallest * 1.01 + 1e-6 * (np.where(obs, values, 0) ** 2).sum(1)).all()
+    assert (found["sse"] <= smallest * 1.01).mean() > 0.95
+    for k in range(0, 40, 8):
+        level, trend, total = found["initial_level"][k], found["initial_trend"][k], 0.0
+        for y, seen in zip(values[k], obs[k]):
+            f = level + found["phi"][k] * trend
+            e = y - f if seen else 0.0
+            level, trend, total = f + found["alpha"][k] * e, found["phi"][k] * trend + found["alpha"][k] * found["beta"][k] * e, total + e * e
+        assert total == pytest.approx(found["sse"][k], rel=1e-6)
+
+
+def test_smoothing_fit_names_flat_series(spark):
+    pts = _points_df(spark, {"flat": [(y, 42.0) for y in range(2005, 2021)], "short": [(y, 1.0 * y) for y in range(2015, 2021)],
+                             "moves": [(y, 100.0 + y % 5) for y in range(2005, 2021)]})
+    got = {r["subzone"]: r for r in C.best_fits(pts).collect()}
+    assert set(got) == {"flat", "moves"} and got["flat"]["method"] == "flat" and got["flat"]["sse"] is None
+    assert got["moves"]["method"] == "damped" and got["moves"]["sse"] > 0

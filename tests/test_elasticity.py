@@ -13,6 +13,7 @@ from urbanlens.operators import bootstrap as B
 from urbanlens.operators import ridge as R
 from urbanlens.plans import elasticity as P
 from urbanlens.plans import elasticity_sql as Q
+from urbanlens.sources.tables import read_text_table
 
 CASES = [
     (P.auction_rounds, Q.AUCTION_ROUNDS_SQL, None),
@@ -144,3 +145,48 @@ def test_all_classes_independent(spark, mid_dir):
         # The time index base year is shared by all classes, which shifts
         # only the intercept, so the slopes agree.
         assert every[cls].elasticity == pytest.approx(two[cls], rel=1e-6)
+
+
+def test_rolling_elasticity_equals_fits_on_each_window(spark, mid_dir):
+    matrix = P.split_matrix(P._raw(spark, mid_dir))
+    got = P.rolling_elasticity(matrix).toPandas()
+    rows = matrix.toPandas()
+    rows["at"] = [m.year * 12 + m.month for m in rows["month"]]
+    wanted = 0
+    for name, own in rows.groupby("vehicle_class"):
+        ends = sorted(set(own["at"]))
+        ends = [e for e in ends if e >= ends[0] + 59]
+        wanted += len(ends)
+        found = {w.year * 12 + w.month: (n, e) for _, w, n, e in got[got["vehicle_class"] == name].itertuples(index=False)}
+        for end in (ends[0], ends[len(ends) // 2], ends[-1]):
+            part = own[(own["at"] > end - 60) & (own["at"] <= end)]
+            _, b = _numpy_ridge(part[A.FEATURES].to_numpy(float), part[A.TARGET].to_numpy(float), 1.0)
+            assert found[end] == (len(part), pytest.approx(b[A.FEATURES.index("log_quarter_quota")], rel=1e-6, abs=1e-8))
+    assert len(got) == wanted > 0
+
+
+def test_interval_ends_are_percentiles_of_refits(spark, mid_dir):
+    matrix = P.split_matrix(P._raw(spark, mid_dir))
+    numbered, weights = P.resample_weights(matrix, 40, 23)
+    drawn = weights.join(numbered, ["vehicle_class", "block_index"]).select("vehicle_class", "replicate", "quarter", "weight").toPandas()
+    rows = matrix.where("split = 'train'").toPandas()
+    at = A.FEATURES.index("log_quarter_quota")
+    for r in P.bootstrap_elasticity(matrix, replicates=40).collect():
+        own = rows[rows["vehicle_class"] == r["vehicle_class"]]
+        refits = []
+        for _, part in drawn[drawn["vehicle_class"] == r["vehicle_class"]].groupby("replicate"):
+            w = own["quarter"].map(dict(zip(part["quarter"], part["weight"]))).fillna(0).to_numpy(float)
+            refits.append(_numpy_ridge(own[A.FEATURES].to_numpy(float), own[A.TARGET].to_numpy(float), 1.0, w)[1][at])
+        assert len(refits) == 40
+        assert [r["ci_low"], r["ci_high"]] == pytest.approx(np.quantile(refits, [0.025, 0.975]), rel=1e-6, abs=1e-8)
+
+
+def test_ingest_keeps_unreadable_rounds_as_given(spark, tmp_path):
+    # made-up feed with a round and a month that can't be read
+    (tmp_path / "auction_results.csv").write_text(
+        "month,bidding_no,vehicle_class,quota,bids_success,bids_received,premium\n"
+        "2020-01,1,A,10,9,12,100\n2020-01,first,A,10,9,12,100\nJan 2020,2,A,10,9,12,100\n")
+    paths = P.run_ingest(spark, read_text_table(spark, str(tmp_path), "auction_results"), str(tmp_path / "out"))
+    bad = {(r["month"], r["bidding_no"]) for r in spark.read.parquet(paths["quarantine"]).collect()}
+    assert bad == {("2020-01", "first"), ("Jan 2020", "2")}
+    assert [r["bidding_no"] for r in spark.read.parquet(paths["rounds"]).collect()] == [1]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from urbanlens.operators import market as M
+from urbanlens.operators import resale as R
 from urbanlens.operators.stats import histogram
 from urbanlens.plans import market as P
 from urbanlens.plans import market_sql as Q
@@ -35,6 +37,9 @@ CASES = [
     (P.median_price_change, Q.MEDIAN_PRICE_CHANGE_SQL, ["town", "month"]),
     (P.repeated_agent_records, Q.REPEATED_AGENT_RECORDS_SQL, None),
     (P.agent_record_quality, Q.AGENT_RECORD_QUALITY_SQL, None),
+    (P.agent_cohort_retention, Q.AGENT_COHORT_RETENTION_SQL, ["cohort_year", "year"]),
+    (P.portal_effect_by_town, Q.PORTAL_EFFECT_BY_TOWN_SQL, ["town"]),
+    (P.resale_price_by_lease_band, Q.RESALE_PRICE_BY_LEASE_BAND_SQL, ["town", "year", "lease_band"]),
 ]
 
 
@@ -141,3 +146,51 @@ def test_month_parsing_edges(spark):
     got = [r[0] for r in spark.createDataFrame(texts, "t string").select(parse_month_abbrev("t")).collect()]
     assert got[:4] == [_month(2017, 1), _month(2017, 1), _month(2018, 2), _month(2019, 3)]
     assert got[4:] == [None] * 6
+
+
+def test_price_index_equals_a_direct_fit(spark):
+    # made-up sales: prices follow a known level per month, a town effect and the flat's size
+    rng = np.random.default_rng(3)
+    rows = []
+    for _ in range(400):
+        month, town, kind = int(rng.integers(1, 7)), str(rng.choice(["A", "B", "C"])), str(rng.choice(["3 ROOM", "4 ROOM"]))
+        area, low, lease = float(rng.integers(50, 120)), int(rng.integers(1, 20)), int(rng.integers(600, 1100))
+        price = float(np.exp(8 + 0.02 * month + 0.1 * (town == "A") + 0.9 * np.log(area) + rng.normal(0, 0.05)))
+        rows.append((f"2020-{month:02d}", town, kind, f"{low:02d} TO {low + 2:02d}", area, f"{lease // 12} years {lease % 12:02d} months", price))
+    odd = [("2020-01", "A", "3 ROOM", "?", 60.0, "60 years", 1.0), ("2020-01", "A", "3 ROOM", "01 TO 03", 60.0, None, 1.0),
+           ("2020-01", "A", "3 ROOM", "01 TO 03", 0.0, "60 years", 1.0), ("junk", "A", "3 ROOM", "01 TO 03", 60.0, "60 years", 1.0)]
+    schema = "month string, town string, flat_type string, storey_range string, floor_area_sqm double, remaining_lease string, resale_price double"
+    got = {r["month"].month: r for r in R.price_index(spark.createDataFrame(rows + odd, schema)).collect()}
+    months = [int(r[0][5:]) for r in rows]
+    level = np.array([[m == k for k in range(1, 7)] for m in months], float)
+    x = np.array([[r[1] == "A", r[1] == "B", r[1] == "C", r[2] == "3 ROOM", r[2] == "4 ROOM", np.log(r[4]), int(r[3][:2]),
+                   int(r[5].split()[0]) + int(r[5].split()[2]) / 12] for r in rows], float)
+    both = np.column_stack([level, x])
+    penalty = np.diag([0.0] * 6 + [1.0] * 8)
+    fit = np.linalg.solve(both.T @ both + penalty, both.T @ np.log([r[6] for r in rows]))[:6]
+    for k in range(1, 7):
+        assert got[k]["sales"] == months.count(k)
+        assert got[k]["price_index"] == pytest.approx(100 * np.exp(fit[k - 1] - fit[0]), rel=1e-7)
+    assert R.price_index(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_resales_from_csv(spark, tmp_path):
+    # made-up rows with columns in another order, separators, quotes and a line break inside cells
+    source = tmp_path / "resales.csv"
+    source.write_text("town,month,flat_type,block,street_name,storey_range,floor_area_sqm,flat_model,lease_commence_date,remaining_lease,resale_price\n"
+                      "\" A, B\",2020-03 ,3 ROOM,1,\"x\"\"y\nz\",04 TO 06,67.5,\"\",1985, 61 Year 04 month,250000\n"
+                      "C,2020-04,,2,s,4-6,?,m,1985.5,soon,\"1,000\"\n"
+                      "C,March 2020,3 ROOM,2,s,04 TO 06,1,m,1985,61 years,oops\n")
+    paths = P.run_resale_ingest(spark, str(source), str(tmp_path / "out"))
+    a, b = spark.read.parquet(paths["resales"]).orderBy("month").collect()
+    assert tuple(a) == (dt.date(2020, 3, 1), " A, B", "3 ROOM", "1", 'x"y\nz', 4, 6, 67.5, None, 1985, 61 * 12 + 4, 250000.0)
+    assert tuple(b) == (dt.date(2020, 4, 1), "C", None, "2", "s", None, None, None, "m", None, None, None)
+    bad = spark.read.parquet(paths["quarantine"]).collect()
+    assert [(r["month"], r["resale_price"]) for r in bad] == [("March 2020", "oops")]
+
+
+def test_median_of_rows_without_a_key(spark):
+    rows = [(None, 1.0), (None, 3.0), ("A", 5.0), ("A", None)]
+    got = {r["town"]: (r["total_resales"], r["median_price"]) for r in
+           M.price_summary(spark.createDataFrame(rows, "town string, resale_price double"), ["town"]).collect()}
+    assert got == {None: (2, 2.0), "A": (2, 5.0)}

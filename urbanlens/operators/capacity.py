@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlens.functions.numbers import to_count, to_number, to_whole, units_required
+from urbanlens.functions.periods import parse_year_month
 from urbanlens.functions.text import WHITESPACE_CLASS, strip_or_null, strip_ws
 from urbanlens.operators import smoothing as S
 from urbanlens.operators.stats import attach_row
@@ -156,14 +157,14 @@ def _split_points(points: DataFrame, holdout: int, min_rows: int) -> DataFrame:
         F.slice("points", n - holdout + 1, holdout).alias("test"))
 
 
-def _scores(df: DataFrame, forecasts: Column, holdout: int) -> DataFrame:
+def _scores(df: DataFrame, forecasts: Column, holdout: int, keys: Sequence[str] = ("subzone",)) -> DataFrame:
     actual = F.transform("test", lambda p: p["value"])
     pairs = F.arrays_zip(actual.alias("a"), forecasts.alias("f"))
     err = F.aggregate(pairs, F.lit(0.0),
                       lambda acc, p: acc + F.abs(p["a"] - p["f"]) / F.greatest(F.lit(1.0), F.abs(p["a"])))
     mean_a = F.aggregate(actual, F.lit(0.0), lambda acc, x: acc + x) / holdout
     mean_f = F.aggregate(forecasts, F.lit(0.0), lambda acc, x: acc + x) / holdout
-    return df.select("subzone", (err / holdout).alias("mape"), mean_a.alias("avg_demand_test"),
+    return df.select(*keys, (err / holdout).alias("mape"), mean_a.alias("avg_demand_test"),
                      mean_f.alias("avg_demand_fc"))
 
 
@@ -174,13 +175,42 @@ def backtest_fixed(points: DataFrame, holdout: int = HOLDOUT, min_rows: int = MI
     The last ``holdout`` observed rows are the test set; step h pairs with
     the h-th test row by position.
     """
+    return _fixed_scores(_split_points(points, holdout, min_rows), holdout, ["subzone"], params)
+
+
+def _fixed_scores(split: DataFrame, holdout: int, keys: Sequence[str], params: dict | None = None) -> DataFrame:
     p = {**S.FIXED, **(params or {})}
-    df = _split_points(points, holdout, min_rows).select(
-        "subzone", "test", S.fixed_state(F.col("train"), p["alpha"], p["beta"], p["phi"]).alias("_s"),
+    df = split.select(
+        *keys, "test", S.fixed_state(F.col("train"), p["alpha"], p["beta"], p["phi"]).alias("_s"),
         S.is_flat(F.col("train")).alias("_flat"), F.element_at("train", -1)["value"].alias("_last"))
     fcs = F.transform(F.sequence(F.lit(1), F.lit(holdout)), lambda h: S.forecast_value(
         F.col("_s.l"), F.col("_s.b"), p["phi"], h, F.col("_flat"), F.col("_last")))
-    return _scores(df, fcs, holdout)
+    return _scores(df, fcs, holdout, keys)
+
+
+def backtest_by_origin(points: DataFrame, holdout: int = HOLDOUT, min_train: int = MIN_SPAN) -> DataFrame:
+    """Accuracy of the fixed-parameter forecast from every origin that leaves enough rows on both sides.
+
+    One row per subzone and origin: the first ``train_rows`` observed rows are
+    learned from, the next ``holdout`` are forecast. The latest origin equals ``backtest_fixed``.
+    """
+    n = F.size("points")
+    origins = points.where(n >= min_train + holdout).select(
+        "subzone", "points", F.explode(F.sequence(F.lit(min_train), n - holdout)).alias("train_rows"))
+    split = origins.select(
+        "subzone", F.element_at("points", F.col("train_rows"))["year"].alias("origin_year"), "train_rows",
+        F.slice("points", 1, F.col("train_rows")).alias("train"),
+        F.slice("points", F.col("train_rows") + 1, holdout).alias("test"))
+    return _fixed_scores(split, holdout, ["subzone", "origin_year", "train_rows"])
+
+
+def best_fits(points: DataFrame, min_span: int = MIN_SPAN) -> DataFrame:
+    """The damped trend that fits each subzone's history best; flat histories have no parameters."""
+    eligible = points.where(_span(F.col("points")) >= min_span).withColumn("_flat", S.is_flat(F.col("points")))
+    fits = S.fit_series(eligible.where(~F.col("_flat")).select("subzone", "points"), "subzone", beta_up_to_alpha=False)
+    return eligible.select("subzone", F.when(F.col("_flat"), "flat").otherwise("damped").alias("method")).join(
+        fits, "subzone", "left").select("subzone", "method", "alpha", "beta", "phi", F.col("initial_level").alias("level0"),
+                                        F.col("initial_trend").alias("trend0"), "sse")
 
 
 def backtest_fitted(points: DataFrame, holdout: int = HOLDOUT, min_rows: int = MIN_BACKTEST) -> DataFrame:
@@ -221,6 +251,26 @@ def project_uplift(projects: DataFrame, last_year: Column | int, horizon: int =
         F.coalesce(F.sum(F.col("units") * F.lit(per_unit)), F.lit(0.0)).alias("bto_demand_uplift"))
 
 
+def delivered_uplift(outcomes: DataFrame, projects: DataFrame, children_per_unit: float = CHILDREN_PER_UNIT,
+                     take_up: float = TAKE_UP) -> DataFrame:
+    """Demand from homes handed over, per (subzone, completion year).
+
+    An outcome lies in the subzone of the project of exactly its name; without
+    one, or without a readable month, it is left out. A missing unit count adds 0.
+    """
+    places = projects.where("project_name is not null").groupBy("project_name").agg(F.min(strip_or_null("subzone")).alias("subzone"))
+    rows = outcomes.join(places, "project_name").select(
+        "subzone", completion_month("actual_completion_month").alias("_m"), to_number("delivered_units").alias("_u"))
+    per_unit = float(children_per_unit) * float(take_up)
+    return rows.where("subzone is not null and _m is not null").groupBy("subzone", F.year("_m").alias("year")).agg(
+        F.coalesce(F.sum(F.col("_u") * F.lit(per_unit)), F.lit(0.0)).alias("delivered_uplift"))
+
+
+def completion_month(text: str) -> Column:
+    """The month of a handover, white space around it ignored."""
+    return parse_year_month(strip_ws(text))
+
+
 def adjust(forecasts: DataFrame, uplift: DataFrame) -> DataFrame:
     """Add each year's uplift to the forecast; uplift without a forecast drops."""
     df = forecasts.join(uplift, ["subzone", "year"], "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from urbanlens.functions.numbers import clip, round_half_even, safe_ratio
 from urbanlens.functions.periods import parse_month_abbrev, parse_year_month
-from urbanlens.operators.stats import exact_quantiles, quantile_aggs, ranked_value_counts, finish_quantiles
+from urbanlens.operators.stats import attach_row, exact_quantiles, join_null_safe, quantile_aggs, ranked_value_counts, finish_quantiles
 from urbanlens.session import checkpointed
 
 SIDES = 2
@@ -65,7 +65,7 @@ def summary_from_counts(counts: DataFrame, keys: Sequence[str], price: str = "re
         *quantile_aggs(price, [0.5], ["median_price"]),
         (F.sum(F.col(price) * F.col("_c")) / F.sum("_c")).alias("mean_price"))
     stats = finish_quantiles(stats, [0.5], ["median_price"]).drop("_n")
-    return (totals.join(stats, keys, "left")
+    return (join_null_safe(totals, stats, keys, "left")
             .select(*keys, F.col("total_resales").cast("long").alias("total_resales"),
                     "median_price", "mean_price"))
 
@@ -193,6 +193,48 @@ def report(year_rows: DataFrame, rates: Sequence[float] = DEFAULT_RATES) -> Data
         *[_whole(commission_column(r)).alias(commission_column(r)) for r in rates])
 
 
+def cohort_retention(records: DataFrame, months: DataFrame) -> DataFrame:
+    """Activity of agents per calendar year, by the year of their first record.
+
+    ``records`` holds (month, salesperson_reg_num); only rows whose month is in
+    ``months`` count. Every cohort has a row for each year up to the last one, also
+    those in which none of its agents was active. Rows are reduced to one per
+    agent and year first, so each agent's first year is found among a few rows.
+    """
+    rows = records.where("salesperson_reg_num is not null").join(F.broadcast(months.select("month").distinct()), "month")
+    active = rows.groupBy("salesperson_reg_num", F.year("month").alias("year")).agg(F.count(F.lit(1)).alias("_c"))
+    first = F.min("year").over(Window.partitionBy("salesperson_reg_num"))
+    found = checkpointed(active.withColumn("cohort_year", first).groupBy("cohort_year", "year").agg(
+        F.count(F.lit(1)).alias("active_agents"), F.sum("_c").alias("engagements")))
+    cohorts = found.where("year = cohort_year").select("cohort_year", F.col("active_agents").alias("cohort_agents"))
+    grid = attach_row(cohorts, found.agg(F.max("year").alias("_last"))).select(
+        "cohort_year", "cohort_agents", F.explode(F.sequence("cohort_year", "_last")).alias("year"))
+    out = grid.join(found, ["cohort_year", "year"], "left").fillna(0, ["active_agents", "engagements"])
+    return out.select("cohort_year", "year", "cohort_agents", "active_agents",
+                      (F.col("active_agents") / F.col("cohort_agents")).alias("retention"), "engagements",
+                      safe_ratio("engagements", "active_agents").alias("engagements_per_active_agent"))
+
+
+def event_effect(monthly: DataFrame, value: str, by: Sequence[str], event_year: int = EVENT_YEAR) -> DataFrame:
+    """How ``value`` shifted at the start of the event year, against the trend that each group had.
+
+    One least-squares line per group runs over the months before the event and
+    one over those from it on. A side with fewer than two months has no line, so
+    its trend and both changes are null.
+    """
+    x = ((F.year("month") - event_year) * 12 + F.month("month") - 1).cast("double")
+    rows = monthly.where("month is not null").withColumn("_x", x)
+    aggs = []
+    for side, own in (("before", F.col("_x") < 0), ("after", F.col("_x") >= 0)):
+        line = F.when(own, F.col("_x"))
+        aggs += [F.count(line).alias(f"months_{side}"), F.regr_slope(value, line).alias(f"trend_{side}"),
+                 F.regr_intercept(value, line).alias(f"_at_{side}")]
+    return rows.groupBy(*by).agg(*aggs).select(
+        *by, "months_before", "months_after", "trend_before", "trend_after",
+        (F.col("_at_after") - F.col("_at_before")).alias("level_change"),
+        (F.col("trend_after") - F.col("trend_before")).alias("trend_change"))
+
+
 def before_after(rep: DataFrame, event_year: int = EVENT_YEAR,
                  pre_label: str = PRE_LABEL, post_label: str = POST_LABEL) -> DataFrame:
     """Average rounded yearly figures before and from the event year, with every commission rate of the report."""

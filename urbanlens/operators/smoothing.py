@@ -95,9 +95,13 @@ STEPS = np.array([0.05, 0.05, 0.02])
 REFINEMENTS = 8
 
 
-def parameter_grid() -> np.ndarray:
-    """(G, 3) array of (alpha, beta, phi) grid points in a fixed order."""
-    pts = [(a, b, p) for a in ALPHAS for b in BETAS if b <= a for p in PHIS]
+def parameter_grid(beta_up_to_alpha: bool = True) -> np.ndarray:
+    """(G, 3) array of (alpha, beta, phi) grid points in a fixed order.
+
+    Beta is no larger than alpha, unless ``beta_up_to_alpha`` is off; then alpha may also be 0.
+    """
+    alphas = ALPHAS if beta_up_to_alpha else [0.0, *ALPHAS]
+    pts = [(a, b, p) for a in alphas for b in BETAS if b <= a or not beta_up_to_alpha for p in PHIS]
     return np.array(pts, dtype=float)
 
 
@@ -157,26 +161,50 @@ def fit_grid(values: np.ndarray, obs: np.ndarray, grid: np.ndarray) -> dict[str,
             "level": lev[best, idx], "trend": tr[best, idx]}
 
 
-def refine(values: np.ndarray, obs: np.ndarray, found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def refine(values: np.ndarray, obs: np.ndarray, found: dict[str, np.ndarray],
+           beta_up_to_alpha: bool = True) -> dict[str, np.ndarray]:
     """Search around each series' best point in halving steps, within the grid's bounds.
 
     The best point so far is always among those tried, so the error sum of squares never rises.
     """
     low, high = np.array([[min(c), max(c)] for c in (ALPHAS, BETAS, PHIS)]).T
+    if not beta_up_to_alpha:
+        low[0] = 0
     # the centre comes first, so that a tie keeps it
     around = np.array([(0, 0, 0), *(d for d in product((-1, 0, 1), repeat=3) if any(d))])
     for k in range(REFINEMENTS):
         centre = np.stack([found["alpha"], found["beta"], found["phi"]], axis=1)
         near = np.clip(centre + (around * STEPS / 2**k)[:, None], low, high)
-        near[..., 1] = np.minimum(near[..., 1], near[..., 0])
+        if beta_up_to_alpha:
+            near[..., 1] = np.minimum(near[..., 1], near[..., 0])
         found = fit_grid(values, obs, near)
     return found
 
 
+def best_fit(values: np.ndarray, obs: np.ndarray, beta_up_to_alpha: bool = True) -> dict[str, np.ndarray]:
+    """The best parameters and start of each series.
+
+    With ``beta_up_to_alpha`` off, the search has more room and more than one
+    valley, so it is refined from the best grid point of every damping and level smoothing band.
+    """
+    grid = parameter_grid(beta_up_to_alpha)
+    if beta_up_to_alpha:
+        return refine(values, obs, fit_grid(values, obs, grid))
+    best = None
+    for phi in PHIS:
+        for band in (grid[:, 0] <= 0.3, grid[:, 0] > 0.3):
+            found = fit_grid(values, obs, grid[(grid[:, 2] == phi) & band])
+            for _ in range(2):
+                found = refine(values, obs, found, beta_up_to_alpha=False)
+            better = found["sse"] < best["sse"] if best else None
+            best = {f: np.where(better, found[f], best[f]) for f in found} if best else found
+    return best
+
+
 FIT_FIELDS = ["alpha", "beta", "phi", "initial_level", "initial_trend", "sse", "level", "trend"]
 
 
-def fit_series(points: DataFrame, key: str, points_col: str = "points") -> DataFrame:
+def fit_series(points: DataFrame, key: str, points_col: str = "points", beta_up_to_alpha: bool = True) -> DataFrame:
     """Optimised damped-trend fit per series row.
 
     Input rows carry a key and an array of (year, value) observed points with
@@ -185,7 +213,6 @@ def fit_series(points: DataFrame, key: str, points_col: str = "points") -> DataF
     """
     key_field = points.schema[key]
     schema = T.StructType([key_field] + [T.StructField(f, T.DoubleType()) for f in FIT_FIELDS])
-    grid = parameter_grid()
     packed = points.select(key, F.transform(points_col, lambda p: p["year"]).alias("_years"),
                            F.transform(points_col, lambda p: p["value"]).alias("_values"))
 
@@ -199,7 +226,7 @@ def fit_series(points: DataFrame, key: str, points_col: str = "points") -> DataF
             out = {f: np.zeros(len(pdf)) for f in FIT_FIELDS}
             for span in np.unique(spans):
                 for rows in _chunks(np.nonzero(spans == span)[0]):
-                    _fit_rows(rows, span, years, vals, grid, out)
+                    _fit_rows(rows, span, years, vals, beta_up_to_alpha, out)
             frame = pd.DataFrame({key: pdf[key].to_numpy()})
             for f in FIT_FIELDS:
                 frame[f] = out[f]
@@ -219,7 +246,7 @@ def _chunks(rows: np.ndarray) -> Iterator[np.ndarray]:
         yield rows[i:i + CHUNK]
 
 
-def _fit_rows(rows: np.ndarray, span: int, years: list, vals: list, grid: np.ndarray,
+def _fit_rows(rows: np.ndarray, span: int, years: list, vals: list, beta_up_to_alpha: bool,
               out: dict[str, np.ndarray]) -> None:
     """Place series of one span on their yearly grid and fit them together."""
     grid_vals = np.zeros((len(rows), span))
@@ -228,6 +255,6 @@ def _fit_rows(rows: np.ndarray, span: int, years: list, vals: list, grid: np.nda
         pos = years[i] - years[i][0]
         grid_vals[r, pos] = vals[i]
         obs[r, pos] = True
-    res = refine(grid_vals, obs, fit_grid(grid_vals, obs, grid))
+    res = best_fit(grid_vals, obs, beta_up_to_alpha)
     for f in FIT_FIELDS:
         out[f][rows] = res[f]

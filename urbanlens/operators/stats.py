@@ -60,12 +60,12 @@ def value_bucket(value: Column, steps: int = FRACTION_STEPS) -> Column:
             .otherwise(signed))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where null keys match each other, as grouping does."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null keys match each other, as grouping does; the keys of ``left`` stay."""
     renamed = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)],
                            *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_r{i}"]) for i, k in enumerate(keys)]
-    return left.join(renamed, cond).drop(*[f"_r{i}" for i in range(len(keys))])
+    return left.join(renamed, cond, how).drop(*[f"_r{i}" for i in range(len(keys))])
 
 
 def ranked_value_counts(counts: DataFrame, by: Sequence[str], value: str, split: bool = True) -> DataFrame:
@@ -92,7 +92,7 @@ def ranked_value_counts(counts: DataFrame, by: Sequence[str], value: str, split:
         (F.sum("_seg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_seg")).alias("_off"),
         F.sum("_seg").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
-    joined = _join_null_safe(placed, seg, [*by, "_b"])
+    joined = join_null_safe(placed, seg, [*by, "_b"])
     inside = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding,
                                                                       Window.currentRow)
     return (joined.withColumn("_hi", F.col("_off") + F.sum("_c").over(inside))

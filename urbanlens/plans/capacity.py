@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from urbanlens.functions.numbers import to_number
+from urbanlens.functions.numbers import to_number, units_required
+from urbanlens.functions.periods import parse_year_month
 from urbanlens.operators import capacity as C
 from urbanlens.operators.ranking import global_rank
 from urbanlens.operators.stats import attach_row, describe, histogram
@@ -136,6 +137,16 @@ def backtest_fitted(spark: SparkSession, root: str) -> DataFrame:
     return C.backtest_fitted(C.series_points(_series(spark, root)))
 
 
+def backtest_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the fixed-parameter forecast from every possible origin year."""
+    return C.backtest_by_origin(C.series_points(_series(spark, root)))
+
+
+def smoothing_fit(spark: SparkSession, root: str) -> DataFrame:
+    """The damped-trend parameters that fit each subzone's history best, and their squared error."""
+    return C.best_fits(C.series_points(_series(spark, root)))
+
+
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of backtest errors."""
     # One error per subzone: bounded by geography, so one window suffices.
@@ -270,6 +281,84 @@ def capacity_plan(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["plan"])
 
 
+def housing_effect(series: DataFrame, projects: DataFrame | None) -> DataFrame:
+    """Each subzone in the plan with announced housing and in the one without any."""
+    points = _points(series)
+    forecasts = checkpointed(C.fixed_forecasts(points))
+    columns = ["demand_children_plan", "required_centres_plan", "priority_rank"]
+    with_housing, without = (ranked_plan(plan_table(points, forecasts, _uplift(p, series))).select("subzone", *columns)
+                             for p in (projects, None))
+    base = without.toDF("subzone", "demand_children_base", "required_centres_base", "base_rank")
+    return with_housing.join(base, "subzone").withColumn(
+        "extra_centres", F.col("required_centres_plan") - F.col("required_centres_base"))
+
+
+def housing_effect_on_plan(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each subzone's planned need comes from announced housing."""
+    return housing_effect(_series(spark, root), _projects(spark, root))
+
+
+def hindcast(series: DataFrame, projects: DataFrame | None, years: int = C.HORIZON, k: int = 20) -> DataFrame:
+    """The plan as it would have been made ``years`` ago, beside the need that came.
+
+    Demand after that year, and projects launched after it, are unknown to the
+    plan. ``hit`` marks subzones among the ``k`` first by planned and by actual growth.
+    """
+    last = series.agg(F.max("year").cast("int").alias("_last"))
+    dated = checkpointed(attach_row(series, last))
+    past = dated.where(F.col("year") <= F.col("_last") - years).drop("_last")
+    then = last.select((F.col("_last") - years).alias("last_year_all"))
+    if projects is None:
+        projects = series.sparkSession.createDataFrame([], SCHEMAS["housing_projects"])
+    known = attach_row(projects, then).where(F.year(parse_year_month("launch_month")) <= F.col("last_year_all"))
+    points = attach_row(C.series_points(past), then)
+    plan = plan_table(points, C.fixed_forecasts(points, years), C.project_uplift(known, F.col("last_year_all"), years), years)
+    actual = dated.where(F.col("year") == F.col("_last")).select("subzone", F.col("demand_children").alias("demand_children_actual"))
+    rows = plan.select("subzone", "required_centres_hist", "required_centres_plan",
+                       F.col("delta_centres_5y").alias("planned_delta")).join(actual, "subzone")
+    rows = rows.withColumn("required_centres_actual", units_required("demand_children_actual", C.CENTRE_SIZE)).withColumn(
+        "actual_delta", F.col("required_centres_actual") - F.col("required_centres_hist"))
+    for kind in ("planned", "actual"):
+        centres = "required_centres_plan" if kind == "planned" else "required_centres_actual"
+        rows = global_rank(rows, [F.desc(f"{kind}_delta"), F.desc(centres), F.asc("subzone")], f"{kind}_rank")
+    return rows.select("subzone", "required_centres_hist", "required_centres_plan", "planned_delta", "demand_children_actual",
+                       "required_centres_actual", "actual_delta", "planned_rank", "actual_rank",
+                       (F.greatest("planned_rank", "actual_rank") <= k).alias("hit"))
+
+
+def priority_hindcast(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the plan of five years ago found the subzones whose need really grew."""
+    return hindcast(_series(spark, root), _projects(spark, root))
+
+
+def run_delivery_check(outcomes: DataFrame, projects: DataFrame, series: DataFrame, out_dir: str,
+                       horizon: int = C.HORIZON) -> dict[str, str]:
+    """Write planned beside delivered housing uplift, and the outcomes that no announced project matches.
+
+    Years run from the first after the demand history to the latest handover, ``horizon`` years at most.
+    """
+    spark = series.sparkSession
+    paths = {k: os.path.join(out_dir, k) for k in ("uplift", "unmatched")}
+    outcomes.join(projects.select("project_name").distinct(), "project_name", "left_anti").write.parquet(paths["unmatched"])
+    both = C.delivered_uplift(outcomes, projects).join(_uplift(projects, series, horizon), ["subzone", "year"], "full")
+    last = series.agg(F.max("year").cast("int").alias("_last"))
+    latest = outcomes.agg(F.max(F.year(C.completion_month("actual_completion_month"))).alias("_latest"))
+    rows = attach_row(attach_row(both, last), latest).where(
+        (F.col("year") > F.col("_last")) & (F.col("year") <= F.least(F.col("_latest"), F.col("_last") + horizon)))
+    planned, delivered = (F.coalesce(c, F.lit(0.0)) for c in ("bto_demand_uplift", "delivered_uplift"))
+    rows.where("_latest is not null").select(
+        "subzone", F.col("year").cast("int").alias("year"), planned.alias("planned_uplift"), delivered.alias("delivered_uplift"),
+        (delivered - planned).alias("difference")).write.parquet(paths["uplift"])
+    return paths
+
+
+def housing_delivery_check(spark: SparkSession, root: str) -> DataFrame:
+    """The plan's housing uplift against the homes actually handed over."""
+    paths = run_delivery_check(read_table(spark, root, "housing_outcomes"), _projects(spark, root), _series(spark, root),
+                               run_dir(spark, "housing_delivery_check"))
+    return spark.read.parquet(paths["uplift"])
+
+
 DEFAULT_SETTINGS = ((C.TAKE_UP, C.CENTRE_SIZE, C.HORIZON),)
 
 

@@ -5,7 +5,7 @@ series year by year; the optimised fit has no SQL here.
 """
 
 from urbanlens.plans.elasticity_sql import number_sql
-from urbanlens.plans.market_sql import WS, histogram_sql, strip_sql
+from urbanlens.plans.market_sql import WS, histogram_sql, strip_sql, year_month_sql
 
 EXTRACTS = ["residents_2000", "residents_2001_2010", "residents_2011_2019", "residents_2020"]
 ALPHA, BETA, PHI = "0.4::DOUBLE", "0.2::DOUBLE", "0.9::DOUBLE"
@@ -256,3 +256,51 @@ SELECT data_series, CAST(substr(yname, 2) AS INT) AS year, {number_sql('value')}
 FROM (FROM (SELECT * FROM fertility_indicators WHERE contains(data_series, 'Total Fertility Rate'))
       UNPIVOT INCLUDE NULLS (value FOR yname IN (COLUMNS('^y[0-9]{{4}}$'))))
 """
+
+_ORIGINS = f"""
+SELECT subzone, n, CAST(unnest(range(8, n - 4)) AS INT) AS k FROM (SELECT DISTINCT subzone, n FROM ({_RANKED})) WHERE n >= 13
+"""
+
+_ORIGIN_POINTS = f"""
+SELECT o.subzone || '/' || o.k AS subzone, r.year, r.v FROM ({_ORIGINS}) o JOIN ({_RANKED}) r ON r.subzone = o.subzone AND r.rn <= o.k
+"""
+
+BACKTEST_BY_ORIGIN_SQL = f"""
+WITH o AS ({_ORIGINS}), t AS ({_RANKED}), s AS ({smoothing_sql(_ORIGIN_POINTS)}),
+pairs AS (
+  SELECT o.subzone, o.k, t.v AS a, {_fc('(t.rn - o.k)')} AS f
+  FROM o JOIN t ON t.subzone = o.subzone AND t.rn BETWEEN o.k + 1 AND o.k + 5 JOIN s ON s.subzone = o.subzone || '/' || o.k
+)
+SELECT p.subzone, CAST(any_value(t.year) AS INT) AS origin_year, k AS train_rows,
+       avg(abs(a - f) / greatest(1.0, abs(a))) AS mape, avg(a) AS avg_demand_test, avg(f) AS avg_demand_fc
+FROM pairs p JOIN t ON t.subzone = p.subzone AND t.rn = p.k GROUP BY p.subzone, k
+"""
+
+HOUSING_EFFECT_ON_PLAN_SQL = f"""
+WITH b AS (
+  SELECT f.subzone, f.demand_children_fc AS d, CAST(ceil(round(f.demand_children_fc / 100.0, 9)) AS BIGINT) AS c,
+         coalesce(l.required_centres_hist, 0) AS h
+  FROM ({FORECAST_FIXED_SQL}) f LEFT JOIN ({LATEST_BASELINE_SQL}) l USING (subzone) WHERE f.step = 5
+),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY c - h DESC, c DESC, subzone) AS INT) AS base_rank FROM b)
+SELECT p.subzone, p.demand_children_plan, p.required_centres_plan, p.priority_rank, r.d AS demand_children_base,
+       r.c AS required_centres_base, r.base_rank, p.required_centres_plan - r.c AS extra_centres
+FROM ({CAPACITY_PLAN_FIXED_SQL}) p JOIN r USING (subzone)
+"""
+
+_LAST_YEAR = f"(SELECT max(year) FROM ({DEMAND_SERIES_SQL}))"
+_COMPLETED = f"year({year_month_sql(strip_sql('actual_completion_month'))})"
+
+HOUSING_DELIVERY_CHECK_SQL = f"""
+WITH places AS (SELECT project_name, min(subzone_clean) AS subzone FROM ({_PROJECTS}) GROUP BY 1),
+d AS (
+  SELECT subzone, {_COMPLETED} AS year, coalesce(sum({number_sql('delivered_units')} * (0.25::DOUBLE * 0.65::DOUBLE)), 0.0) AS delivered
+  FROM housing_outcomes JOIN places USING (project_name) WHERE subzone IS NOT NULL AND {_COMPLETED} IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(d.subzone, p.subzone) AS subzone, CAST(coalesce(d.year, p.year) AS INT) AS year,
+       coalesce(p.bto_demand_uplift, 0.0) AS planned_uplift, coalesce(d.delivered, 0.0) AS delivered_uplift,
+       coalesce(d.delivered, 0.0) - coalesce(p.bto_demand_uplift, 0.0) AS difference
+FROM d FULL JOIN ({PROJECT_UPLIFT_SQL}) p ON p.subzone = d.subzone AND p.year = d.year
+WHERE coalesce(d.year, p.year) BETWEEN {_LAST_YEAR} + 1
+      AND least((SELECT max({_COMPLETED}) FROM housing_outcomes), {_LAST_YEAR} + 5)
+"""

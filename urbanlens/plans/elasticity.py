@@ -16,14 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.functions.numbers import clip
+from urbanlens.functions.numbers import clip, to_whole
 from urbanlens.functions.text import strip_ws
 from urbanlens.operators import auction as A
 from urbanlens.operators import bootstrap as B
 from urbanlens.operators import ridge as R
 from urbanlens.operators.stats import exact_quantiles
 from urbanlens.session import checkpointed, run_dir
-from urbanlens.sources.tables import read_table
+from urbanlens.sources.tables import read_table, read_text_table
 
 BY = ["vehicle_class"]
 EPS = 2.220446049250313e-16
@@ -118,6 +118,24 @@ def bootstrap_elasticity(matrix: DataFrame, replicates: int = 300, seed: int = 2
                                              F.col("replicates").cast("long"))
 
 
+def rolling_elasticity(matrix: DataFrame, months: int = 60, alpha: float = 1.0) -> DataFrame:
+    """Each class's quota elasticity refitted on every window of ``months`` calendar months.
+
+    A window ends in each month that has rows and lies late enough for a whole
+    window. Rows are reduced to sums per month once; a window's fit adds those of its months.
+    """
+    sums = checkpointed(R.gram_sums(matrix, [*BY, "month"], A.FEATURES, A.TARGET))
+    first = sums.groupBy(*BY).agg(F.min("month").alias("_first"))
+    ends = sums.join(first, BY).where(F.col("month") >= F.add_months("_first", months - 1)).select(*BY, F.col("month").alias("window_end"))
+    reach = F.explode(F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda k: F.add_months(F.col("month"), k)))
+    columns = R.sum_columns(len(A.FEATURES))
+    windows = (sums.select(*BY, *columns, reach.alias("window_end")).join(ends, [*BY, "window_end"])
+               .groupBy(*BY, "window_end").agg(*[F.sum(c).alias(c) for c in columns]))
+    fits = R.fit_from_sums(windows, [*BY, "window_end"], len(A.FEATURES), alpha)
+    return fits.select(*BY, "window_end", F.round("n").cast("long").alias("rounds"),
+                       F.col("coefficients")[A.FEATURES.index("log_quarter_quota")].alias("elasticity"))
+
+
 # Jobs: each reads the raw feed from a folder and returns one table.
 
 def auction_rounds(spark: SparkSession, root: str, classes: Sequence[str] = A.DEFAULT_CLASSES) -> DataFrame:
@@ -180,6 +198,11 @@ def quota_elasticity(spark: SparkSession, root: str) -> DataFrame:
     return elasticities(fit_models(split_matrix(_raw(spark, root))))
 
 
+def quota_elasticity_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Each class's quota elasticity on a rolling five-year window."""
+    return rolling_elasticity(split_matrix(_raw(spark, root)))
+
+
 def block_resample(spark: SparkSession, root: str, replicates: int = 300, seed: int = 23) -> DataFrame:
     """Bootstrap weights: times each training quarter is drawn per class and replicate."""
     numbered, weights = resample_weights(split_matrix(_raw(spark, root)), replicates, seed)
@@ -257,13 +280,16 @@ def auction_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def run_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
+def run_ingest(spark: SparkSession, text: DataFrame, out_dir: str) -> dict[str, str]:
     """Quarantine unreadable rows, report missing cells and write consolidated rounds.
 
-    Returns the paths of the quarantine, report and round tables.
+    ``text`` holds every cell as text, so the quarantine shows unreadable months
+    and rounds as they were given. Returns the paths of the quarantine, report and round tables.
     """
     paths = {k: os.path.join(out_dir, k) for k in ("quarantine", "missing_cells", "rounds")}
-    raw.where(~A.valid_rows(raw)).write.mode("overwrite").parquet(paths["quarantine"])
+    raw = text.withColumn("_given", F.col("bidding_no")).withColumn("bidding_no", to_whole("bidding_no"))
+    raw.where(~A.valid_rows(raw)).withColumn("bidding_no", F.col("_given")).select(*text.columns) \
+        .write.mode("overwrite").parquet(paths["quarantine"])
     valid = raw.where(A.valid_rows(raw))
     report = valid.agg(*A.feed_missing_cells(valid))
     report.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("missing_cells"))
@@ -275,7 +301,8 @@ def run_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, s
 
 def auction_results_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed, consolidated round table of every class, from the raw feed."""
-    paths = run_ingest(spark, _raw(spark, root), run_dir(spark, "auction_results_ingest"))
+    text = read_text_table(spark, root, "auction_results")
+    paths = run_ingest(spark, text, run_dir(spark, "auction_results_ingest"))
     return spark.read.parquet(paths["rounds"])
 
 

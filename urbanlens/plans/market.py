@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanlens.operators import market as M
+from urbanlens.operators import resale as R
 from urbanlens.operators.stats import describe, exact_quantiles, histogram
 from urbanlens.functions.periods import parse_month_abbrev, parse_year_month
 from urbanlens.functions.text import strip_ws
 from urbanlens.session import run_dir
-from urbanlens.sources.tables import read_table
+from urbanlens.sources.tables import RESALE_FLATS, read_csv_text, read_table
 
 AGENT_COLUMNS = ["salesperson_name", "transaction_date", "salesperson_reg_num", "property_type",
                  "transaction_type", "represented", "town", "district", "general_location"]
@@ -164,6 +165,40 @@ def agent_yearly_activity(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("represented") == "SELLER", 1)).alias("seller_side"))
 
 
+def agent_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many agents of each starting year stay active, and how much business they keep."""
+    resales, agents = _feeds(spark, root)
+    return M.cohort_retention(M.flat_resale_records(agents), resales.select(parse_year_month("month").alias("month")))
+
+
+def portal_effect_by_town(spark: SparkSession, root: str) -> DataFrame:
+    """How the portal's launch shifted each town's agent participation, beyond the trend it already had."""
+    return M.event_effect(participation_by_town(spark, root), "side_representation_rate_capped", ["town"])
+
+
+def resale_price_by_lease_band(spark: SparkSession, root: str, band_years: int = R.BAND_YEARS) -> DataFrame:
+    """Yearly resales and median prices per town and band of remaining lease."""
+    return R.price_by_lease_band(read_table(spark, root, "resale_flats"), band_years)
+
+
+def resale_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price index that doesn't move with the mix of flats sold."""
+    return R.price_index(read_table(spark, root, "resale_flats"))
+
+
+def run_resale_ingest(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, str]:
+    """Load headed CSV files of resales: write typed rows, and apart those without a readable month, as given.
+
+    Returns the paths of the resale and quarantine tables.
+    """
+    paths = {k: os.path.join(out_dir, k) for k in ("resales", "quarantine")}
+    text = read_csv_text(spark, csv_path).select(*RESALE_FLATS.fieldNames())
+    readable = parse_year_month(strip_ws("month")).isNotNull()
+    text.where(~readable).write.parquet(paths["quarantine"])
+    R.typed_resales(text.where(readable)).write.parquet(paths["resales"])
+    return paths
+
+
 def resale_monthly_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Monthly resale counts and prices per town and flat type."""
     return M.monthly_transactions(read_table(spark, root, "resale_flats"), by=["town", "flat_type"])

@@ -267,3 +267,40 @@ SELECT (SELECT count(*) FROM agent_records)::BIGINT AS total_rows,
 STREAM_AGENT_ACTIVITY_SQL = f"""
 SELECT month, salesperson_reg_num, count(*)::BIGINT AS engagements FROM ({_NAMED}) GROUP BY 1, 2
 """
+
+AGENT_COHORT_RETENTION_SQL = f"""
+WITH e AS (
+  SELECT salesperson_reg_num AS agent, CAST(year(month) AS INT) AS year FROM ({ENGAGEMENT_CLEAN_SQL})
+  WHERE salesperson_reg_num IS NOT NULL AND month IN (SELECT {year_month_sql('month')} FROM resale_flats)
+),
+f AS (SELECT agent, min(year) AS cohort_year FROM e GROUP BY 1),
+c AS (SELECT cohort_year, count(*) AS cohort_agents FROM f GROUP BY 1),
+g AS (SELECT cohort_year, cohort_agents, CAST(unnest(range(cohort_year, (SELECT max(year) FROM e) + 1)) AS INT) AS year FROM c),
+a AS (SELECT cohort_year, year, count(DISTINCT agent) AS active_agents, count(*) AS engagements
+      FROM e JOIN f USING (agent) GROUP BY 1, 2)
+SELECT g.cohort_year, g.year, cohort_agents, coalesce(active_agents, 0) AS active_agents,
+       coalesce(active_agents, 0) / cohort_agents AS retention, coalesce(engagements, 0)::BIGINT AS engagements,
+       engagements / active_agents AS engagements_per_active_agent
+FROM g LEFT JOIN a ON a.cohort_year = g.cohort_year AND a.year = g.year
+"""
+
+PORTAL_EFFECT_BY_TOWN_SQL = f"""
+WITH p AS (SELECT town, side_representation_rate_capped AS y, (year(month) - 2018) * 12 + month(month) - 1 AS x
+           FROM ({PARTICIPATION_BY_TOWN_SQL})),
+f AS (SELECT town, count(*) FILTER (WHERE x < 0) AS months_before, count(*) FILTER (WHERE x >= 0) AS months_after,
+             regr_slope(y, x) FILTER (WHERE x < 0) AS trend_before, regr_slope(y, x) FILTER (WHERE x >= 0) AS trend_after,
+             regr_intercept(y, x) FILTER (WHERE x < 0) AS at_before, regr_intercept(y, x) FILTER (WHERE x >= 0) AS at_after
+      FROM p GROUP BY 1)
+SELECT town, months_before, months_after, trend_before, trend_after, at_after - at_before AS level_change,
+       trend_after - trend_before AS trend_change
+FROM f
+"""
+
+RESALE_PRICE_BY_LEASE_BAND_SQL = f"""
+WITH r AS (SELECT town, CAST(year({year_month_sql('month')}) AS INT) AS year, resale_price,
+                  try_cast(regexp_extract(lower({strip_sql('remaining_lease')}), '^([0-9]+)\\s*years?\\b', 1) AS INT) AS y
+           FROM resale_flats)
+SELECT town, year, CAST(y - y % 10 AS INT) AS lease_band, count(*) AS total_resales,
+       quantile_cont(resale_price, 0.5) AS median_price
+FROM r GROUP BY 1, 2, 3
+"""

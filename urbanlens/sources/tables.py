@@ -43,6 +43,10 @@ HOUSING_PROJECTS = _schema(
     ("estimated_completion_year", S), ("total_units", S), ("launch_month", S),
 )
 
+HOUSING_OUTCOMES = _schema(
+    ("project_name", S), ("actual_completion_month", S), ("delivered_units", S),
+)
+
 POPULATION_LABELS = ["planning_area", "subzone", "age", "sex"]
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -50,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "resale_flats": RESALE_FLATS,
     "auction_results": AUCTION_RESULTS,
     "housing_projects": HOUSING_PROJECTS,
+    "housing_outcomes": HOUSING_OUTCOMES,
 }
 
 # The population extracts and the indicator table are wide: their year
@@ -79,25 +84,37 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     return parquet
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files as text columns, named by the header; quotes inside a cell are doubled.
+
+    The files of one folder share a header. One with another header ends the
+    read with an error, instead of putting its cells under the wrong names.
+    """
+    return spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False).csv(path)
+
+
 def read_feed(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
     """Read one feed file or folder with a declared schema.
 
-    CSV files are read as headed text (quotes escaped by doubling) and cast to
-    the declared types with ``try_cast``; parquet is read with the schema.
+    CSV columns are found by their header names and cast to the declared types
+    with ``try_cast``; parquet is read with the schema.
     """
     if path.endswith(".csv"):
-        reader = spark.read.option("header", True).option("escape", '"')
-        if schema is None:
-            return reader.csv(path)
-        text = T.StructType([T.StructField(f.name, S, True) for f in schema.fields])
-        df = reader.schema(text).csv(path)
-        return df.select(*[df[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = read_csv_text(spark, path)
+        return df if schema is None else df.select(*[df[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
+def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A named feed with every declared column as text, for jobs that keep unreadable cells as they were given."""
+    path, names = table_path(spark, root, name), SCHEMAS[name].fieldNames()
+    df = read_csv_text(spark, path) if path.endswith(".csv") else read_feed(spark, path, SCHEMAS[name])
+    return df.select(*[df[c].cast("string").alias(c) for c in names])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a named feed from a folder holding the feeds."""
     df = read_feed(spark, table_path(spark, root, name), SCHEMAS.get(name))
