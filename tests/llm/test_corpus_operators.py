@@ -138,6 +138,21 @@ def test_nearest_vectors_equal_brute_force_at_factor_one(spark):
     assert nearest(vectors.where("false"), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_nearest_vectors_of_mixed_lengths_by_default(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 16))
+    vectors *= rng.uniform(0.5, 1.5, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 4
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(table, F.col("vec_id") % 50 == 0, k=5).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    for q in range(0, 3000, 50):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        assert found[q] == set(np.argsort(-scores)[:5].tolist())
+
+
 def test_languages_of_held_out_texts(spark, docs):
     tongues = {"en": ["the", "thing", "with", "which"], "de": ["der", "schein", "nicht", "zeit"],
                "fr": ["le", "queue", "avec", "eaux"], "es": ["el", "cosa", "ción", "llena"]}

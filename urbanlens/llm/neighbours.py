@@ -5,9 +5,9 @@ vector gets one more component that brings all of them to one length. Each
 shard builds a tree: a vantage point splits its vectors at the median distance
 into an inner and an outer half, again and again. The triangle inequality tells
 how near a half can come to a query, and halves that can't beat the worst
-neighbour found so far are skipped. A factor above one skips more of them and so
-gives up exactness for speed (at 5, about 1 % of the neighbours of unit vectors in 64
-dimensions); at one the search is exact.
+neighbour found so far are skipped. The search is exact at factor one. A larger
+factor skips more halves and so gives up exactness for speed; it loses most
+neighbours where a few vectors are much longer than the others.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 8192
 QUERY_ROWS = 1024
 LEAF_ROWS = 128
-FACTOR = 5.0
+FACTOR = 1.0
 _SLACK = 1e-9
 
 
