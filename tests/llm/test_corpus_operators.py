@@ -223,3 +223,14 @@ def test_benchmark_passages_with_edits(spark, docs, nothing):
     assert decontamination.leaks(leaky, benchmark.where("false")).count() == 0
     known = decontamination.index_passages([7], [item])
     assert not len(decontamination.find_passages(pa.array([_prose(8, 500)]), known))
+
+
+def test_quotations_from_anywhere_in_a_long_item():
+    item = _prose(98, 120).replace(" ", "")
+    known = decontamination.index_passages([7], [item])
+    around = [_prose(k, 30) for k in (3, 4)]
+    parts = [item[k:k + 120] for k in range(len(item) - 119)]
+    edited = [item[k:k + 20] + "##x" + item[k + 21:k + 90] + item[k + 95:k + 143] for k in range(len(item) - 142)]
+    for quotations in (parts, edited):
+        found = decontamination.find_passages(pa.array([f"{around[0]} {q} {around[1]}" for q in quotations]), known)
+        assert found["row"].tolist() == list(range(len(quotations)))

@@ -7,6 +7,12 @@ q-grams are counted in overlapping diagonal bands; only bands that reach the
 bound are aligned, inside the band alone.
 
 A q-gram is eight bytes, so it is compared as one 64-bit number.
+
+Long benchmark texts are searched in passages of 120 characters, one at every
+24th. A verbatim quotation of 120 characters misses at most 12 of the nearest
+passage, as many as may be edited, so it is always found. One of 143 characters
+holds a whole passage, and is found with up to 12 edits. Characters are counted
+in bytes of UTF-8 here.
 """
 
 from __future__ import annotations
@@ -26,8 +32,9 @@ from urbanlens.llm.words import LOWER, slices, text_buffer
 Q = 8
 EDIT_SHARE = 0.1
 PASSAGE = 120
+STRIDE = 24
 LEAST_LETTERS = 40
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 SLICE_BYTES = 1 << 20
 _BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -58,14 +65,14 @@ class Passages:
 
 
 def index_passages(items: list[int], texts: list[str], edit_share: float = EDIT_SHARE) -> Passages:
-    """Index benchmark texts; long ones in passages of 120 characters, so that a part that leaked is found too."""
+    """Index benchmark texts; long ones in overlapping passages, so that a part that leaked is found wherever it starts."""
     item, letters = [], []
     for name, text in zip(items, texts):
         raw = np.frombuffer(text.encode(), np.uint8)
         own = LOWER[raw[_KEEP[raw]]]
         if len(own) < LEAST_LETTERS:
             continue
-        starts = [*range(0, max(len(own) - PASSAGE, 0), PASSAGE), max(len(own) - PASSAGE, 0)]
+        starts = [*range(0, max(len(own) - PASSAGE, 0), STRIDE), max(len(own) - PASSAGE, 0)]
         for at in starts:
             item.append(name)
             letters.append(np.ascontiguousarray(own[at:at + PASSAGE]))
@@ -157,7 +164,7 @@ def find_passages(texts: pa.Array, known: Passages) -> pd.DataFrame:
 
 
 def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[Broadcast]:
-    """The benchmark's passages, indexed and broadcast in blocks of about 8 MB of text at most.
+    """The benchmark's passages, indexed and broadcast in blocks of about 2 MB of text at most.
 
     A benchmark of any usual size is one block; a larger one costs one more
     pass over the documents for each block. Null texts, and those with fewer
@@ -173,7 +180,10 @@ def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: st
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every benchmark item that a document holds, whole or in a passage of 120 letters, with at most 10 % edits.
+    """Every benchmark item that a document holds, whole or in part.
+
+    Whole items of up to 120 letters are found with at most 10 % edits. Of longer
+    ones, any verbatim quotation of 120 letters is found, and any of 143 letters with at most 12 edits.
 
     Returns the document's id, ``item_id``, ``start`` and ``end`` (characters,
     end exclusive, from the first passage found to the last) and ``edits`` (of the best passage).
