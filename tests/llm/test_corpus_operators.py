@@ -217,7 +217,8 @@ def test_benchmark_passages_with_edits(spark, docs, nothing):
     edited = item.replace("a", "A", 3).replace("mo", "m", 2)
     leaky = spark.createDataFrame([(1, _prose(5, 50) + "\n" + edited + " " + _prose(6, 9)), (2, _prose(7, 90)), (3, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (None, _prose(7, 90))], "item_id long, text string")
-    row, = decontamination.leaks(leaky, benchmark).collect()
+    row, unnamed = sorted(decontamination.leaks(leaky, benchmark).collect(), key=lambda r: r["doc_id"])
+    assert tuple(unnamed) == (2, None, 0, len(_prose(7, 90)), 0)
     assert (row["doc_id"], row["item_id"]) == (1, 7) and leaky.first()["text"][row["start"]:row["end"]] in edited
     assert decontamination.leaks(nothing, benchmark).count() == 0
     assert decontamination.leaks(leaky, benchmark.where("false")).count() == 0
@@ -234,3 +235,14 @@ def test_quotations_from_anywhere_in_a_long_item():
     for quotations in (parts, edited):
         found = decontamination.find_passages(pa.array([f"{around[0]} {q} {around[1]}" for q in quotations]), known)
         assert found["row"].tolist() == list(range(len(quotations)))
+
+
+def test_short_items_are_found_word_for_word():
+    items = ["What is 2+2?", "где кот?", "什么是猫", "yes", "  ?! ", "so it goes, and on and on"]
+    texts = ["é “what is 2 + 2” he asked. What is 2+2?", "what is 22", "где котик", "Скажи, где кот", "他问什么是猫呢", "eyes, yesterday", "Oh yes",
+             None, "", "so it goes", "and on", "so it goes and\non and on", "say ye", "s"]
+    known = decontamination.index_passages([1, 2, 3, None, 5, None], items)
+    found = decontamination.find_passages(pa.array(texts), known)
+    got = [(r.row, known.ids[r.item], texts[r.row][r.start:r.end]) for r in found.itertuples()]
+    assert got == [(0, 1, "what is 2 + 2” he asked. What is 2+2"), (3, 2, "где кот"), (4, 3, "什么是猫"), (6, None, "yes"),
+                   (11, None, "so it goes and\non and on")]

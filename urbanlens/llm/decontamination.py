@@ -13,6 +13,9 @@ Long benchmark texts are searched in passages of 120 characters, one at every
 passage, as many as may be edited, so it is always found. One of 143 characters
 holds a whole passage, and is found with up to 12 edits. Characters are counted
 in bytes of UTF-8 here.
+
+Texts with fewer than 40 letters and digits are too short to allow edits. They
+are found where the same words follow each other, whatever the punctuation.
 """
 
 from __future__ import annotations
@@ -42,6 +45,11 @@ _EDIT = 1 << 12
 
 _KEEP = np.zeros(256, bool)
 _KEEP[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+# letters of one or two bytes belong to scripts that part words by spaces
+_TWO_BYTES = np.zeros(256, bool)
+_TWO_BYTES[0xC3:0xE0] = True
+_SPACED = _TWO_BYTES.copy()
+_SPACED[:128] = _KEEP[:128]
 
 
 def _grams(letters: np.ndarray) -> np.ndarray:
@@ -51,8 +59,15 @@ def _grams(letters: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """Benchmark passages and where each of their q-grams occurs."""
+    """Benchmark passages and where each of their q-grams occurs, and the short items that are searched whole.
+
+    Items are numbered; ``ids`` has their ids. ``heads`` has the first bytes of short items, by
+    their number (eight at most), and the lengths of the items that begin so.
+    """
 
+    ids: list[int | None]
+    short: dict[bytes, set[int]]
+    heads: dict[int, tuple[np.ndarray, list[int]]]
     item: np.ndarray
     letters: list[np.ndarray]
     budget: np.ndarray
@@ -64,18 +79,41 @@ class Passages:
     offset: np.ndarray
 
 
-def index_passages(items: list[int], texts: list[str], edit_share: float = EDIT_SHARE) -> Passages:
+def _words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letters and digits in lower case, with one space for all that parts them, and their places in ``raw``."""
+    keep = _KEEP[raw]
+    parted = ~keep
+    parted[1:] &= keep[:-1]
+    places = np.flatnonzero(keep | parted)
+    return np.where(keep[places], LOWER[raw[places]], np.uint8(32)), places
+
+
+def _heads(grams: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` bytes of each q-gram, as a number."""
+    return grams & np.uint64((1 << 8 * size) - 1)
+
+
+def index_passages(items: list[int | None], texts: list[str], edit_share: float = EDIT_SHARE) -> Passages:
     """Index benchmark texts; long ones in overlapping passages, so that a part that leaked is found wherever it starts."""
-    item, letters = [], []
+    item, letters, ids, numbers, short = [], [], [], {}, {}
     for name, text in zip(items, texts):
+        number = len(ids) if name is None else numbers.setdefault(name, len(ids))
+        if number == len(ids):
+            ids.append(name)
         raw = np.frombuffer(text.encode(), np.uint8)
         own = LOWER[raw[_KEEP[raw]]]
         if len(own) < LEAST_LETTERS:
+            if len(own):
+                short.setdefault(_words(raw)[0].tobytes().strip(), set()).add(number)
             continue
         starts = [*range(0, max(len(own) - PASSAGE, 0), STRIDE), max(len(own) - PASSAGE, 0)]
         for at in starts:
-            item.append(name)
+            item.append(number)
             letters.append(np.ascontiguousarray(own[at:at + PASSAGE]))
+    heads = {}
+    for size in {min(len(x), Q) for x in short}:
+        own = [x for x in short if min(len(x), Q) == size]
+        heads[size] = np.unique(np.array([int.from_bytes(x[:Q], "little") for x in own], np.uint64)), sorted({len(x) for x in own})
     sizes = np.array([len(x) for x in letters], np.int64)
     budget = np.minimum((edit_share * sizes).astype(np.int64), (sizes - Q) // Q)
     found = [_grams(x) for x in letters]
@@ -85,7 +123,7 @@ def index_passages(items: list[int], texts: list[str], edit_share: float = EDIT_
     seen = np.zeros(1 << _BITS, bool)
     seen[(gram * _MIX) >> np.uint64(64 - _BITS)] = True
     lengths = np.array([len(x) for x in found], np.int64)
-    return Passages(np.array(item, np.int64), letters, budget, sizes + 1 - Q - budget * Q, seen, gram, np.append(first, len(grams)),
+    return Passages(ids, short, heads, np.array(item, np.int64), letters, budget, sizes + 1 - Q - budget * Q, seen, gram, np.append(first, len(grams)),
                     np.repeat(np.arange(len(found)), lengths)[order],
                     (np.arange(len(grams)) - np.repeat(np.cumsum(lengths) - lengths, lengths))[order])
 
@@ -140,12 +178,46 @@ def _align(letters: np.ndarray, bounds: np.ndarray, doc: np.ndarray, passage: np
     return best // _EDIT, low + best % _EDIT, end
 
 
+def _short_items(raw: np.ndarray, limits: np.ndarray, known: Passages) -> dict[tuple[int, int], tuple[int, int]]:
+    """For each text and short item in it, where the first occurrence starts and the last one ends."""
+    text, places = _words(raw)
+    bounds = np.searchsorted(places, limits)
+    spaced = _SPACED[text]
+    spaced[1:] |= ((text[1:] & 0xC0) == 0x80) & _TWO_BYTES[text[:-1]]
+    border = np.ones(len(text) + 1, bool)
+    border[1:-1] = ~(spaced[1:] & spaced[:-1])
+    border[bounds] = True
+    starts = np.flatnonzero(border[:-1])
+    grams = _grams(np.append(text, np.zeros(Q, np.uint8)))[starts]
+    whole, found = text.tobytes(), {}
+    for size, (heads, lengths) in known.heads.items():
+        own = _heads(grams, size)
+        at = starts[heads[np.minimum(np.searchsorted(heads, own), len(heads) - 1)] == own]
+        rows = np.searchsorted(bounds, at, "right") - 1
+        for row, a, stop in zip(rows.tolist(), at.tolist(), bounds[rows + 1].tolist()):
+            for b in (a + n for n in lengths if a + n <= stop):
+                for item in known.short.get(whole[a:b], ()) if border[b] else ():
+                    start, end = found.get((row, item), (len(raw), 0))
+                    found[row, item] = min(start, int(places[a])), max(end, int(places[b - 1]) + 1)
+    return found
+
+
 def find_passages(texts: pa.Array, known: Passages) -> pd.DataFrame:
-    """The benchmark items that occur in each text: row, item, start and end in characters, and edits."""
+    """The benchmark items that occur in each text: row, number of the item, start and end in characters, and edits."""
     data, offsets = text_buffer(texts)
     out = []
-    for first, last in slices(offsets, SLICE_BYTES) if len(known.item) else ():
+
+    def add(raw: np.ndarray, first: int, row: int, item: int, a: int, b: int, edits: int) -> None:
+        before = np.count_nonzero((raw[offsets[first + row] - offsets[first]:a] & 0xC0) != 0x80)
+        out.append((first + row, item, before, before + np.count_nonzero((raw[a:b] & 0xC0) != 0x80), edits))
+
+    for first, last in slices(offsets, SLICE_BYTES):
         raw = data[offsets[first]:offsets[last]]
+        if known.short:
+            for (row, item), (a, b) in _short_items(raw, offsets[first:last + 1] - offsets[first], known).items():
+                add(raw, first, row, item, a, b, 0)
+        if not len(known.item):
+            continue
         places = np.flatnonzero(_KEEP[raw])
         letters = LOWER[raw[places]]
         bounds = np.searchsorted(places, offsets[first:last + 1] - offsets[first])
@@ -155,10 +227,7 @@ def find_passages(texts: pa.Array, known: Passages) -> pd.DataFrame:
             edits, start, end = _align(letters, bounds, d, p, at, known)
             good = edits <= known.budget[p]
             for row, item, a, b, n in zip(d[good], known.item[p[good]], start[good], end[good], edits[good]):
-                begin = offsets[first + row] - offsets[first]
-                a, b = places[max(a, bounds[row])], places[min(b, bounds[row + 1]) - 1] + 1
-                before = np.count_nonzero((raw[begin:a] & 0xC0) != 0x80)
-                out.append((first + row, item, before, before + np.count_nonzero((raw[a:b] & 0xC0) != 0x80), n))
+                add(raw, first, row, item, places[max(a, bounds[row])], places[min(b, bounds[row + 1]) - 1] + 1, n)
     found = pd.DataFrame(out, columns=["row", "item", "start", "end", "edits"]).astype("int64")
     return found.groupby(["row", "item"], as_index=False).agg({"start": "min", "end": "max", "edits": "min"})
 
@@ -167,10 +236,10 @@ def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: st
     """The benchmark's passages, indexed and broadcast in blocks of about 2 MB of text at most.
 
     A benchmark of any usual size is one block; a larger one costs one more
-    pass over the documents for each block. Null texts, and those with fewer
-    than 40 letters and digits, prove no leak and are left out.
+    pass over the documents for each block. Null texts, and those without a
+    letter or digit, are left out; rows without an id take part.
     """
-    rows = benchmark.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+    rows = benchmark.where(F.col(text_col).isNotNull())
     total = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     own = F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks))
@@ -184,9 +253,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
     Whole items of up to 120 letters are found with at most 10 % edits. Of longer
     ones, any verbatim quotation of 120 letters is found, and any of 143 letters with at most 12 edits.
+    Items of fewer than 40 letters are found word for word. One of a single common word is found in
+    very many documents: leave such items out of the benchmark if that proves nothing.
 
     Returns the document's id, ``item_id``, ``start`` and ``end`` (characters,
     end exclusive, from the first passage found to the last) and ``edits`` (of the best passage).
+    Each item without an id has a row of its own, with a null ``item_id``.
     Documents without a leak, null and empty ones among them, have no row; repeated rows have one each.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -196,8 +268,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = find_passages(batch.column("text"), known.value)
+                items = pa.array(known.value.ids, pa.int64()).take(pa.array(found["item"]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(found["row"])), *(pa.array(found[c]) for c in ("item", "start", "end", "edits"))],
+                    [batch.column("id").take(pa.array(found["row"])), items, *(pa.array(found[c]) for c in ("start", "end", "edits"))],
                     names=["id", "item_id", "start", "end", "edits"])
         return texts.mapInArrow(run, f"id {id_type}, item_id long, start long, end long, edits long")
 
