@@ -246,3 +246,11 @@ def test_short_items_are_found_word_for_word():
     got = [(r.row, known.ids[r.item], texts[r.row][r.start:r.end]) for r in found.itertuples()]
     assert got == [(0, 1, "what is 2 + 2” he asked. What is 2+2"), (3, 2, "где кот"), (4, 3, "什么是猫"), (6, None, "yes"),
                    (11, None, "so it goes and\non and on")]
+
+
+def test_passages_of_odd_length_that_differ_in_the_middle(spark):
+    words = _prose(43, 21).split()
+    other = [*words[:10], "middle", *words[11:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, " ".join(words))], "doc_id long, text string")
+    got = {r["doc_id"]: r["n_removed"] for r in without_repeated_passages(docs, length=21).collect()}
+    assert got == {1: 0, 2: 0, 3: 21}

@@ -67,7 +67,8 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _file_windows(length: int, buckets: int):
-    half = length // 2
+    # both parts hold the middle word of an odd length
+    half = (length + 1) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
