@@ -1,12 +1,9 @@
 """Removal of word passages that another document, or the same one, already holds.
 
-A window is ``length`` consecutive words. Repeats are found level by level:
-windows of half the length are compared first, and only those repeated are
-extended to the full length, until the wanted length is reached or none is left.
-
-Every full window is filed under its smallest half-length window, which equal
-windows share, so both levels are settled where the files meet and the text
-itself is not shuffled for it. Before anything is sent, each task settles the
+A window is ``length`` consecutive words. Every window is filed under the
+smallest hash among the windows of half the length in it, which equal windows
+share. Where the files meet, only windows whose half-length window is repeated
+are compared in full, so the text itself is not shuffled for it. Before anything is sent, each task settles the
 repeats among its own documents and passes on only the earliest copy, so a
 passage that a third of all documents hold is not gathered in one place.
 """
