@@ -248,6 +248,13 @@ def test_short_items_are_found_word_for_word():
                    (11, None, "so it goes and\non and on")]
 
 
+def test_one_near_duplicate_stays_without_ids(spark):
+    text = _prose(41, 200)
+    rows = [(None, text), (None, text + " more"), (None, "some " + text), (None, _prose(42, 50)), (None, None)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3 and sum(text in (r["text"] or "") for r in kept) == 1
+
+
 def test_passages_of_odd_length_that_differ_in_the_middle(spark):
     words = _prose(43, 21).split()
     other = [*words[:10], "middle", *words[11:]]

@@ -128,8 +128,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns one row per row of ``docs``: the id, ``n_shingles``,
     ``component_id`` (the smallest id that can be reached over links, itself
-    included), ``kept`` (whether that is the row's own id) and ``row``, the
-    row's key (see ``row_key``). Documents are
+    included), ``kept`` (whether that is the row's own id), ``row``, the
+    row's key (see ``row_key``), and ``group``, a label that groups have even without ids. Documents are
     linked when their sets' intersection holds at least ``percent`` % of their union.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
@@ -175,14 +175,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labelled = classes.join(linked, "node", "left").select(
         "digest", "lowest_id", F.coalesce("label", "node").alias("label"))
     lowest = labelled.groupBy("label").agg(F.min("lowest_id").alias("component_id"))
-    component = labelled.join(lowest, "label").select("digest", "component_id")
-    found = profiles.join(component.withColumn("linked", F.lit(True)), "digest", "left")
+    component = labelled.join(lowest, "label").select("digest", "component_id", "label")
+    found = profiles.join(component, "digest", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"),
-                        F.col("id").eqNullSafe(own).alias("kept"), "row")
+                        F.col("id").eqNullSafe(own).alias("kept"), "row", F.coalesce("label", "row").alias("group"))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id, and one row of it."""
-    kept = near_duplicates(docs, id_col, text_col).where("kept").select(F.col("row").alias("_row")).distinct()
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id, and one row of it.
+
+    If no document of a group has an id, or several share the smallest, the row's key decides.
+    """
+    kept = (near_duplicates(docs, id_col, text_col).where("kept").groupBy("group").agg(F.min("row").alias("_row"))
+            .select("_row"))
     return docs.withColumn("_row", row_key(id_col, text_col)).join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)

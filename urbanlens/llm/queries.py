@@ -109,7 +109,7 @@ def _listed(spans: str) -> Column:
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and which document of each group is kept."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates(_table(spark, folder, "documents")).drop("group")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
