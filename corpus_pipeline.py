@@ -20,11 +20,11 @@ from urbanlens.session import run_dir
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, having no letter, and fill in languages that aren't stated.
 
-    If no document states a language there is nothing to learn from, and all stay.
+    If no document states a language there is nothing to learn from, and languages stay unstated.
     """
     model = language.learn_languages(docs.select(F.col("lang").alias("language"), "text"))
     if not model.languages:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found", language.identify(docs, model)).where(F.col("found.language") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "found.language")).select(*docs.columns)
 

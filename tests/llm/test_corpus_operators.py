@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from urbanlens.llm import byte_bpe, decontamination, language, quality, sharding, token_counts
 from urbanlens.llm.near_duplicates import near_duplicates, without_near_duplicates
 from urbanlens.llm.neighbours import nearest
@@ -261,3 +262,8 @@ def test_passages_of_odd_length_that_differ_in_the_middle(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, " ".join(words))], "doc_id long, text string")
     got = {r["doc_id"]: r["n_removed"] for r in without_repeated_passages(docs, length=21).collect()}
     assert got == {1: 0, 2: 0, 3: 21}
+
+
+def test_texts_without_letters_are_dropped_if_no_language_is_stated(spark):
+    docs = spark.createDataFrame([(None, "один two"), (None, "12 ?"), (None, ""), (None, None)], "lang string, text string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(None, "один two")]
