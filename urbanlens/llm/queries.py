@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from urbanlens.llm import byte_bpe, language, personal_data
 from urbanlens.llm.decontamination import leaks
+from urbanlens.llm.lexical_search import best_matches
 from urbanlens.llm.near_duplicates import near_duplicates
 from urbanlens.llm.neighbours import nearest
 from urbanlens.llm.quality import quality_scores
@@ -117,3 +118,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _fold("doc_id", 5) != 0)
     return scores.select("doc_id", F.coalesce(_fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their words."""
+    return best_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

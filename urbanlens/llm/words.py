@@ -74,14 +74,41 @@ class Words:
     first: np.ndarray
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """The words of the texts that lie in ``data`` at ``offsets``; byte positions count from the first text."""
+def cut_texts(data: np.ndarray, offsets: np.ndarray, limit: int, apart: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets with long texts cut between words, and the text that each part is of.
+
+    Parts are of at most ``limit`` bytes, unless a single word is longer.
+    """
+    bounds, owners = [], []
+    for k in np.flatnonzero(np.diff(offsets) > limit):
+        cuts, at, end = [], int(offsets[k]), int(offsets[k + 1])
+        while end - at > limit:
+            gaps = np.flatnonzero(apart[data[at:at + limit]])
+            far = at + limit
+            while not len(gaps) and far < end:
+                gaps = np.flatnonzero(apart[data[far:far + limit]])[:1] + (far - at)
+                far += limit
+            if not len(gaps):
+                break
+            at += int(gaps[-1]) + 1
+            cuts.append(at)
+        bounds.append(np.array(cuts, offsets.dtype))
+        owners.append(np.full(len(cuts), k))
+    owner = np.sort(np.concatenate([np.arange(len(offsets) - 1), *owners]), kind="stable")
+    return np.sort(np.concatenate([offsets, *bounds]), kind="stable"), owner
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, apart: np.ndarray = IS_SPACE) -> Words:
+    """The words of the texts that lie in ``data`` at ``offsets``; byte positions count from the first text.
+
+    ``apart`` tells for each byte value whether it separates words.
+    """
     text = data[offsets[0]:offsets[-1]]
     if lower:
         text = LOWER[text]
     bounds = offsets - offsets[0]
     inner = bounds[bounds < len(text)]
-    word = ~IS_SPACE[text]
+    word = ~apart[text]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     begins[inner] = word[inner]
