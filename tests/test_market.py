@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from urbanlens.operators import market as M
 from urbanlens.operators import resale as R
+from urbanlens.operators import segments
 from urbanlens.operators.stats import histogram
 from urbanlens.plans import market as P
 from urbanlens.plans import market_sql as Q
@@ -38,6 +41,7 @@ CASES = [
     (P.repeated_agent_records, Q.REPEATED_AGENT_RECORDS_SQL, None),
     (P.agent_record_quality, Q.AGENT_RECORD_QUALITY_SQL, None),
     (P.agent_cohort_retention, Q.AGENT_COHORT_RETENTION_SQL, ["cohort_year", "year"]),
+    (P.agent_survival, Q.AGENT_SURVIVAL_SQL, ["entry_group", "months_since_start"]),
     (P.portal_effect_by_town, Q.PORTAL_EFFECT_BY_TOWN_SQL, ["town"]),
     (P.resale_price_by_lease_band, Q.RESALE_PRICE_BY_LEASE_BAND_SQL, ["town", "year", "lease_band"]),
 ]
@@ -194,3 +198,73 @@ def test_median_of_rows_without_a_key(spark):
     got = {r["town"]: (r["total_resales"], r["median_price"]) for r in
            M.price_summary(spark.createDataFrame(rows, "town string, resale_price double"), ["town"]).collect()}
     assert got == {None: (2, 2.0), "A": (2, 5.0)}
+
+
+def test_best_cuts_equal_exhaustive_search():
+    rng = np.random.default_rng(4)
+    for n in range(1, 14):
+        for kind in range(6):
+            x = np.sort(rng.choice(30, n, replace=False)).astype(float)
+            y = np.where(x < 12, 0.5, 0.5 + kind * 0.1) + rng.normal(0, 0.02 * (kind % 3), n)
+
+            def cost(cuts):
+                error = 0
+                for a, b in zip((0, *cuts), (*cuts, n)):
+                    line = np.polyfit(x[a:b], y[a:b], 1) if b - a > 1 else [0, y[a]]
+                    error += ((y[a:b] - np.polyval(line, x[a:b])) ** 2).sum()
+                return n * math.log(max(error / n, 1e-9)) + 4 * (len(cuts) + 1) * math.log(n)
+
+            options = [cuts for s in range(n) for cuts in combinations(range(1, n), s)
+                       if not s or min(np.diff((0, *cuts, n))) >= 3]
+            # the costs of ties differ by rounding alone
+            want = min(options, key=lambda cuts: (round(cost(cuts), 6), len(cuts), cuts))
+            assert segments.best_cuts(x, y, shortest=3) == list(want)
+
+
+def test_trend_segments_of_a_broken_line(spark):
+    # a made-up series that falls by 0.01 a month, jumps by 0.3 and stays there
+    months = [dt.date(2015 + k // 12, k % 12 + 1, 1) for k in range(60)]
+    rows = [("A", m, 0.9 - 0.01 * k if k < 30 else 0.9) for k, m in enumerate(months)] + [("B", months[0], 0.5), ("B", None, 0.1), (None, months[0], None)]
+    got = segments.trend_segments(spark.createDataFrame(rows, "town string, month date, v double"), "v", ["town"]).orderBy("town", "segment").collect()
+    assert [tuple(r)[:5] for r in got] == [("A", 1, months[0], months[29], 30), ("A", 2, months[30], months[59], 30), ("B", 1, months[0], months[0], 1)]
+    assert [r["trend"] for r in got] == [pytest.approx(-0.01), pytest.approx(0), None]
+    assert [r["level_change"] for r in got] == [None, pytest.approx(0.3), None]
+
+
+def test_survival_of_known_agents(spark):
+    # made-up agents; records run from 2015-01 to 2020-12, so agents silent in 2020 have left
+    def span(agent, *months):
+        return [(dt.date(*m, 1), agent) for m in months]
+
+    rows = (span("first", (2015, 1), (2020, 12)) + span("a", (2016, 1), (2016, 3)) + span("b", (2016, 2), (2016, 4), (2016, 7))
+            + span("c", (2017, 12), (2018, 2), (2020, 6)) + span("late", (2020, 2)) + span("d", (2019, 12), (2020, 1)) + span(None, (2016, 1)))
+    records = spark.createDataFrame(rows, "month date, salesperson_reg_num string")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in M.agent_survival(records, records).collect()}
+    assert got["established", 59] == (1, 0, 1.0) and got["after portal", 0] == (1, 0, 1.0) and ("after portal", 1) not in got
+    assert [got["before portal", t] for t in (0, 2, 3, 5, 24)] == [
+        (3, 0, 1.0), (3, 1, pytest.approx(2 / 3)), (2, 0, pytest.approx(2 / 3)), (2, 1, pytest.approx(1 / 3)), (1, 0, pytest.approx(1 / 3))]
+
+
+def test_repeat_sales_index_equals_a_dense_fit(spark):
+    # made-up flats that are sold one to four times; some twice in a month
+    rng = np.random.default_rng(8)
+    rows = []
+    for block in range(60):
+        for month in rng.integers(1, 10, rng.integers(1, 5)):
+            rows.append((f"2020-{month:02d}", str(block), float(np.exp(12 + 0.03 * month + 0.1 * block + rng.normal(0, 0.05)))))
+    rows += [("2020-11", "x", 10.0), ("2020-12", "x", 20.0), ("junk", "x", 9.0), ("2020-10", "x", None)]
+    got = R.repeat_sales_index(spark.createDataFrame(rows, "month string, block string, resale_price double"), ["block"]).orderBy("month").collect()
+    sales = {}
+    for month, block, price in rows[:-4]:
+        sales.setdefault(block, {}).setdefault(int(month[5:]), []).append(np.log(price))
+    design, moves = [], []
+    for found in sales.values():
+        for a, b in zip(sorted(found), sorted(found)[1:]):
+            design.append([(m == b) - (m == a) for m in range(1, 10)])
+            moves.append(np.mean(found[b]) - np.mean(found[a]))
+    first = min(m for m in range(1, 10) if any(row[m - 1] for row in design))
+    level = np.linalg.lstsq(np.array(design)[:, first:], np.array(moves), rcond=None)[0]
+    assert [r["price_index"] for r in got[1:-2]] == pytest.approx(100 * np.exp(level)) and got[0]["price_index"] == 100
+    assert [r["pairs"] for r in got] == [*np.abs(design).sum(axis=0)[first - 1:], 1, 1]
+    assert [r["price_index"] for r in got[-2:]] == [None, None]
+    assert R.repeat_sales_index(spark.createDataFrame([], "month string, block string, resale_price double"), ["block"]).count() == 0

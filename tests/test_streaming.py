@@ -8,6 +8,8 @@ import tempfile
 import duckdb
 import pytest
 
+from pyspark.errors import StreamingQueryException
+
 from urbanlens.plans import elasticity_sql as E
 from urbanlens.plans import market_sql as Q
 from urbanlens.sources.tables import AUCTION_RESULTS
@@ -117,14 +119,59 @@ def test_empty_feed_gives_an_empty_table(spark, scratch):
     assert out.count() == 0 and "premium" in out.columns
 
 
-def test_many_batches_keep_few_folders(spark, scratch, monkeypatch):
-    # made up for the test: one row per batch, with two batches replayed
-    monkeypatch.setattr(I, "MERGE_EVERY", 2)
+def test_replayed_batches_change_nothing(spark, scratch):
+    # made up for the test: the totals of four batches, of which two are handed over again, as after a stop
     handle = AS.rounds_handler(f"{scratch}/state")
-    for batch_id in [0, 1, 2, 3, 4, 4, 5, 6, 6, 7, 8, 9]:
-        row = [(f"20{18 + batch_id % 2}-01", 1, "Category A", str(batch_id + 1), "1", "2", "30000")]
-        handle(spark.createDataFrame(row, AUCTION_RESULTS), batch_id)
+    for batch_id in [0, 1, 1, 2, 2, 3]:
+        rows = [(f"20{18 + k % 2}-01", 1, "Category A", str(k + 1), "1", "2", "30000") for k in range(batch_id + 1)]
+        changed = AS.partial_sums(spark.createDataFrame(rows, AUCTION_RESULTS)).where(f"year(month) = {2018 + batch_id % 2}")
+        handle(changed, batch_id)
     rounds = I.read_table(spark, f"{scratch}/state", "rounds", AS.ROUND_SCHEMA).orderBy("month").collect()
-    assert [(r["quota"], r["bids_success"], r["premium"]) for r in rounds] == [(25.0, 5.0, 30000.0), (30.0, 5.0, 30000.0)]
-    parts = f"{scratch}/state/parts/round_sums"
-    assert sum(name.startswith("batch_id=") for _, folders, _ in os.walk(parts) for name in folders) <= 6
+    assert [(r["quota"], r["bids_success"], r["premium"]) for r in rounds] == [(4.0, 2.0, 30000.0), (6.0, 2.0, 30000.0)]
+
+
+def test_streams_over_csv_files(spark, duck, compare, small_dir, scratch):
+    # the columns of the files are in another order than the declared one
+    for name, order in {"resale_flats": "resale_price", "agent_records": "town"}.items():
+        con = duckdb.connect()
+        os.makedirs(f"{scratch}/{name}.csv")
+        for k in range(2):
+            con.execute(f"COPY (SELECT {order}, * EXCLUDE ({order}) FROM read_parquet('{small_dir}/{name}.parquet') "
+                        f"WHERE hash(town) % 2 = {k}) TO '{scratch}/{name}.csv/part-{k}.csv' (FORMAT CSV, HEADER)")
+    out = MS.run_participation(spark, f"{scratch}/resale_flats.csv", f"{scratch}/agent_records.csv", f"{scratch}/state", max_files=1)
+    compare(out, duck(small_dir), Q.MONTHLY_PARTICIPATION_SQL, ["month"])
+
+
+def test_stop_between_totals_and_table(spark, duck, compare, small_dir, scratch, monkeypatch):
+    write = I.overwrite_years
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(I, "overwrite_years", stop)
+    with pytest.raises(StreamingQueryException):
+        AS.run_rounds_stream(spark, f"{small_dir}/auction_results.parquet", f"{scratch}/state")
+    monkeypatch.setattr(I, "overwrite_years", write)
+    out = AS.run_rounds_stream(spark, f"{small_dir}/auction_results.parquet", f"{scratch}/state")
+    compare(out, duck(small_dir), E.AUCTION_RESULTS_INGEST_SQL, None)
+
+
+def test_landing_of_agent_records(spark, scratch):
+    # names made up for the test; cells hold commas, quotes, line breaks and spaces
+    head = "town,salesperson_name,transaction_date,salesperson_reg_num,property_type,transaction_type,represented,district,general_location\n"
+    os.makedirs(f"{scratch}/feed.csv")
+
+    def arrive(name: str, rows: str) -> None:
+        with open(f"{scratch}/feed.csv/{name}.csv", "w") as file:
+            file.write(head + rows)
+
+    arrive("a", '" BEDOK","LEE, ""ANNA""\nB",jan-2017 ,R1,HDB,RESALE,BUYER,-,\n" BEDOK","LEE, ""ANNA""\nB",jan-2017 ,R1,HDB,RESALE,BUYER,-,\n')
+    typed, _ = MS.land_agent_records(spark, f"{scratch}/feed.csv", f"{scratch}/state", max_files=1)
+    assert typed.count() == 2
+    arrive("b", 'YISHUN,TAN,2017-01,"",HDB,RESALE,SELLER,-,-\n')
+    arrive("c", 'YISHUN,TAN,MAR-2016,"",HDB,RESALE,SELLER,-,-\n')
+    typed, apart = MS.land_agent_records(spark, f"{scratch}/feed.csv", f"{scratch}/state", max_files=1)
+    first = ("2017-01-01", 'LEE, "ANNA"\nB', "R1", "HDB", "RESALE", "BUYER", " BEDOK", "-", None)
+    assert sorted((str(r[0]), *r[1:]) for r in typed.collect()) == [
+        ("2016-03-01", "TAN", None, "HDB", "RESALE", "SELLER", "YISHUN", "-", "-"), first, first]
+    assert [tuple(r) for r in apart.collect()] == [("TAN", "2017-01", None, "HDB", "RESALE", "SELLER", "YISHUN", "-", "-")]

@@ -215,6 +215,34 @@ def cohort_retention(records: DataFrame, months: DataFrame) -> DataFrame:
                       safe_ratio("engagements", "active_agents").alias("engagements_per_active_agent"))
 
 
+def agent_survival(records: DataFrame, months: DataFrame, event_year: int = EVENT_YEAR, silence: int = 12) -> DataFrame:
+    """The share of agents still in business, by months since their first record (Kaplan-Meier).
+
+    ``records`` holds (month, salesperson_reg_num); only rows whose month is in ``months`` count. An agent
+    without a record in the last ``silence`` months has left at their last record. Others are watched
+    up to the start of these months; agents who began within them say nothing yet. Agents whose
+    first record lies in the first ``silence`` months may have begun earlier and form the group 'established'.
+    """
+    rows = records.where("salesperson_reg_num is not null").join(F.broadcast(months.select("month").distinct()), "month")
+    spans = checkpointed(rows.groupBy("salesperson_reg_num").agg(F.min("month").alias("start"), F.max("month").alias("end")))
+    spans = attach_row(spans, spans.agg(F.min("start").alias("_first"), F.add_months(F.max("end"), -silence).alias("_last")))
+    apart = lambda a, b: F.months_between(b, a).cast("int")
+    group = (F.when(apart("_first", "start") < silence, "established")
+             .when(F.year("start") < event_year, "before portal").otherwise("after portal"))
+    left = F.col("end") <= F.col("_last")
+    counts = (spans.where("start <= _last")
+              .groupBy(group.alias("entry_group"), apart("start", F.least("end", "_last")).alias("months_since_start"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(left).alias("exits")))
+    grid = (counts.groupBy("entry_group").agg(F.max("months_since_start").alias("_to"))
+            .select("entry_group", F.explode(F.sequence(F.lit(0), "_to")).alias("months_since_start")))
+    later = Window.partitionBy("entry_group").orderBy(F.desc("months_since_start"))
+    earlier = Window.partitionBy("entry_group").orderBy("months_since_start")
+    return (grid.join(counts, ["entry_group", "months_since_start"], "left").fillna(0, ["_n", "exits"])
+            .withColumn("at_risk", F.sum("_n").over(later))
+            .select("entry_group", "months_since_start", "at_risk", "exits",
+                    F.product(1 - F.col("exits") / F.col("at_risk")).over(earlier).alias("survival")))
+
+
 def event_effect(monthly: DataFrame, value: str, by: Sequence[str], event_year: int = EVENT_YEAR) -> DataFrame:
     """How ``value`` shifted at the start of the event year, against the trend that each group had.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlens.functions.numbers import to_number, to_whole
@@ -16,6 +16,8 @@ from urbanlens.operators.stats import attach_row
 from urbanlens.session import checkpointed
 
 BAND_YEARS = 10
+# what tells one flat from the others in the feed
+FLAT = ["town", "street_name", "block", "flat_type", "storey_range", "floor_area_sqm", "flat_model", "lease_commence_date"]
 _STOREYS = "^([0-9]+) TO ([0-9]+)$"
 _LEASE = "(?i)^([0-9]+) +years?( +([0-9]+) +months?)?$"
 _LEASE_YEARS = r"(?i)^([0-9]+)\s*years?\b"
@@ -122,3 +124,39 @@ def price_index(resales: DataFrame, alpha: float = 1.0) -> DataFrame:
     first = levels.agg(F.min_by("effect", "month").alias("base"))
     return attach_row(levels, first).select(
         "month", F.col("n").alias("sales"), (100 * F.exp(F.col("effect") - F.col("base"))).alias("price_index"))
+
+
+def repeat_sales_index(resales: DataFrame, flat: Sequence[str] = FLAT) -> DataFrame:
+    """Monthly price index from flats sold more than once; the first month with such a sale is 100.
+
+    A flat's sales of one month count as one at their mean log price. Each pair of successive sales says how
+    far the price level moved between two months, and the index is the least-squares fit to all pairs. These are
+    summed per pair of months before the fit, so its size depends on the length of the history alone.
+    Returns month, ``pairs``, the pairs with a sale in that month, and ``price_index``,
+    null where no chain of pairs leads to the first month.
+    """
+    sales = (resales.select(*flat, parse_year_month("month").alias("month"), F.log("resale_price").alias("price"))
+             .where("price is not null and month is not null").groupBy(*flat, "month").agg(F.avg("price").alias("price")))
+    before = Window.partitionBy(*flat).orderBy("month")
+    moves = (sales.select(F.lag("month").over(before).alias("bought"), F.col("month").alias("sold"),
+                          (F.col("price") - F.lag("price").over(before)).alias("change")).where("bought is not null")
+             .groupBy("bought", "sold").agg(F.count("*").alias("n"), F.sum("change").alias("change")).toPandas())
+    months = np.unique(np.append(moves["bought"], moves["sold"]))
+    bought, sold = np.searchsorted(months, moves["bought"]), np.searchsorted(months, moves["sold"])
+    n = moves["n"].to_numpy(float)
+    links, change = np.zeros((len(months),) * 2), np.zeros(len(months))
+    np.add.at(links, (bought, sold), n)
+    links += links.T
+    np.add.at(change, sold, moves["change"])
+    np.subtract.at(change, bought, moves["change"])
+    reached, known = np.arange(len(months)) == 0, 0
+    while reached.sum() > known:
+        known = reached.sum()
+        reached |= links[reached].any(axis=0)
+    level = np.full(len(months), np.nan)
+    inner = np.flatnonzero(reached)[1:]
+    level[:1] = 0
+    level[inner] = np.linalg.solve((np.diag(links.sum(axis=0)) - links)[np.ix_(inner, inner)], change[inner])
+    return resales.sparkSession.createDataFrame(
+        [(m, int(k), None if np.isnan(v) else float(v)) for m, k, v in zip(months, links.sum(axis=0), 100 * np.exp(level))],
+        "month date, pairs long, price_index double")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from urbanlens.operators import market as M
 from urbanlens.operators import resale as R
+from urbanlens.operators.segments import trend_segments
 from urbanlens.operators.stats import describe, exact_quantiles, histogram
 from urbanlens.functions.periods import parse_month_abbrev, parse_year_month
 from urbanlens.functions.text import strip_ws
@@ -176,6 +177,17 @@ def portal_effect_by_town(spark: SparkSession, root: str) -> DataFrame:
     return M.event_effect(participation_by_town(spark, root), "side_representation_rate_capped", ["town"])
 
 
+def participation_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each town's agent participation changed course, wherever in its history that was."""
+    return trend_segments(participation_by_town(spark, root), "side_representation_rate_capped", ["town"])
+
+
+def agent_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long agents stay in business, by whether they entered before or after the portal's launch."""
+    resales, agents = _feeds(spark, root)
+    return M.agent_survival(M.flat_resale_records(agents), resales.select(parse_year_month("month").alias("month")))
+
+
 def resale_price_by_lease_band(spark: SparkSession, root: str, band_years: int = R.BAND_YEARS) -> DataFrame:
     """Yearly resales and median prices per town and band of remaining lease."""
     return R.price_by_lease_band(read_table(spark, root, "resale_flats"), band_years)
@@ -186,6 +198,11 @@ def resale_price_index(spark: SparkSession, root: str) -> DataFrame:
     return R.price_index(read_table(spark, root, "resale_flats"))
 
 
+def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price index from successive sales of the same flats."""
+    return R.repeat_sales_index(read_table(spark, root, "resale_flats"))
+
+
 def run_resale_ingest(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, str]:
     """Load headed CSV files of resales: write typed rows, and apart those without a readable month, as given.
 

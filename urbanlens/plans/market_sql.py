@@ -21,6 +21,13 @@ def year_month_sql(expr: str) -> str:
 
 _MONTHS = "['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC']"
 
+
+def month_abbrev_sql(upper: str) -> str:
+    """SQL for a stripped upper-case 'MMM-yyyy' text as the first day of the month."""
+    return (f"CASE WHEN regexp_full_match({upper}, '[A-Z]{{3}}-[0-9]{{4}}') AND list_position({_MONTHS}, substr({upper}, 1, 3)) > 0 "
+            f"THEN make_date(CAST(substr({upper}, 5, 4) AS INT), list_position({_MONTHS}, substr({upper}, 1, 3)), 1) END")
+
+
 ENGAGEMENT_CLEAN_SQL = f"""
 WITH r AS (
   SELECT *, upper({strip_sql('transaction_date')}) AS _u
@@ -28,10 +35,7 @@ WITH r AS (
   WHERE upper(property_type) = 'HDB' AND upper(transaction_type) = 'RESALE'
 )
 SELECT salesperson_name, salesperson_reg_num, town, represented,
-       CASE WHEN regexp_full_match(_u, '[A-Z]{{3}}-[0-9]{{4}}')
-                 AND list_position({_MONTHS}, substr(_u, 1, 3)) > 0
-            THEN make_date(CAST(substr(_u, 5, 4) AS INT), list_position({_MONTHS}, substr(_u, 1, 3)), 1)
-       END AS month
+       {month_abbrev_sql('_u')} AS month
 FROM r
 """
 
@@ -284,6 +288,23 @@ SELECT g.cohort_year, g.year, cohort_agents, coalesce(active_agents, 0) AS activ
 FROM g LEFT JOIN a ON a.cohort_year = g.cohort_year AND a.year = g.year
 """
 
+AGENT_SURVIVAL_SQL = f"""
+WITH e AS (
+  SELECT salesperson_reg_num AS agent, year(month) * 12 + month(month) AS m, year(month) AS year FROM ({ENGAGEMENT_CLEAN_SQL})
+  WHERE salesperson_reg_num IS NOT NULL AND month IN (SELECT {year_month_sql('month')} FROM resale_flats)
+),
+a AS (SELECT agent, min(m) AS start, max(m) AS stop, min(year) AS year FROM e GROUP BY 1),
+b AS (SELECT min(m) AS first, max(m) - 12 AS last FROM e),
+t AS (SELECT CASE WHEN start - first < 12 THEN 'established' WHEN year < 2018 THEN 'before portal' ELSE 'after portal' END AS entry_group,
+             least(stop, last) - start AS t, stop <= last AS gone
+      FROM a, b WHERE start <= last),
+g AS (SELECT entry_group, CAST(unnest(range(0, max(t) + 1)) AS INT) AS months_since_start FROM t GROUP BY 1),
+c AS (SELECT g.entry_group, months_since_start, count(*) FILTER (WHERE t >= months_since_start) AS at_risk,
+             count(*) FILTER (WHERE gone AND t = months_since_start) AS exits
+      FROM g JOIN t ON t.entry_group = g.entry_group GROUP BY 1, 2)
+SELECT *, product(1 - exits / at_risk) OVER (PARTITION BY entry_group ORDER BY months_since_start) AS survival FROM c
+"""
+
 PORTAL_EFFECT_BY_TOWN_SQL = f"""
 WITH p AS (SELECT town, side_representation_rate_capped AS y, (year(month) - 2018) * 12 + month(month) - 1 AS x
            FROM ({PARTICIPATION_BY_TOWN_SQL})),

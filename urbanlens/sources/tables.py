@@ -3,11 +3,12 @@
 Every feed is read with its declared schema: text cells stay text and are
 parsed by the analyses, so a dirty cell never makes the read fail. Parquet
 files are read as they are; CSV exports are read as text and cast to the
-declared types.
+declared types. Feeds can be read whole or as streams of arriving files.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -84,30 +85,65 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     return parquet
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files as text columns, named by the header; quotes inside a cell are doubled.
+def csv_options(line_breaks: bool = True) -> dict[str, str | bool]:
+    """How the headed CSV files of the feeds are read: quotes inside a cell are doubled.
 
-    The files of one folder share a header. One with another header ends the
-    read with an error, instead of putting its cells under the wrong names.
+    With ``line_breaks``, quoted cells may hold line breaks, and a file is then read by one
+    task. Without, large files are split among tasks. Files with another header than the
+    first end the read with an error, instead of putting their cells under the wrong names.
     """
-    return spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False).csv(path)
+    return {"header": True, "escape": '"', "multiLine": line_breaks, "enforceSchema": False}
 
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Headed CSV files as text columns, named by the header; for ``line_breaks`` see ``csv_options``."""
+    return spark.read.options(**csv_options(line_breaks)).csv(path)
+
+
+def declared(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from text columns, found by name; a cell that isn't of its column's type is null."""
+    return text.select(*[text[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_feed(spark: SparkSession, path: str, schema: T.StructType | None, line_breaks: bool = True) -> DataFrame:
     """Read one feed file or folder with a declared schema.
 
     CSV columns are found by their header names and cast to the declared types
     with ``try_cast``; parquet is read with the schema.
     """
     if path.endswith(".csv"):
-        df = read_csv_text(spark, path)
-        return df if schema is None else df.select(*[df[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = read_csv_text(spark, path, line_breaks)
+        return df if schema is None else declared(df, schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
+def stream_source(path: str) -> str:
+    """A path a file-stream source accepts: local folders as they are; anything
+    else, such as a single file, as a glob that matches exactly that path."""
+    return path if os.path.isdir(path) else f"{path[:-1]}[{path[-1]}]"
+
+
+def stream_feed(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,
+                line_breaks: bool = True) -> DataFrame:
+    """Read a feed as a stream of the files that arrive at ``path``, ``max_files`` a batch at most.
+
+    A path ending in ``.csv`` holds headed CSV files, whose columns are found by name. Their order is taken
+    from a file that is there at the start, or else is the declared one.
+    """
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if not path.endswith(".csv"):
+        return reader.schema(schema).parquet(stream_source(path))
+    there = read_if_present(lambda: read_csv_text(spark, path, line_breaks))
+    names = there.columns if there is not None and there.columns else schema.fieldNames()
+    text = reader.schema(_schema(*[(n, S) for n in names])).options(**csv_options(line_breaks)).csv(stream_source(path))
+    return declared(text, schema)
+
+
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A named feed with every declared column as text, for jobs that keep unreadable cells as they were given."""
     path, names = table_path(spark, root, name), SCHEMAS[name].fieldNames()

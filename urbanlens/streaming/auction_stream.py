@@ -2,9 +2,8 @@
 
 Consolidation is additive per (month, round, class): quota, successful and
 received bids, and premium x quota over rows with both present are sums, and
-the weighted premium is their ratio. So each arriving batch stores only its
-partial sums per key, and the years it touched are re-consolidated from all
-stored partial sums of those years.
+the weighted premium is their ratio. So the stream keeps these sums per key, and
+the years a batch touched are consolidated from the sums of those years.
 
 Two ways in: a file stream with a checkpoint (``run_rounds_stream``), and an
 explicit merge of a published batch of raw rows into a stored table
@@ -19,23 +18,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from urbanlens.functions.numbers import to_number
 from urbanlens.functions.periods import parse_year_month
 from urbanlens.operators import auction as A
 from urbanlens.session import run_dir
-from urbanlens.sources.tables import AUCTION_RESULTS, read_table, table_path as feed_path
+from urbanlens.sources.tables import AUCTION_RESULTS, read_table, stream_feed, table_path as feed_path
 from urbanlens.streaming import incremental as I
 
 ROUND_SCHEMA = ("month date, bidding_no long, vehicle_class string, quota double, bids_success double, "
                 "bids_received double, premium double")
-SUMS = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("bidding_no", T.LongType()),
-    T.StructField("vehicle_class", T.StringType()), T.StructField("quota", T.DoubleType()),
-    T.StructField("bids_success", T.DoubleType()), T.StructField("bids_received", T.DoubleType()),
-    T.StructField("_pq", T.DoubleType())])
-ADDED = ["quota", "bids_success", "bids_received", "_pq"]
 
 
 def partial_sums(raw: DataFrame) -> DataFrame:
@@ -51,30 +43,26 @@ def partial_sums(raw: DataFrame) -> DataFrame:
 
 
 def rounds_from_sums(sums: DataFrame) -> DataFrame:
-    """Consolidated rounds from partial sums of any number of batches."""
-    g = sums.groupBy(*A.KEYS).agg(*[F.sum(c).alias(c) for c in ADDED])
-    return g.select(*A.KEYS, "quota", "bids_success", "bids_received",
-                    F.when(F.col("quota") != 0, F.col("_pq") / F.col("quota")).alias("premium"))
+    """Consolidated rounds from the sums of each key."""
+    return sums.select(*A.KEYS, "quota", "bids_success", "bids_received",
+                       F.when(F.col("quota") != 0, F.col("_pq") / F.col("quota")).alias("premium"))
 
 
 def rounds_handler(state_dir: str):
     """foreachBatch handler keeping the consolidated round table current."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        I.write_part(partial_sums(batch), state_dir, "round_sums", batch_id, ADDED)
-        years = I.part_years(spark, state_dir, "round_sums", batch_id)
-        if not years:
-            return
-        sums = I.touched(I.read_parts(spark, state_dir, "round_sums", SUMS, batch_id), years)
-        I.overwrite_years(rounds_from_sums(sums), state_dir, "rounds")
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        years = I.append_totals(changed, state_dir, "round_sums", batch_id)
+        if years:
+            sums = I.latest_totals(changed.sparkSession, state_dir, "round_sums", A.KEYS, years)
+            I.overwrite_years(rounds_from_sums(sums), state_dir, "rounds")
 
     return handle
 
 
 def run_rounds_stream(spark: SparkSession, raw_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Consolidate every raw auction file available now; return the round table."""
-    stream = I.read_files(spark, raw_path, AUCTION_RESULTS, max_files)
+    stream = partial_sums(stream_feed(spark, raw_path, AUCTION_RESULTS, max_files))
     I.run_available(stream, state_dir, rounds_handler(state_dir))
     return I.read_table(spark, state_dir, "rounds", ROUND_SCHEMA)
 

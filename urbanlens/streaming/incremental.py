@@ -1,24 +1,17 @@
 """Incremental maintenance of keyed tables from arriving files.
 
-A job keeps, under its own folder:
-
-* ``checkpoint/`` - the Structured Streaming checkpoint: which files each
-  micro-batch read, so every file is processed exactly once across restarts;
-* ``parts/<name>/slot=<s>/batch_id=<n>/`` - the partial aggregates of
-  micro-batch n, in one folder per calendar year of their month. A replayed
-  batch overwrites its own slot, so a crash between writes never counts rows
-  twice. Slots are reused in turn: every ``MERGE_EVERY`` batches all partials
-  so far are added up into one of two further slots, so the number of folders
-  stays the same however many batches arrive;
+The counts and sums per key are a streaming aggregation: Structured Streaming
+keeps them in its state and, with the progress over the files, in the job's
+checkpoint. Each micro-batch gives the new totals of the keys it changed. Under its own
+folder, a job keeps
+
+* ``checkpoint/`` - that progress and state;
+* ``totals/<name>/`` - the changed totals of every batch, appended in one
+  folder per calendar year; the last one of a key counts. Totals are whole, not differences,
+  so a batch that is run again after a stop changes nothing;
 * ``tables/<name>/`` - the maintained result, one folder per year. After a
-  batch, the years it touched are recomputed from all partials of those
-  years and written with dynamic partition overwrite, which replaces exactly
-  those years.
-
-Folders are per year rather than per month: the maintained tables hold a
-few rows per month, and a file per month would make every batch write and
-read hundreds of tiny files. No step reads and writes the same files, and no
-state lives only in memory.
+  batch, the years it touched are worked out from their totals and written with
+  dynamic partition overwrite, which replaces exactly those years.
 """
 
 from __future__ import annotations
@@ -27,39 +20,24 @@ import os
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from urbanlens.sources import tables
 
-
-def stream_source(path: str) -> str:
-    """A path a file-stream source accepts: local folders as they are; anything
-    else, such as a single file, as a glob that matches exactly that path."""
-    return path if os.path.isdir(path) else f"{path[:-1]}[{path[-1]}]"
-
-
-def read_files(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """A streaming read of the parquet files at ``path`` with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_source(path))
+FOLDER = "year"
+_YEAR_FOLDER = re.compile(r"/year=([^/]+)/")
+_BATCH = "batch_id"
 
 
-def part_path(state_dir: str, name: str) -> str:
-    return os.path.join(state_dir, "parts", name)
+def totals_path(state_dir: str, name: str) -> str:
+    return os.path.join(state_dir, "totals", name)
 
 
 def table_path(state_dir: str, name: str) -> str:
     return os.path.join(state_dir, "tables", name)
 
 
-FOLDER = "year"
-_YEAR_FOLDER = re.compile(r"/year=([^/]+)/")
-
-
 def by_partition(df: DataFrame, *cols: str) -> DataFrame:
     """Group rows by the folder columns before a partitioned write.
 
@@ -75,48 +53,20 @@ def with_folder(df: DataFrame, key: str = "month") -> DataFrame:
     return df.withColumn(FOLDER, F.year(key).cast("int"))
 
 
-MERGE_EVERY = 16
-
-
-def _slot(batch_id: int) -> int:
-    """The slot of a batch's own partials; it is free again once they have been merged."""
-    return batch_id % (2 * MERGE_EVERY)
-
+def append_totals(changed: DataFrame, state_dir: str, name: str, batch_id: int, key: str = "month") -> list[int]:
+    """Append the totals that a micro-batch changed; returns the years they are of."""
+    seen = Observation()
+    rows = with_folder(changed, key).withColumn(_BATCH, F.lit(batch_id)).observe(seen, F.collect_set(FOLDER).alias("years"))
+    by_partition(rows, FOLDER).write.mode("append").partitionBy(FOLDER).parquet(totals_path(state_dir, name))
+    return sorted(seen.get["years"])
 
-def _merged_slot(batch_id: int) -> int:
-    """The slot of all partials before this batch's run of ``MERGE_EVERY``; two take turns, so one is always whole."""
-    return 2 * MERGE_EVERY + batch_id // MERGE_EVERY % 2
 
-
-def _write_slot(df: DataFrame, state_dir: str, name: str, slot: int, batch_id: int) -> None:
-    (by_partition(df.withColumn("batch_id", F.lit(batch_id)), FOLDER).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("batch_id", FOLDER)
-     .parquet(os.path.join(part_path(state_dir, name), f"slot={slot}")))
-
-
-def write_part(df: DataFrame, state_dir: str, name: str, batch_id: int, sums: Sequence[str], key: str = "month") -> None:
-    """Write one micro-batch's partial aggregate; a replay rewrites the same slot.
-
-    ``sums`` names the columns that add up when partials of several batches
-    are merged; the others identify a row. Batch ids count up from 0.
-    """
-    if batch_id and batch_id % MERGE_EVERY == 0:
-        before = read_parts(df.sparkSession, state_dir, name, df.schema, batch_id - 1)
-        merged = before.groupBy(*[c for c in before.columns if c not in sums]).agg(*[F.sum(c).alias(c) for c in sums])
-        _write_slot(merged, state_dir, name, _merged_slot(batch_id), batch_id)
-    _write_slot(with_folder(df, key), state_dir, name, _slot(batch_id), batch_id)
-
-
-def read_parts(spark: SparkSession, state_dir: str, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """The partial aggregates of all batches up to ``batch_id``, with their year folder (empty if none)."""
-    df = read_if_present(spark, part_path(state_dir, name))
-    if df is None:
-        return with_folder(spark.createDataFrame([], schema))
-    first = batch_id // MERGE_EVERY * MERGE_EVERY
-    own = (F.col("slot") < 2 * MERGE_EVERY) & F.col("batch_id").between(first, batch_id)
-    merged = (F.col("slot") == _merged_slot(batch_id)) & (F.col("batch_id") == first)
-    return df.where(own | merged).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(FOLDER).cast("int"))
+def latest_totals(spark: SparkSession, state_dir: str, name: str, keys: Sequence[str], years: list[int]) -> DataFrame:
+    """The current totals of every key in the given years; the filter on years skips all other folders."""
+    rows = spark.read.parquet(totals_path(state_dir, name)).where(F.col(FOLDER).isin(years)).drop(FOLDER)
+    values = [c for c in rows.columns if c not in (*keys, _BATCH)]
+    last = rows.groupBy(*keys).agg(F.max(F.struct(_BATCH, *values)).alias("last"))
+    return last.select(*keys, *[f"last.{c}" for c in values])
 
 
 def written_years(spark: SparkSession, path: str) -> list[int]:
@@ -133,16 +83,6 @@ def written_years(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(y) for y in found if y.isdigit())
 
 
-def part_years(spark: SparkSession, state_dir: str, name: str, batch_id: int) -> list[int]:
-    """The year folders one micro-batch wrote."""
-    return written_years(spark, os.path.join(part_path(state_dir, name), f"slot={_slot(batch_id)}"))
-
-
-def touched(parts: DataFrame, years: list[int]) -> DataFrame:
-    """Partial rows of the given year folders; the filter prunes the rest."""
-    return parts.where(F.col(FOLDER).isin(years))
-
-
 def overwrite_years(df: DataFrame, state_dir: str, name: str, key: str = "month") -> None:
     """Replace exactly the year folders present in ``df``."""
     (by_partition(with_folder(df, key), FOLDER).write.mode("overwrite")
@@ -156,20 +96,15 @@ def read_table(spark: SparkSession, state_dir: str, name: str, schema: str) -> D
     return empty if df is None else df.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema])
 
 
-def run_available(stream: DataFrame, state_dir: str, handle: Callable[[DataFrame, int], None],
-                  query_name: str | None = None) -> None:
-    """Process every file available now in micro-batches, then stop.
+def run_available(totals: DataFrame, state_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Process every file available now in micro-batches, then stop; ``handle`` gets the totals each one changed.
 
     Progress lives in the checkpoint, so calling this again later picks up
     only files that arrived since.
     """
-    writer = (stream.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-              .trigger(availableNow=True))
-    if query_name:
-        writer = writer.queryName(query_name)
-    q = writer.start()
-    q.awaitTermination()
+    (totals.writeStream.outputMode("update").foreachBatch(handle)
+     .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:

@@ -1,10 +1,9 @@
 """Market tables maintained while resale and agent-record files keep arriving.
 
 Resale and agent-record files are read as one stream (the two sources are
-unioned), so a single checkpoint orders all updates. Each micro-batch stores
-its partial counts per month: resales as (month, price, count), engagements
-as (month, registration, count). The years a batch touched are then
-recomputed from all stored counts of those years, which keeps exact medians
+unioned), so a single checkpoint orders all updates. The stream counts rows
+by month and price, or by month and registration. The years a batch touched are then
+worked out from all counts of those years, which keeps exact medians
 and distinct agent counts correct when rows of old months arrive late.
 """
 
@@ -12,19 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from urbanlens.functions.periods import parse_year_month
+from urbanlens.functions.periods import parse_month_abbrev, parse_year_month
 from urbanlens.operators import market as M
 from urbanlens.session import run_dir
-from urbanlens.sources.tables import AGENT_RECORDS, RESALE_FLATS, table_path as feed_path
+from urbanlens.sources.tables import AGENT_RECORDS, RESALE_FLATS, stream_feed, table_path as feed_path
 from urbanlens.streaming import incremental as I
 
-RESALE_COUNTS = T.StructType([T.StructField("month", T.DateType()), T.StructField("resale_price", T.DoubleType()),
-                              T.StructField("_c", T.LongType())])
-AGENT_COUNTS = T.StructType([T.StructField("month", T.DateType()),
-                             T.StructField("salesperson_reg_num", T.StringType()), T.StructField("_c", T.LongType())])
+COUNTED = ["kind", "month", "resale_price", "salesperson_reg_num"]
 RESALE_SCHEMA = "month date, total_resales long, median_price double, mean_price double"
 PARTICIPATION_SCHEMA = RESALE_SCHEMA + (
     ", agent_engagements long, active_agents long, engagements_per_resale double, side_representation_rate double"
@@ -43,60 +38,42 @@ def _agent_events(agents: DataFrame) -> DataFrame:
                       "salesperson_reg_num")
 
 
-def _counts(batch: DataFrame, kind: str, col: str) -> DataFrame:
-    rows = batch.where((F.col("kind") == kind) & F.col("month").isNotNull())
-    return rows.groupBy("month", col).agg(F.count(F.lit(1)).alias("_c"))
+def _counts(events: DataFrame) -> DataFrame:
+    """The running number of events of each kind by month and price or registration."""
+    return events.where(F.col("month").isNotNull()).groupBy(*COUNTED).agg(F.count(F.lit(1)).alias("_c"))
 
 
-def _store_batch(batch: DataFrame, batch_id: int, state_dir: str, kinds: list[str]) -> list[int]:
-    """Write this batch's partial counts and return the years they touch."""
-    spark = batch.sparkSession
-    batch.persist()
-    years: set[int] = set()
-    if "resale" in kinds:
-        I.write_part(_counts(batch, "resale", "resale_price"), state_dir, "resale_counts", batch_id, ["_c"])
-        years.update(I.part_years(spark, state_dir, "resale_counts", batch_id))
-    if "agent" in kinds:
-        I.write_part(_counts(batch, "agent", "salesperson_reg_num"), state_dir, "agent_counts", batch_id, ["_c"])
-        years.update(I.part_years(spark, state_dir, "agent_counts", batch_id))
-    batch.unpersist()
-    return sorted(years)
-
-
-def _parts(spark: SparkSession, state_dir: str, name: str, batch_id: int) -> DataFrame:
-    return I.read_parts(spark, state_dir, name, RESALE_COUNTS if name == "resale_counts" else AGENT_COUNTS, batch_id)
+def _stored(spark: SparkSession, state_dir: str, kind: str, years: list[int]) -> DataFrame:
+    return I.latest_totals(spark, state_dir, "counts", COUNTED, years).where(F.col("kind") == kind)
 
 
 def participation_handler(state_dir: str):
     """foreachBatch handler keeping monthly participation current."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        years = _store_batch(batch, batch_id, state_dir, ["resale", "agent"])
-        if not years:
-            return
-        resale = I.touched(_parts(spark, state_dir, "resale_counts", batch_id), years)
-        agent = I.touched(_parts(spark, state_dir, "agent_counts", batch_id), years)
-        txn = M.summary_from_counts(resale, ["month"], "resale_price", "_c")
-        eng = M.engagements_from_counts(agent, count="_c")
-        I.overwrite_years(M.participation(txn, eng), state_dir, "monthly_participation")
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        years = I.append_totals(changed, state_dir, "counts", batch_id)
+        if years:
+            txn = M.summary_from_counts(_stored(spark, state_dir, "resale", years), ["month"])
+            eng = M.engagements_from_counts(_stored(spark, state_dir, "agent", years))
+            I.overwrite_years(M.participation(txn, eng), state_dir, "monthly_participation")
 
     return handle
 
 
 def _participation_stream(spark: SparkSession, resale_path: str, agent_path: str,
                           max_files: int | None) -> DataFrame:
-    resales = I.read_files(spark, resale_path, RESALE_FLATS, max_files)
-    agents = I.read_files(spark, agent_path, AGENT_RECORDS, max_files)
-    return _resale_events(resales).unionByName(_agent_events(agents))
+    resales = stream_feed(spark, resale_path, RESALE_FLATS, max_files)
+    agents = stream_feed(spark, agent_path, AGENT_RECORDS, max_files)
+    return _counts(_resale_events(resales).unionByName(_agent_events(agents)))
 
 
 def run_participation(spark: SparkSession, resale_path: str, agent_path: str, state_dir: str,
                       max_files: int | None = None) -> DataFrame:
     """Process every resale and agent-record file available now; return the table.
 
-    Run it again when more files arrive: the checkpoint skips files already
-    processed, and the years touched by new rows are recomputed and merged.
+    Paths ending in ``.csv`` hold headed CSV files. Run it again when more files arrive: the checkpoint skips
+    files already processed, and the years touched by new rows are recomputed and merged.
     """
     stream = _participation_stream(spark, resale_path, agent_path, max_files)
     I.run_available(stream, state_dir, participation_handler(state_dir))
@@ -107,7 +84,7 @@ def start_participation(spark: SparkSession, resale_path: str, agent_path: str,
                         every: str = "1 minute") -> StreamingQuery:
     """Keep monthly participation current continuously, checking for files ``every``."""
     stream = _participation_stream(spark, resale_path, agent_path, None)
-    return (stream.writeStream.foreachBatch(participation_handler(state_dir))
+    return (stream.writeStream.outputMode("update").foreachBatch(participation_handler(state_dir))
             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(processingTime=every).start())
 
 
@@ -126,14 +103,11 @@ def market_monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
 def resale_handler(state_dir: str):
     """foreachBatch handler keeping monthly resale counts and prices current."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        years = _store_batch(batch, batch_id, state_dir, ["resale"])
-        if not years:
-            return
-        counts = I.touched(_parts(spark, state_dir, "resale_counts", batch_id), years)
-        I.overwrite_years(M.summary_from_counts(counts, ["month"], "resale_price", "_c"),
-                          state_dir, "resale_monthly")
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        years = I.append_totals(changed, state_dir, "counts", batch_id)
+        if years:
+            counts = _stored(changed.sparkSession, state_dir, "resale", years)
+            I.overwrite_years(M.summary_from_counts(counts, ["month"]), state_dir, "resale_monthly")
 
     return handle
 
@@ -141,7 +115,7 @@ def resale_handler(state_dir: str):
 def run_resale_monthly(spark: SparkSession, resale_path: str, state_dir: str,
                        max_files: int | None = None) -> DataFrame:
     """Monthly resale count, exact median and mean over all resale files so far."""
-    stream = _resale_events(I.read_files(spark, resale_path, RESALE_FLATS, max_files))
+    stream = _counts(_resale_events(stream_feed(spark, resale_path, RESALE_FLATS, max_files)))
     I.run_available(stream, state_dir, resale_handler(state_dir))
     return I.read_table(spark, state_dir, "resale_monthly", RESALE_SCHEMA)
 
@@ -154,15 +128,12 @@ def stream_resale_monthly(spark: SparkSession, root: str) -> DataFrame:
 def activity_handler(state_dir: str):
     """foreachBatch handler keeping per-agent monthly engagement counts current."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        named = batch.where(F.col("salesperson_reg_num").isNotNull())
-        years = _store_batch(named, batch_id, state_dir, ["agent"])
-        if not years:
-            return
-        counts = I.touched(_parts(spark, state_dir, "agent_counts", batch_id), years)
-        totals = counts.groupBy("month", "salesperson_reg_num").agg(F.sum("_c").cast("long").alias("engagements"))
-        I.overwrite_years(totals, state_dir, "agent_activity")
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        years = I.append_totals(changed, state_dir, "counts", batch_id)
+        if years:
+            counts = _stored(changed.sparkSession, state_dir, "agent", years)
+            I.overwrite_years(counts.select("month", "salesperson_reg_num", F.col("_c").alias("engagements")),
+                              state_dir, "agent_activity")
 
     return handle
 
@@ -170,11 +141,34 @@ def activity_handler(state_dir: str):
 def run_agent_activity(spark: SparkSession, agent_path: str, state_dir: str,
                        max_files: int | None = None) -> DataFrame:
     """Engagements per (month, agent) over all agent-record files so far."""
-    stream = _agent_events(I.read_files(spark, agent_path, AGENT_RECORDS, max_files))
-    I.run_available(stream, state_dir, activity_handler(state_dir))
+    events = _agent_events(stream_feed(spark, agent_path, AGENT_RECORDS, max_files))
+    I.run_available(_counts(events.where(F.col("salesperson_reg_num").isNotNull())), state_dir, activity_handler(state_dir))
     return I.read_table(spark, state_dir, "agent_activity", ACTIVITY_SCHEMA)
 
 
 def stream_agent_activity(spark: SparkSession, root: str) -> DataFrame:
     """Running engagement counts per agent and month over the agent-record stream."""
     return run_agent_activity(spark, feed_path(spark, root, "agent_records"), run_dir(spark, "stream_agent_activity"))
+
+
+def land_agent_records(spark: SparkSession, csv_path: str, state_dir: str, max_files: int | None = None,
+                       line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Add the agent records of all CSV files that have arrived at ``csv_path`` to one stored table.
+
+    Returns the typed records and the rows without a readable month, every cell of these as given. In typed
+    records, ``month`` takes the place of transaction_date. Empty cells are null. Each file is taken in once:
+    the table and its list of finished files are those of Spark's own file sink, so a stop loses or
+    repeats no row. Call it again when more files have arrived.
+    """
+    month = parse_month_abbrev("transaction_date")
+    names = AGENT_RECORDS.fieldNames()
+    given = stream_feed(spark, csv_path, AGENT_RECORDS, max_files, line_breaks)
+    kind = F.when(month.isNotNull(), "typed").otherwise("unreadable")
+    (given.select(month.alias("month"), kind.alias("kind"), *names).writeStream.format("parquet").partitionBy("kind")
+     .option("checkpointLocation", f"{state_dir}/checkpoint").option("path", f"{state_dir}/agent_records")
+     .trigger(availableNow=True).start().awaitTermination())
+    stored = I.read_if_present(spark, f"{state_dir}/agent_records")
+    if stored is None:
+        stored = spark.createDataFrame([], "month date, kind string, " + ", ".join(f"{c} string" for c in names))
+    typed = stored.where("kind = 'typed'").select("month", *[c for c in names if c != "transaction_date"])
+    return typed, stored.where("kind = 'unreadable'").select(*names)
