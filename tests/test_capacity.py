@@ -37,6 +37,7 @@ CASES = [
     (P.planning_update_grid, Q.PLANNING_UPDATE_GRID_SQL, ["subzone"]),
     (P.housing_projects_check, Q.HOUSING_PROJECTS_CHECK_SQL, ["project_name"]),
     (P.backtest_by_origin, Q.BACKTEST_BY_ORIGIN_SQL, ["subzone", "origin_year"]),
+    (P.capacity_plan_range, Q.CAPACITY_PLAN_RANGE_SQL, ["subzone", "year"]),
     (P.housing_effect_on_plan, Q.HOUSING_EFFECT_ON_PLAN_SQL, ["subzone"]),
     (P.housing_delivery_check, Q.HOUSING_DELIVERY_CHECK_SQL, ["subzone", "year"]),
     (P.fertility_trend, Q.FERTILITY_TREND_SQL, ["data_series", "year"]),
@@ -207,3 +208,48 @@ def test_smoothing_fit_names_flat_series(spark):
     got = {r["subzone"]: r for r in C.best_fits(pts).collect()}
     assert set(got) == {"flat", "moves"} and got["flat"]["method"] == "flat" and got["flat"]["sse"] is None
     assert got["moves"]["method"] == "damped" and got["moves"]["sse"] > 0
+
+
+def test_too_few_misses_give_no_range(spark):
+    # 19 misses of a step, made up by as many subzones, are just enough to leave out one in 20
+    series = {f"z{k}": [(2000 + t, 100.0 + k * (t % 3)) for t in range(13)] for k in range(19)}
+    enough = {r["step"]: r["miss"] for r in C.usual_misses(_points_df(spark, series)).collect()}
+    assert sorted(enough) == [1, 2, 3, 4, 5] and min(enough.values()) > 0
+    del series["z3"]
+    assert C.usual_misses(_points_df(spark, series)).count() == 0
+
+
+def test_reconciled_forecasts_equal_the_matrix_formula(spark):
+    rng = np.random.default_rng(6)
+    parts = [("A", "a"), ("A", "b"), ("B", "c"), ("B", "d"), ("B", "e"), ("C", "f")]
+    series = [("subzone", *p) for p in parts] + [("area", a, "All") for a in "ABC"] + [("total", "All", "All")]
+    sums = np.array([[level == "total" or (level == "area" and area == a) or (area, zone) == (a, z) for a, z in parts]
+                     for level, area, zone in series], float)
+    base = rng.uniform(0, 50, len(series))
+    base[0] = 0.0
+    weight = np.diag(1 / np.maximum(base, 1))
+    want = sums @ np.linalg.solve(sums.T @ weight @ sums, sums.T @ weight @ base)
+    agreed = sums @ np.arange(1.0, 7)
+    rows = [(*s, 2025, float(v)) for s, v in zip(series, base)] + [(*s, 2026, float(v)) for s, v in zip(series, agreed)]
+    got = C.reconciled(spark.createDataFrame(rows, "level string, planning_area string, subzone string, year int, base_forecast double"))
+    found = {(r[0], r[1], r[2], r[3]): r["demand_children_fc"] for r in got.collect()}
+    assert [found[(*s, 2025)] for s in series] == pytest.approx(want) and [found[(*s, 2026)] for s in series] == pytest.approx(agreed)
+
+
+def test_parts_are_filled_and_reach_the_last_year(spark):
+    rows = [("A", "a", 2010, 4.0), ("A", "a", 2013, 10.0), ("A", "a", 2020, 3.0), ("A", "gone", 2010, 1.0), ("A", "gone", 2019, 1.0),
+            ("A", "new", 2014, 1.0), ("A", "new", 2020, 1.0), ("A", "just", 2013, 2.0), ("A", "just", 2020, 2.0)]
+    got = C.filled_parts(spark.createDataFrame(rows, "planning_area string, subzone string, year int, demand_children double"))
+    values = {(r["subzone"], r["year"]): r["demand_children"] for r in got.collect()}
+    assert {z for z, _ in values} == {"a", "just"} and len(values) == 11 + 8
+    assert [values["a", y] for y in (2010, 2011, 2012, 2013, 2014, 2020)] == pytest.approx([4, 6, 8, 10, 9, 3])
+
+
+def test_reconciled_forecast_adds_up(spark, mid_dir):
+    got = P.reconciled_forecast(spark, mid_dir).toPandas()
+    level = {name: rows for name, rows in got.groupby("level")}
+    areas = level["area"].set_index(["planning_area", "year"])["demand_children_fc"]
+    total = level["total"].set_index("year")["demand_children_fc"]
+    assert not got.duplicated(["level", "planning_area", "subzone", "year"]).any() and len(total) == 5
+    assert level["subzone"].groupby(["planning_area", "year"])["demand_children_fc"].sum().to_dict() == pytest.approx(areas.to_dict())
+    assert areas.groupby("year").sum().to_dict() == pytest.approx(total.to_dict())

@@ -251,11 +251,11 @@ def test_repeat_sales_index_equals_a_dense_fit(spark):
     rows = []
     for block in range(60):
         for month in rng.integers(1, 10, rng.integers(1, 5)):
-            rows.append((f"2020-{month:02d}", str(block), float(np.exp(12 + 0.03 * month + 0.1 * block + rng.normal(0, 0.05)))))
-    rows += [("2020-11", "x", 10.0), ("2020-12", "x", 20.0), ("junk", "x", 9.0), ("2020-10", "x", None)]
-    got = R.repeat_sales_index(spark.createDataFrame(rows, "month string, block string, resale_price double"), ["block"]).orderBy("month").collect()
+            rows.append((f"2020-{month:02d}", str(block), float(np.exp(12 + 0.03 * month + 0.1 * block + rng.normal(0, 0.05))), 1.0))
+    rows += [("2020-11", "x", 10.0, 1.0), ("2020-12", "x", 20.0, 1.0), ("junk", "x", 9.0, 1.0), ("2020-10", "x", 9.0, 0.0)]
+    got = R.repeat_sales_index(spark.createDataFrame(rows, "month string, block string, resale_price double, floor_area_sqm double"), ["block"]).orderBy("month").collect()
     sales = {}
-    for month, block, price in rows[:-4]:
+    for month, block, price, _ in rows[:-4]:
         sales.setdefault(block, {}).setdefault(int(month[5:]), []).append(np.log(price))
     design, moves = [], []
     for found in sales.values():
@@ -267,4 +267,4 @@ def test_repeat_sales_index_equals_a_dense_fit(spark):
     assert [r["price_index"] for r in got[1:-2]] == pytest.approx(100 * np.exp(level)) and got[0]["price_index"] == 100
     assert [r["pairs"] for r in got] == [*np.abs(design).sum(axis=0)[first - 1:], 1, 1]
     assert [r["price_index"] for r in got[-2:]] == [None, None]
-    assert R.repeat_sales_index(spark.createDataFrame([], "month string, block string, resale_price double"), ["block"]).count() == 0
+    assert R.repeat_sales_index(spark.createDataFrame([], "month string, block string, resale_price double, floor_area_sqm double"), ["block"]).count() == 0

@@ -19,7 +19,8 @@ from urbanlens.functions.numbers import to_count, to_number, to_whole, units_req
 from urbanlens.functions.periods import parse_year_month
 from urbanlens.functions.text import WHITESPACE_CLASS, strip_or_null, strip_ws
 from urbanlens.operators import smoothing as S
-from urbanlens.operators.stats import attach_row
+from urbanlens.operators.stats import attach_row, ranked_value_counts, value_counts
+from urbanlens.session import checkpointed
 from urbanlens.sources.tables import POPULATION_LABELS
 from urbanlens.sources.wide import stack_extracts
 
@@ -178,30 +179,110 @@ def backtest_fixed(points: DataFrame, holdout: int = HOLDOUT, min_rows: int = MI
     return _fixed_scores(_split_points(points, holdout, min_rows), holdout, ["subzone"], params)
 
 
-def _fixed_scores(split: DataFrame, holdout: int, keys: Sequence[str], params: dict | None = None) -> DataFrame:
+def _fixed_values(split: DataFrame, holdout: int, keys: Sequence[str], params: dict | None = None) -> DataFrame:
+    """(keys..., test, forecasts): what fixed parameters forecast from each ``train``, step by step."""
     p = {**S.FIXED, **(params or {})}
     df = split.select(
         *keys, "test", S.fixed_state(F.col("train"), p["alpha"], p["beta"], p["phi"]).alias("_s"),
         S.is_flat(F.col("train")).alias("_flat"), F.element_at("train", -1)["value"].alias("_last"))
     fcs = F.transform(F.sequence(F.lit(1), F.lit(holdout)), lambda h: S.forecast_value(
         F.col("_s.l"), F.col("_s.b"), p["phi"], h, F.col("_flat"), F.col("_last")))
-    return _scores(df, fcs, holdout, keys)
+    return df.select(*keys, "test", fcs.alias("forecasts"))
 
 
-def backtest_by_origin(points: DataFrame, holdout: int = HOLDOUT, min_train: int = MIN_SPAN) -> DataFrame:
-    """Accuracy of the fixed-parameter forecast from every origin that leaves enough rows on both sides.
+def _fixed_scores(split: DataFrame, holdout: int, keys: Sequence[str], params: dict | None = None) -> DataFrame:
+    return _scores(_fixed_values(split, holdout, keys, params), F.col("forecasts"), holdout, keys)
 
-    One row per subzone and origin: the first ``train_rows`` observed rows are
-    learned from, the next ``holdout`` are forecast. The latest origin equals ``backtest_fixed``.
-    """
+
+def _origins(points: DataFrame, holdout: int, min_train: int) -> DataFrame:
+    """Every way to part a subzone's rows into ``min_train`` or more to learn from and ``holdout`` to test."""
     n = F.size("points")
     origins = points.where(n >= min_train + holdout).select(
         "subzone", "points", F.explode(F.sequence(F.lit(min_train), n - holdout)).alias("train_rows"))
-    split = origins.select(
+    return origins.select(
         "subzone", F.element_at("points", F.col("train_rows"))["year"].alias("origin_year"), "train_rows",
         F.slice("points", 1, F.col("train_rows")).alias("train"),
         F.slice("points", F.col("train_rows") + 1, holdout).alias("test"))
-    return _fixed_scores(split, holdout, ["subzone", "origin_year", "train_rows"])
+
+
+def backtest_by_origin(points: DataFrame, holdout: int = HOLDOUT, min_train: int = MIN_SPAN) -> DataFrame:
+    """Accuracy of the fixed-parameter forecast from every origin that leaves enough rows on both sides.
+
+    One row per subzone and origin: the first ``train_rows`` observed rows are
+    learned from, the next ``holdout`` are forecast. The latest origin equals ``backtest_fixed``.
+    """
+    return _fixed_scores(_origins(points, holdout, min_train), holdout, ["subzone", "origin_year", "train_rows"])
+
+
+def usual_misses(points: DataFrame, holdout: int = HOLDOUT, min_train: int = MIN_SPAN, outside: int = 20) -> DataFrame:
+    """How far past forecasts missed at each step, all but one in ``outside`` of them: (step, miss).
+
+    A miss is relative to the forecast, or absolute where that is below 1. Misses of all
+    subzones and origins count alike. The bound also covers the next, unseen miss at that rate (split
+    conformal prediction); a step with too few misses for that has no row.
+    """
+    tested = _fixed_values(_origins(points, holdout, min_train), holdout, ["subzone"])
+    pairs = tested.select(F.posexplode(F.arrays_zip(F.transform("test", lambda p: p["value"]).alias("a"), F.col("forecasts").alias("f"))))
+    misses = pairs.select((F.col("pos") + 1).alias("step"),
+                          (F.abs(F.col("col.a") - F.col("col.f")) / F.greatest(F.lit(1.0), "col.f")).alias("miss"))
+    ranked = ranked_value_counts(checkpointed(value_counts(misses, ["step"], "miss")), ["step"], "miss")
+    last = F.expr(f"_n - (_n + 1) div {outside}")
+    return ranked.where((F.col("_lo") <= last) & (last < F.col("_hi"))).select("step", "miss")
+
+
+def demand_range(adjusted: DataFrame, misses: DataFrame, last_year: DataFrame, baseline: DataFrame, size: int = CENTRE_SIZE) -> DataFrame:
+    """Each forecast year's demand and centres with the range that the usual misses leave.
+
+    ``adjusted`` holds forecasts and the uplift from housing, which is taken as certain. Steps without a usual miss have no range.
+    """
+    rows = (attach_row(adjusted, last_year).withColumn("step", F.col("year") - F.col("last_year_all"))
+            .join(F.broadcast(misses), "step", "left"))
+    fc, up, off = F.col("demand_children_fc"), F.col("bto_demand_uplift"), F.col("miss") * F.greatest(F.lit(1.0), "demand_children_fc")
+    ends = {"low": F.when(off.isNotNull(), F.greatest(fc - off, F.lit(0.0)) + up), "plan": fc + up, "high": fc + off + up}
+    now = baseline.select("subzone", F.col("required_centres_hist").alias("centres_now"))
+    return (rows.select("subzone", "year", *[c.alias(f"demand_{name}") for name, c in ends.items()]).join(now, "subzone", "left")
+            .select("subzone", "year", *[f"demand_{name}" for name in ends], "centres_now",
+                    *[units_required(F.col(f"demand_{name}"), size).alias(f"centres_{name}") for name in ends]))
+
+
+def filled_parts(cohort: DataFrame, least_history: int = MIN_SPAN) -> DataFrame:
+    """Demand per (planning_area, subzone, year) without gaps, for pairs that reach from long enough ago to the last year.
+
+    Missing years lie on the straight line between the years around them.
+    """
+    part = Window.partitionBy("planning_area", "subzone")
+    rows = attach_row(cohort, cohort.agg(F.max("year").alias("_last"))).select(
+        "planning_area", "subzone", F.col("year").cast("int").alias("year"), F.col("demand_children").alias("v"),
+        F.lead("year").over(part.orderBy("year")).alias("_next"), F.lead("demand_children").over(part.orderBy("year")).alias("_v"),
+        (F.max("year").over(part) == F.col("_last")) & (F.min("year").over(part) <= F.col("_last") - least_history + 1)).toDF(
+        "planning_area", "subzone", "year", "v", "_next", "_v", "_kept")
+    share = (F.col("_year") - F.col("year")) / (F.col("_next") - F.col("year"))
+    return (rows.where("_kept").withColumn("_year", F.explode(F.expr("sequence(year, greatest(year, int(coalesce(_next, year)) - 1))")))
+            .select("planning_area", "subzone", F.col("_year").alias("year"),
+                    F.when(F.col("_year") == F.col("year"), F.col("v")).otherwise(F.col("v") + share * (F.col("_v") - F.col("v")))
+                    .alias("demand_children")))
+
+
+def reconciled(base: DataFrame) -> DataFrame:
+    """Forecasts of subzones, areas and the whole that add up, as near to ``base_forecast`` as can be.
+
+    ``base`` holds (level, planning_area, subzone, year, base_forecast). Squared changes are weighed by
+    1 / max(1, base_forecast). The least-squares solution of such a tree takes three sums: what the subzones of an area
+    exceed it by is shared between them and the area, and what the areas exceed the total by is shared likewise.
+    """
+    b, w = F.col("base_forecast"), F.greatest(F.lit(1.0), "base_forecast")
+    area, year = Window.partitionBy("planning_area", "year"), Window.partitionBy("year")
+    of = lambda level, value: F.when(F.col("level") == level, value)
+    rows = base.select("*", w.alias("_w"), F.sum(of("subzone", b)).over(area).alias("_parts"), F.sum(of("subzone", w)).over(area).alias("_s"),
+                       F.sum(of("area", b)).over(area).alias("_area"), F.sum(of("area", w)).over(area).alias("_wa"))
+    give = F.col("_wa") / (F.col("_wa") + F.col("_s"))
+    met = F.col("_area") + give * (F.col("_parts") - F.col("_area"))
+    total = lambda value: F.sum(value).over(year)
+    rows = rows.withColumn("_top", (total(of("area", met)) - total(of("total", b))) / (
+        total(of("total", F.col("_w"))) + total(of("area", give * F.col("_s")))))
+    apart = (F.col("_parts") - F.col("_area") - F.col("_s") * F.col("_top")) / (F.col("_wa") + F.col("_s"))
+    change = of("subzone", -(apart + F.col("_top"))).when(F.col("level") == "area", apart).otherwise(F.col("_top"))
+    return rows.select(*base.columns, (b + F.col("_w") * change).alias("demand_children_fc"))
 
 
 def best_fits(points: DataFrame, min_span: int = MIN_SPAN) -> DataFrame:

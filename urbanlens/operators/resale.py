@@ -16,8 +16,8 @@ from urbanlens.operators.stats import attach_row
 from urbanlens.session import checkpointed
 
 BAND_YEARS = 10
-# what tells one flat from the others in the feed
-FLAT = ["town", "street_name", "block", "flat_type", "storey_range", "floor_area_sqm", "flat_model", "lease_commence_date"]
+# the feed has no unit numbers: flats of one type, built in one year on one street, are taken for alike
+DEVELOPMENT = ["town", "street_name", "lease_commence_date", "flat_type"]
 _STOREYS = "^([0-9]+) TO ([0-9]+)$"
 _LEASE = "(?i)^([0-9]+) +years?( +([0-9]+) +months?)?$"
 _LEASE_YEARS = r"(?i)^([0-9]+)\s*years?\b"
@@ -126,18 +126,18 @@ def price_index(resales: DataFrame, alpha: float = 1.0) -> DataFrame:
         "month", F.col("n").alias("sales"), (100 * F.exp(F.col("effect") - F.col("base"))).alias("price_index"))
 
 
-def repeat_sales_index(resales: DataFrame, flat: Sequence[str] = FLAT) -> DataFrame:
-    """Monthly price index from flats sold more than once; the first month with such a sale is 100.
+def repeat_sales_index(resales: DataFrame, alike: Sequence[str] = DEVELOPMENT) -> DataFrame:
+    """Monthly index of prices per square metre from successive sales of alike flats; the first month with one is 100.
 
-    A flat's sales of one month count as one at their mean log price. Each pair of successive sales says how
+    Alike flats' sales of one month count as one at their mean log price. Each pair of successive sales says how
     far the price level moved between two months, and the index is the least-squares fit to all pairs. These are
     summed per pair of months before the fit, so its size depends on the length of the history alone.
     Returns month, ``pairs``, the pairs with a sale in that month, and ``price_index``,
     null where no chain of pairs leads to the first month.
     """
-    sales = (resales.select(*flat, parse_year_month("month").alias("month"), F.log("resale_price").alias("price"))
-             .where("price is not null and month is not null").groupBy(*flat, "month").agg(F.avg("price").alias("price")))
-    before = Window.partitionBy(*flat).orderBy("month")
+    sales = (resales.where("resale_price > 0 and floor_area_sqm > 0").select(*alike, parse_year_month("month").alias("month"), F.log(F.col("resale_price") / F.col("floor_area_sqm")).alias("price"))
+             .where("price is not null and month is not null").groupBy(*alike, "month").agg(F.avg("price").alias("price")))
+    before = Window.partitionBy(*alike).orderBy("month")
     moves = (sales.select(F.lag("month").over(before).alias("bought"), F.col("month").alias("sold"),
                           (F.col("price") - F.lag("price").over(before)).alias("change")).where("bought is not null")
              .groupBy("bought", "sold").agg(F.count("*").alias("n"), F.sum("change").alias("change")).toPandas())

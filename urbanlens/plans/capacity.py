@@ -191,6 +191,29 @@ def latest_baseline(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_baseline(_points(_series(spark, root)))
 
 
+def capacity_plan_range(spark: SparkSession, root: str) -> DataFrame:
+    """Each subzone's yearly need for centres, with a range from how far past forecasts missed."""
+    series = _series(spark, root)
+    points = checkpointed(_points(series))
+    last = series.agg(F.max("year").cast("int").alias("last_year_all"))
+    plan = C.adjust(C.fixed_forecasts(points), _uplift(_projects(spark, root), series))
+    return C.demand_range(plan, C.usual_misses(points), last, C.latest_baseline(points))
+
+
+def reconciled_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Demand forecasts of subzones, planning areas and the whole country that add up."""
+    parts = checkpointed(C.filled_parts(checkpointed(cohort_demand(spark, root))))
+    every = F.lit("All")
+    names = {"subzone": (F.col("planning_area"), F.col("subzone")), "area": (F.col("planning_area"), every), "total": (every, every)}
+    level = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), a.alias("planning_area"), z.alias("subzone")) for k, (a, z) in names.items()]))
+    # the forecasts' key is a whole series here, whatever its level
+    series = parts.select(level.alias("subzone"), "year", "demand_children").groupBy("subzone", "year").agg(
+        F.sum("demand_children").alias("demand_children"))
+    base = C.fixed_forecasts(_points(checkpointed(series)))
+    return C.reconciled(base.select("subzone.level", "subzone.planning_area", "subzone.subzone", "year",
+                                    F.col("demand_children_fc").alias("base_forecast")))
+
+
 def plan_table(points: DataFrame, forecasts: DataFrame, uplift: DataFrame, horizon: int = C.HORIZON,
                size: int = C.CENTRE_SIZE, cumulative: bool = False) -> DataFrame:
     """Plan-year demand, centres now and then and their difference per forecast subzone.

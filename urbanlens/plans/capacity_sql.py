@@ -265,15 +265,33 @@ _ORIGIN_POINTS = f"""
 SELECT o.subzone || '/' || o.k AS subzone, r.year, r.v FROM ({_ORIGINS}) o JOIN ({_RANKED}) r ON r.subzone = o.subzone AND r.rn <= o.k
 """
 
+_ORIGIN_PAIRS = f"""
+WITH o AS ({_ORIGINS}), t AS ({_RANKED}), s AS ({smoothing_sql(_ORIGIN_POINTS)})
+SELECT o.subzone, o.k, t.rn - o.k AS step, t.v AS a, {_fc('(t.rn - o.k)')} AS f
+FROM o JOIN t ON t.subzone = o.subzone AND t.rn BETWEEN o.k + 1 AND o.k + 5 JOIN s ON s.subzone = o.subzone || '/' || o.k
+"""
+
 BACKTEST_BY_ORIGIN_SQL = f"""
-WITH o AS ({_ORIGINS}), t AS ({_RANKED}), s AS ({smoothing_sql(_ORIGIN_POINTS)}),
-pairs AS (
-  SELECT o.subzone, o.k, t.v AS a, {_fc('(t.rn - o.k)')} AS f
-  FROM o JOIN t ON t.subzone = o.subzone AND t.rn BETWEEN o.k + 1 AND o.k + 5 JOIN s ON s.subzone = o.subzone || '/' || o.k
-)
 SELECT p.subzone, CAST(any_value(t.year) AS INT) AS origin_year, k AS train_rows,
        avg(abs(a - f) / greatest(1.0, abs(a))) AS mape, avg(a) AS avg_demand_test, avg(f) AS avg_demand_fc
-FROM pairs p JOIN t ON t.subzone = p.subzone AND t.rn = p.k GROUP BY p.subzone, k
+FROM ({_ORIGIN_PAIRS}) p JOIN ({_RANKED}) t ON t.subzone = p.subzone AND t.rn = p.k GROUP BY p.subzone, k
+"""
+
+_CENTRES = "CAST(ceil(round({} / 100.0, 9)) AS BIGINT)"
+
+CAPACITY_PLAN_RANGE_SQL = f"""
+WITH m AS (SELECT step, abs(a - f) / greatest(1.0, f) AS miss FROM ({_ORIGIN_PAIRS})),
+r AS (SELECT *, row_number() OVER (PARTITION BY step ORDER BY miss) AS rn, count(*) OVER (PARTITION BY step) AS n FROM m),
+q AS (SELECT step, min(miss) AS q FROM r WHERE 20 * rn >= 19 * (n + 1) GROUP BY step),
+d AS (
+  SELECT a.subzone, a.year, demand_children_fc + bto_demand_uplift AS demand_plan,
+         CASE WHEN q IS NOT NULL THEN greatest(demand_children_fc - q * greatest(1.0, demand_children_fc), 0.0) + bto_demand_uplift END AS demand_low,
+         demand_children_fc + q * greatest(1.0, demand_children_fc) + bto_demand_uplift AS demand_high
+  FROM ({ADJUSTED_FORECAST_SQL}) a LEFT JOIN q ON q.step = a.year - (SELECT max(year) FROM ({DEMAND_SERIES_SQL}))
+)
+SELECT d.*, l.required_centres_hist AS centres_now, {_CENTRES.format('demand_low')} AS centres_low,
+       {_CENTRES.format('demand_plan')} AS centres_plan, {_CENTRES.format('demand_high')} AS centres_high
+FROM d LEFT JOIN ({LATEST_BASELINE_SQL}) l ON l.subzone = d.subzone
 """
 
 HOUSING_EFFECT_ON_PLAN_SQL = f"""

@@ -199,7 +199,7 @@ def resale_price_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly price index from successive sales of the same flats."""
+    """Monthly price index from successive sales of alike flats in the same development."""
     return R.repeat_sales_index(read_table(spark, root, "resale_flats"))
 
 
