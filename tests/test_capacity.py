@@ -253,3 +253,65 @@ def test_reconciled_forecast_adds_up(spark, mid_dir):
     assert not got.duplicated(["level", "planning_area", "subzone", "year"]).any() and len(total) == 5
     assert level["subzone"].groupby(["planning_area", "year"])["demand_children_fc"].sum().to_dict() == pytest.approx(areas.to_dict())
     assert areas.groupby("year").sum().to_dict() == pytest.approx(total.to_dict())
+
+
+def _smoothed(series, alpha, beta, phi, level, trend, steps=5):
+    """Errors and forecasts of one series, year by year."""
+    values, errors = dict(series), []
+    for year in range(series[0][0], series[-1][0] + 1):
+        expected = level + phi * trend
+        error = values.get(year, expected) - expected
+        if year in values:
+            errors.append(error)
+        level, trend = expected + alpha * error, phi * trend + alpha * beta * error
+    return np.array(errors), [max(0.0, level + sum(phi ** k for k in range(1, h + 1)) * trend) for h in range(1, steps + 1)]
+
+
+def _histories(spark, folder):
+    rows = P.demand_series(spark, folder).toPandas().sort_values("year")
+    return {name: list(zip(group["year"], group["demand_children"])) for name, group in rows.groupby("subzone")}
+
+
+def test_fitted_forecasts_and_plan_equal_a_plain_loop(spark, mid_dir):
+    series = _histories(spark, mid_dir)
+    last = max(year for points in series.values() for year, _ in points)
+    found = P.forecast_fitted(spark, mid_dir).toPandas()
+    ahead = {}
+    for name, rows in found.groupby("subzone"):
+        points, fit = series[name], rows.iloc[0]
+        flat = np.std([v for _, v in points]) < 1e-6
+        errors, want = _smoothed(points, fit["alpha"], fit["beta"], fit["phi"], fit["initial_level"], fit["initial_trend"])
+        want = [points[-1][1]] * 5 if flat else want
+        assert rows.sort_values("step")["demand_children_fc"].tolist() == pytest.approx(want, rel=1e-6, abs=1e-6)
+        assert flat or fit["sse"] == pytest.approx(float(errors @ errors), rel=1e-6, abs=1e-6)
+        ahead[name] = want[-1]
+    assert ahead.keys() == {name for name, points in series.items() if points[-1][0] - points[0][0] >= 7}
+
+    uplift = {(r["subzone"], r["year"]): r["bto_demand_uplift"] for r in P.project_uplift(spark, mid_dir).collect()}
+    centres = lambda demand: int(np.ceil(round(demand / 100, 9)))
+    plan = {name: (demand + uplift.get((name, last + 5), 0.0), centres(series[name][-1][1])) for name, demand in ahead.items()}
+    order = sorted(plan, key=lambda name: (plan[name][1] - centres(plan[name][0]), -centres(plan[name][0]), name))
+    got = {r["subzone"]: r for r in P.capacity_plan(spark, mid_dir).collect()}
+    assert got.keys() == plan.keys()
+    for rank, name in enumerate(order, 1):
+        row = got[name]
+        assert row["demand_children_plan"] == pytest.approx(plan[name][0], rel=1e-6, abs=1e-6)
+        assert (row["priority_rank"], row["required_centres_plan"], row["required_centres_hist"]) == (
+            rank, centres(plan[name][0]), plan[name][1])
+
+
+def test_fitted_backtest_equals_a_plain_loop(spark, mid_dir):
+    series = _histories(spark, mid_dir)
+    got = P.backtest_fitted(spark, mid_dir).collect()
+    assert {r["subzone"] for r in got} == {name for name, points in series.items() if len(points) >= 13}
+    for r in got:
+        points = series[r["subzone"]]
+        train, test = points[:-5], [v for _, v in points[-5:]]
+        parameters = r["alpha"], r["beta"], r["phi"]
+        # errors are affine in the starting level and trend
+        at = [_smoothed(train, *parameters, *start)[0] for start in ((0, 0), (1, 0), (0, 1))]
+        start = np.linalg.lstsq(np.stack([at[1] - at[0], at[2] - at[0]], axis=1), -at[0], rcond=None)[0]
+        ahead = _smoothed(train, *parameters, *start)[1]
+        if np.std([v for _, v in train]) < 1e-6:
+            ahead = [train[-1][1]] * 5
+        assert r["mape"] == pytest.approx(np.mean([abs(a - f) / max(1, abs(a)) for a, f in zip(test, ahead)]), rel=1e-5, abs=1e-6)

@@ -190,3 +190,44 @@ def test_ingest_keeps_unreadable_rounds_as_given(spark, tmp_path):
     bad = {(r["month"], r["bidding_no"]) for r in spark.read.parquet(paths["quarantine"]).collect()}
     assert bad == {("2020-01", "first"), ("Jan 2020", "2")}
     assert [r["bidding_no"] for r in spark.read.parquet(paths["rounds"]).collect()] == [1]
+
+
+def test_blind_forecast_equals_a_plain_loop(spark, mid_dir):
+    raw = spark.read.parquet(f"{mid_dir}/auction_results.parquet")
+    rounds = A.consolidate_rounds(raw, None).where("quota > 0 and bids_received > 0 and premium > 0")
+    matrix = A.time_split(A.model_matrix(A.quarterly_supply(A.round_features(rounds))))
+    rows = matrix.toPandas().sort_values("month")
+    models = {m["vehicle_class"]: (m["intercept"], np.array(m["coefficients"])) for m in P.fit_models(matrix).collect()}
+    premiums = {k: list(zip(g["month"], g["premium"])) for k, g in
+                rounds.toPandas().sort_values("month").groupby(["vehicle_class", "bidding_no"])}
+    want = {}
+    for (name, number), group in rows.groupby(["vehicle_class", "bidding_no"]):
+        train = group[group["split"] == "train"]
+        if not len(train):
+            continue
+        base, prices = train.iloc[-1], dict(premiums[name, number])
+        for _, row in group[group["split"] == "test"].iterrows():
+            before = [m for m, _ in premiums[name, number] if m < row["month"]]
+            row = row.copy()
+            row["log_price_lag_1"], row["log_price_lag_2"] = np.log(prices[before[-1]]), np.log(prices[before[-2]])
+            row["log_bids_received"] = base["log_bids_received"]
+            b0, b = models[name]
+            prices[row["month"]] = float(np.exp(b0 + row[A.FEATURES].to_numpy(float) @ b))
+            want[name, number, row["month"]] = (row["premium"], prices[row["month"]], base["premium"])
+    got = {(r["vehicle_class"], r["bidding_no"], r["month"]): tuple(r)[3:] for r in P.blind_price_forecast(spark, mid_dir).collect()}
+    assert got.keys() == want.keys() and len(got) > 20
+    for key, values in got.items():
+        assert values == pytest.approx(want[key], rel=1e-6)
+
+
+def test_blind_forecast_ignores_prices_and_bids_of_the_test_period(spark, mid_dir):
+    raw = spark.read.parquet(f"{mid_dir}/auction_results.parquet")
+    rounds = A.consolidate_rounds(raw).where("quota > 0 and bids_received > 0 and premium > 0")
+
+    def forecast(table):
+        matrix = A.time_split(A.model_matrix(A.quarterly_supply(A.round_features(table))))
+        return {tuple(r)[:3]: r["predicted_price"] for r in P.blind_forecast(matrix, P.fit_models(matrix)).collect()}
+
+    late = F.col("month") >= F.lit("2024-01-01").cast("date")
+    other = rounds.withColumns({c: F.when(late, F.col(c) * 3 + F.month("month")).otherwise(F.col(c)) for c in ("premium", "bids_received")})
+    assert forecast(rounds) == pytest.approx(forecast(other), rel=1e-9)

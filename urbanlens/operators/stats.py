@@ -154,16 +154,25 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), split: bool = Tr
     """count, mean, sample std, min, quartiles and max of the non-null values.
 
     Without groups there is always one row; with no values the count is 0 and
-    the other figures are null. ``split`` is passed to the quantiles.
+    the other figures are null. All of them come from the counts of distinct values, so ``df`` is read once.
+    ``split`` is passed to the quantiles.
     """
     by = list(by)
-    moments = df.groupBy(*by).agg(
-        F.count(value).alias("count"), F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
-        F.max(value).alias("max"))
-    qs = exact_quantiles(df, by, value, [0.25, 0.5, 0.75], ["p25", "p50", "p75"], split=split)
+    counts = checkpointed(df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+    known = counts.where(F.col(value).isNotNull())
+    v, c = F.col(value), F.when(F.col(value).isNotNull(), F.col("_c"))
+    moments = counts.groupBy(*by).agg(F.coalesce(F.sum(c), F.lit(0)).alias("count"), (F.sum(v * c) / F.sum(c)).alias("mean"),
+                                      F.min(v).alias("min"), F.max(v).alias("max"))
+    # deviations are summed around the mean, as sums of squares would lose digits
+    mean = moments.select(*by, F.col("mean").alias("_mean"))
+    around = join_null_safe(known, mean, by) if by else attach_row(known, mean)
+    spread = around.groupBy(*by).agg(F.sqrt(F.sum(F.col("_c") * (v - F.col("_mean")) ** 2) / F.nullif(F.sum("_c") - 1, F.lit(0))).alias("std"))
+    ranked = ranked_value_counts(known, by, value, split)
+    names, probs = ["p25", "p50", "p75"], [0.25, 0.5, 0.75]
+    qs = finish_quantiles(ranked.groupBy(*by).agg(*quantile_aggs(value, probs, names)), probs, names).drop("_n")
+    qs = join_null_safe(qs, spread, by) if by else attach_row(qs, spread)
     if by:
-        out = moments.join(qs, by, "left")
+        out = join_null_safe(moments, qs, by, "left")
     else:
         # Both sides hold at most one row.
         key = "_attach_key"

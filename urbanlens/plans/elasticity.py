@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlens.functions.numbers import clip, to_whole
@@ -100,24 +100,58 @@ def bootstrap_elasticity(matrix: DataFrame, replicates: int = 300, seed: int = 2
     """Base elasticity with a percentile interval from block-bootstrap refits.
 
     Each class's training rows are reduced once to cross-product sums per
-    quarter; a replicate's fit uses the weighted total of those sums.
+    quarter. The base fit uses their total, a replicate's fit a weighted one.
     """
     train = matrix.where(F.col("split") == "train")
-    numbered, weights = resample_weights(matrix, replicates, seed)
-    blocks = R.gram_sums(train, [*BY, "quarter"], A.FEATURES, A.TARGET).join(
-        numbered.select(*BY, "quarter", "block_index"), [*BY, "quarter"])
-    sums = B.replicate_sums(blocks, weights, BY, R.sum_columns(len(A.FEATURES)))
+    columns = R.sum_columns(len(A.FEATURES))
+    quarters = checkpointed(R.gram_sums(train, [*BY, "quarter"], A.FEATURES, A.TARGET))
+    numbered = B.number_blocks(quarters, BY, "quarter")
+    blocks = quarters.join(numbered.select(*BY, "quarter", "block_index"), [*BY, "quarter"])
+    sums = B.replicate_sums(blocks, B.block_weights(numbered, BY, replicates, seed), BY, columns)
     fits = R.fit_from_sums(sums, [*BY, "replicate"], len(A.FEATURES), alpha)
     idx = A.FEATURES.index("log_quarter_quota")
     draws = fits.select(*BY, "replicate", F.col("coefficients")[idx].alias("e"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     # ``replicates`` draws per class: bounded by construction.
     ci = exact_quantiles(draws, BY, "e", [lo, hi], ["ci_low", "ci_high"], count_name="replicates", split=False)
-    base = elasticities(R.fit_ridge(train, BY, A.FEATURES, A.TARGET, alpha))
+    whole = quarters.groupBy(*BY).agg(*[F.sum(c).alias(c) for c in columns])
+    base = elasticities(R.fit_from_sums(whole, BY, len(A.FEATURES), alpha))
     return base.join(ci, BY, "left").select(*BY, "elasticity", "ci_low", "ci_high",
                                              F.col("replicates").cast("long"))
 
 
+def blind_forecast(matrix: DataFrame, models: DataFrame) -> DataFrame:
+    """Test-period prices forecast without the prices and bids of that period.
+
+    Each forecast takes the place of its round's price in the later rounds' lags, and bids stay at those of the
+    base row, the latest training row with the same round number. Classes and round numbers without one have no
+    forecast. ``carried_price`` is the base row's price. A test period is a few rounds, folded one by one.
+    """
+    chain = [*BY, "bidding_no"]
+    log_lags = ["log_price_lag_1", "log_price_lag_2"]
+    base = matrix.where("split = 'train'").groupBy(*chain).agg(F.max_by(F.struct(
+        F.col("premium").alias("carried_price"), F.col("log_bids_received"), F.col("log_price").alias("_lag1"),
+        F.col("log_price_lag_1").alias("_lag2")), "month").alias("base"))
+    tests = (matrix.where("split = 'test'").drop("log_bids_received", *log_lags).join(base, chain).select("*", "base.*")
+             .join(models.select(*BY, "intercept", "coefficients"), BY)
+             .withColumns({c: F.lit(0.0) for c in log_lags}))
+    known = F.struct("month", "premium", R.linear_prediction(A.FEATURES).alias("known"))
+    runs = tests.groupBy(*chain).agg(F.sort_array(F.collect_list(known)).alias("rounds"),
+                                     *[F.first(c).alias(c) for c in ("carried_price", "_lag1", "_lag2", "coefficients")])
+    weight = [F.col("coefficients")[A.FEATURES.index(c)] for c in log_lags]
+
+    def step(state: Column, row: Column) -> Column:
+        price = row["known"] + weight[0] * state["lag1"] + weight[1] * state["lag2"]
+        one = F.struct(row["month"].alias("month"), row["premium"].alias("premium"), F.exp(price).alias("predicted_price"))
+        return F.struct(A.safe_log(F.exp(price)).alias("lag1"), state["lag1"].alias("lag2"),
+                        F.concat(state["found"], F.array(one)).alias("found"))
+
+    none = F.array().cast("array<struct<month: date, premium: double, predicted_price: double>>")
+    start = F.struct(F.col("_lag1").alias("lag1"), F.col("_lag2").alias("lag2"), none.alias("found"))
+    return (runs.select(*chain, "carried_price", F.inline(F.aggregate("rounds", start, step, lambda state: state["found"])))
+            .select(*A.KEYS, "premium", "predicted_price", "carried_price"))
+
+
 def rolling_elasticity(matrix: DataFrame, months: int = 60, alpha: float = 1.0) -> DataFrame:
     """Each class's quota elasticity refitted on every window of ``months`` calendar months.
 
@@ -203,6 +237,13 @@ def quota_elasticity_rolling(spark: SparkSession, root: str) -> DataFrame:
     return rolling_elasticity(split_matrix(_raw(spark, root)))
 
 
+def blind_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each class's last twelve months of prices, forecast without looking at them."""
+    rounds = A.consolidate_rounds(_raw(spark, root), classes=None).where("quota > 0 and bids_received > 0 and premium > 0")
+    matrix = checkpointed(A.time_split(A.model_matrix(A.quarterly_supply(checkpointed(A.round_features(rounds))))))
+    return blind_forecast(matrix, fit_models(matrix))
+
+
 def block_resample(spark: SparkSession, root: str, replicates: int = 300, seed: int = 23) -> DataFrame:
     """Bootstrap weights: times each training quarter is drawn per class and replicate."""
     numbered, weights = resample_weights(split_matrix(_raw(spark, root)), replicates, seed)
