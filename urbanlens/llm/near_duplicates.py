@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanlens.llm.components import connected
-from urbanlens.llm.rows import row_key
+from urbanlens.llm.rows import free_name, row_key
 from urbanlens.llm.words import mixed, slices, split_words, text_buffer, windows
 from urbanlens.session import checkpointed
 
@@ -187,6 +187,6 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     If no document of a group has an id, or several share the smallest, the row's key decides.
     """
-    kept = (near_duplicates(docs, id_col, text_col).where("kept").groupBy("group").agg(F.min("row").alias("_row"))
-            .select("_row"))
-    return docs.withColumn("_row", row_key(id_col, text_col)).join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+    key = free_name(docs, "_row")
+    kept = near_duplicates(docs, id_col, text_col).where("kept").groupBy("group").agg(F.min("row").alias(key)).select(key)
+    return docs.withColumn(key, row_key(id_col, text_col)).join(kept, key).dropDuplicates([key]).select(*docs.columns)

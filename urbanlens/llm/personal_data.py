@@ -15,10 +15,15 @@ characters from being tried again from its middle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanlens.llm.rows import row_key
+from urbanlens.llm.arrays import bound, running
+from urbanlens.llm.joins import join_spread
+from urbanlens.llm.rows import free_name, row_key
 from urbanlens.session import checkpointed
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -34,8 +39,9 @@ LOOSE = (r"(?<![\w.+@-])\(?[0-9](?:[ ().:/-]{0,2}[0-9]){5,24}(?!\w)"
 ROUNDS = 3
 CONFIDENCE = 0.8
 CONTEXT = 80
+PIECE = 4096
 
-_SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
+_SPAN = "struct<start: int, end: int, value: string, before: string>"
 
 
 def _found(text: Column, pattern: str, needed: str) -> Column:
@@ -43,18 +49,28 @@ def _found(text: Column, pattern: str, needed: str) -> Column:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(pair["gap"])
         end = start + F.char_length(pair["hit"])
-        one = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"),
-                       F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(one)).alias("spans"))
+        return end, F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"),
+                             F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
 
     pairs = F.filter(F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))),
                      lambda pair: pair["hit"].isNotNull())
-    none = F.array().cast(_SPAN)
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(needed), spans).otherwise(none)
+    return F.when(text.rlike(needed), running(pairs, F.lit(0), place, _SPAN)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+
+def _meets(spans: Column, other: Column) -> Column:
+    """Whether a span overlaps one of ``spans``, which are in order and apart: found by halving."""
+    def halve(state: Column, _: Column) -> Column:
+        middle = F.floor((state["low"] + state["high"]) / 2).cast("int")
+        before = F.coalesce(F.get(spans, middle)["end"] <= other["start"], F.lit(False))
+        return F.struct(F.when(before, F.least(middle + 1, state["high"])).otherwise(state["low"]).alias("low"),
+                        F.when(before, state["high"]).otherwise(middle).alias("high"))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + 1)).cast("int"))
+    first = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")), halve, lambda state: state["low"])
+    return F.coalesce(F.get(spans, first)["start"] < other["end"], F.lit(False))
 
 
 def _digits(value: Column) -> Column:
@@ -126,7 +142,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     columns = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"),
                           *[strict_spans(text, kind).alias(kind) for kind in KINDS],
                           _found(text, LOOSE, r"[0-9](?:[^0-9A-Za-z]{0,2}[0-9]){5}|[\[(]at[\])]").alias("loose"))
-    apart = F.filter("loose", lambda x: ~F.exists(F.concat(*KINDS), lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))
+    apart = F.filter("loose", lambda x: ~reduce(or_, [_meets(F.col(kind), x) for kind in KINDS]))
     found = checkpointed(columns.withColumn("loose", apart))
 
     def mentions(column: str, kind: Column) -> DataFrame:
@@ -138,7 +154,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known = loose
     for kind in KINDS:
         known = known.unionByName(mentions(kind, F.lit(kind)))
-    revealed = (loose.drop("kind").join(induced(known.select("value", "kind", "pattern")), "value")
+    revealed = (join_spread(loose.drop("kind"), induced(known.select("value", "kind", "pattern")), ["value"], ["row", "start"])
+                .where("kind is not null")
                 .select("row", F.struct(_order("kind").alias("rank"), "start", "end", "kind").alias("span")).distinct()
                 .groupBy("row").agg(F.collect_list("span").alias("more")))
     strict = F.concat(*map(_ranked, KINDS))
@@ -166,20 +183,26 @@ def redacted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     All rows and columns stay; null texts stay null. Where spans overlap, the one that starts first is named.
     """
+    key, found = free_name(docs, "_row"), free_name(docs, "_spans")
     spans = (personal_data(docs, id_col, text_col).where(F.size("spans") > 0).dropDuplicates(["row"])
-             .select(F.col("row").alias("_row"), F.array_sort(F.transform("spans", lambda s: F.struct(
-                 s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans")))
+             .select(F.col("row").alias(key), F.array_sort(F.transform("spans", lambda s: F.struct(
+                 s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias(found)))
     text = F.col(text_col)
 
-    def add(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.when(span["start"] >= state["at"], F.struct(
-            span["end"].alias("at"), F.concat(state["parts"], F.array(between, mark)).alias("parts"))).otherwise(
-            F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts")))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("_spans", start, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(
-        text, s["at"] + 1, F.char_length(text))))
-    return (docs.withColumn("_row", row_key(id_col, text_col)).join(spans, "_row", "left")
-            .withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*docs.columns))
+    def clean(pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / PIECE).cast("int")
+            near = F.array_join(F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1), "")
+            return F.substring(near, start - first * PIECE + 1, end - start)
+
+        def cut(at: Column, span: Column) -> tuple[Column, Column]:
+            mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.concat(between(at, span["start"]), mark)).otherwise("")
+
+        rest = between(F.array_max(F.transform(found, lambda s: s["end"])), F.char_length(text))
+        return F.concat(F.array_join(running(F.col(found), F.lit(0), cut, "string"), ""), rest)
+
+    # counting characters from the start of a long text for every span would take too long
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return (docs.withColumn(key, row_key(id_col, text_col)).join(spans, key, "left")
+            .withColumn(text_col, F.when(F.col(found).isNull(), text).otherwise(bound(pieces, clean))).select(*docs.columns))
