@@ -14,6 +14,7 @@ from urbanlens.llm.decontamination import is_contaminated
 from urbanlens.llm.near_duplicates import without_near_duplicates
 from urbanlens.llm.personal_data import redacted
 from urbanlens.llm.queries import tokenizer_file
+from urbanlens.llm.rows import free_name
 from urbanlens.session import run_dir
 
 
@@ -25,8 +26,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = language.learn_languages(docs.select(F.col("lang").alias("language"), "text"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found", language.identify(docs, model)).where(F.col("found.language") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "found.language")).select(*docs.columns)
+    found = free_name(docs, "found")
+    told = docs.withColumn(found, language.identify(docs, model)).where(F.col(f"{found}.language") != language.UNKNOWN)
+    return told.withColumn("lang", F.coalesce("lang", f"{found}.language")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
