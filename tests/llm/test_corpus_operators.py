@@ -267,3 +267,27 @@ def test_passages_of_odd_length_that_differ_in_the_middle(spark):
 def test_texts_without_letters_are_dropped_if_no_language_is_stated(spark):
     docs = spark.createDataFrame([(None, "один two"), (None, "12 ?"), (None, ""), (None, None)], "lang string, text string")
     assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(None, "один two")]
+
+
+def test_many_blocks_of_queries_find_the_same_neighbours(spark):
+    draw = np.random.default_rng(6)
+    vectors = spark.createDataFrame([(k, draw.normal(size=4).tolist()) for k in range(500)], "vec_id long, embedding array<double>")
+    one, many = (nearest(vectors, F.col("vec_id") % 2 == 0, k=3, shard_rows=150, query_rows=n).collect() for n in (1000, 5))
+    assert len(one) == 750 and sorted(one) == sorted(many)
+
+
+def test_stated_languages_that_the_text_contradicts_are_corrected(spark):
+    tongues = {"en": "the thing with which he would have shown that they knew something about weather and whether",
+               "fr": "le queue avec eaux nous avons toujours voulu une autre maison pour les oiseaux qui chantent",
+               "ru": "это вещь который дом мы всегда хотели другой город для птиц которые поют"}
+    draw = random.Random(9)
+    rows = [(k, name, " ".join(draw.choices(words.split(), k=40)), "x") for name, words in tongues.items() for k in range(100)]
+    # wrong, missing and unknown labels, and texts without letters
+    odd = [(100, "fr", "they knew which thing with the thing which the with", "x"), (101, None, "les oiseaux chantent avec nous pour une autre maison", "x"),
+           (102, "eo", "the thing with which the thing with which", "x"), (103, "en", "12 ?", "x"), (104, "en", None, "x")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, lang string, text string, found string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    got = {(r["doc_id"], r["text"]): r["lang"] for r in kept.collect()}
+    assert kept.columns == docs.columns and kept.count() == len(rows) + 3
+    assert [got[k, t] for k, _, t, _ in odd[:3]] == ["en", "fr", "eo"]
+    assert all(got[k, t] == name for k, name, t, _ in rows)

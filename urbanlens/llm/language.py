@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanlens.llm.rows import free_name
 from urbanlens.llm.words import slices, text_buffer
 from urbanlens.session import checkpointed
 
@@ -39,6 +40,8 @@ FAMILIES = {
 UNKNOWN = "und"
 DIMENSIONS = 2048
 SAMPLE_PER_LANGUAGE = 800
+SURE = 0.8
+LEAST_TEXTS = 20
 SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 256
 
@@ -183,3 +186,32 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> C
     text = F.coalesce(F.col(text_col), F.lit(""))
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), predicted(F.lower(text))).otherwise(unknown)
+
+
+def with_checked_languages(docs: DataFrame, language_col: str = "lang", text_col: str = "text", sure: float = SURE,
+                           least_texts: int = LEAST_TEXTS) -> DataFrame:
+    """``docs`` without texts that have no letter, and with the stated languages checked against the texts.
+
+    The texts are halved by a hash, and each half is judged by a model learned
+    from the other, so no text vouches for its own label. A language that isn't
+    stated is filled in. A stated one is replaced if the text contradicts it with
+    a score of ``sure`` or more and the model knows the stated language too. Only
+    languages that about ``least_texts`` different texts state are learned, as a few
+    wrong labels could pass for a language of their own. If none is, all stay as they are.
+    """
+    labelled = docs.select(F.col(language_col).alias("language"), F.col(text_col).alias("text"))
+    common = [r["language"] for r in labelled.where("language is not null").groupBy("language")
+              .agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).where(F.col("n") >= least_texts).collect()]
+    side = F.pmod(F.xxhash64(text_col), F.lit(2))
+    found, halves = free_name(docs, "found"), []
+    for k in range(2):
+        own = docs.where((side == k) & F.col(text_col).rlike(r"\p{L}"))
+        model = learn_languages(labelled.where(F.col("language").isin(common) & (F.pmod(F.xxhash64("text"), F.lit(2)) != k)))
+        known = [name for names in model.languages.values() for name in names]
+        if known:
+            told, stated = F.col(f"{found}.language"), F.col(language_col)
+            wrong = stated.isNull() | (stated.isin(known) & (F.col(f"{found}.score") >= sure))
+            own = (own.withColumn(found, identify(own, model, text_col))
+                   .withColumn(language_col, F.when(wrong, told).otherwise(stated)).select(*docs.columns))
+        halves.append(own)
+    return halves[0].unionByName(halves[1])

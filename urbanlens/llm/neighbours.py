@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 1024
+BLOCKS_AT_ONCE = 16
 LEAF_ROWS = 128
 FACTOR = 1.0
 _SLACK = 1e-9
@@ -110,7 +111,7 @@ def usable(vector: Column) -> Column:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            factor: float = FACTOR, shard_rows: int = SHARD_ROWS) -> DataFrame:
+            factor: float = FACTOR, shard_rows: int = SHARD_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row that ``is_query`` selects.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the
@@ -120,7 +121,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     are all indexed, and take one place each.
 
     Every shard meets every block of queries, so the work is their product less
-    what the trees skip; each shard sends back ``k`` rows for a query.
+    what the trees skip; each shard sends back ``k`` rows for a query. One task
+    holds a shard of about ``shard_rows`` vectors and 16 blocks of about
+    ``query_rows`` queries, however many there are of either.
     """
     rows = (vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col)))
             .withColumn("chosen", F.coalesce(is_query, F.lit(False)))
@@ -129,10 +132,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     totals = rows.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)),
                       F.count_if("chosen")).first()
     longest = float(totals[1] or 0) ** 0.5 * (1 + _SLACK)
-    shards, blocks = totals[0] // shard_rows + 1, totals[2] // QUERY_ROWS + 1
-    indexed = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+    shards, blocks = totals[0] // shard_rows + 1, totals[2] // query_rows + 1
+    turns = (blocks - 1) // BLOCKS_AT_ONCE
+    indexed = (rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+               .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns).cast("long")))))
     asked = (rows.where("chosen").dropDuplicates(["id"]).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
              .groupBy("size", "block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+             .withColumn("turn", F.floor(F.col("block") / BLOCKS_AT_ONCE))
              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
 
     def search(shard: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
@@ -146,8 +152,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
                 out.append(pd.DataFrame({"query_id": np.repeat(ids, at.sum(axis=1)), "id": index.ids[found[at]], "score": scores[at]}))
         return pd.concat(out)
 
-    found = (indexed.select("size", "shard", "id", "vector").groupBy("size", "shard")
-             .cogroup(asked.select("size", "shard", "queries").groupBy("size", "shard"))
+    found = (indexed.select("size", "shard", "turn", "id", "vector").groupBy("size", "shard", "turn")
+             .cogroup(asked.select("size", "shard", "turn", "queries").groupBy("size", "shard", "turn"))
              .applyInPandas(search, "query_id long, id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
