@@ -14,21 +14,12 @@ from urbanlens.llm.decontamination import is_contaminated
 from urbanlens.llm.near_duplicates import without_near_duplicates
 from urbanlens.llm.personal_data import redacted
 from urbanlens.llm.queries import tokenizer_file
-from urbanlens.llm.rows import free_name
 from urbanlens.session import run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, having no letter, and fill in languages that aren't stated.
-
-    If no document states a language there is nothing to learn from, and languages stay unstated.
-    """
-    model = language.learn_languages(docs.select(F.col("lang").alias("language"), "text"))
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = free_name(docs, "found")
-    told = docs.withColumn(found, language.identify(docs, model)).where(F.col(f"{found}.language") != language.UNKNOWN)
-    return told.withColumn("lang", F.coalesce("lang", f"{found}.language")).select(*docs.columns)
+    """Drop documents whose language can't be told, having no letter, fill in languages that aren't stated and correct wrong ones."""
+    return language.with_checked_languages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
