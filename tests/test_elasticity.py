@@ -231,3 +231,34 @@ def test_blind_forecast_ignores_prices_and_bids_of_the_test_period(spark, mid_di
     late = F.col("month") >= F.lit("2024-01-01").cast("date")
     other = rounds.withColumns({c: F.when(late, F.col(c) * 3 + F.month("month")).otherwise(F.col(c)) for c in ("premium", "bids_received")})
     assert forecast(rounds) == pytest.approx(forecast(other), rel=1e-9)
+
+
+def test_resistant_fit_equals_direct_minimum(spark):
+    # Made-up rows on a line, some of them far off; one group lies on its line exactly.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(200, 2))
+    y = 1 + x @ [2.0, -1.0] + rng.normal(scale=0.1, size=200)
+    y[:20] += 30
+    rows = [("a", *map(float, r), float(v)) for r, v in zip(x, y)] + [("b", float(k), 0.0, 3.0) for k in range(9)]
+    df = spark.createDataFrame(rows, "g string, x1 double, x2 double, y double")
+    got = {r["g"]: r for r in R.fit_resistant(df, ["g"], ["x1", "x2"], "y").collect()}
+    b0, b = _numpy_ridge(x, y, 1.0)
+    limit = 1.345 * 1.4826 * np.median(np.abs(y - b0 - x @ b))
+    # at the minimum of the loss its gradient is zero
+    r = np.clip(y - got["a"]["intercept"] - x @ got["a"]["coefficients"], -limit, limit)
+    assert abs(r.sum()) < 1e-5 and np.abs(x.T @ r - got["a"]["coefficients"]).max() < 1e-5
+    assert got["a"]["n"] == 200 and got["a"]["unusual"] >= 20
+    assert np.abs(np.array(got["a"]["coefficients"]) - [2, -1]).max() < np.abs(b - [2, -1]).max()
+    assert got["b"]["coefficients"] == pytest.approx([0, 0]) and got["b"]["intercept"] == pytest.approx(3)
+
+
+def test_one_wild_price_moves_the_resistant_elasticity_less(spark, mid_dir):
+    matrix = P.split_matrix(P._raw(spark, mid_dir))
+    first = matrix.agg(F.min("month")).first()[0]
+    wild = matrix.withColumn("log_price", F.col("log_price") + F.when(F.col("month") == first, 8.0).otherwise(0.0))
+    plain, pulled = ({r["vehicle_class"]: r for r in P.resistant_elasticities(m).collect()} for m in (matrix, wild))
+    assert set(plain) == {"Category A", "Category B"}
+    for name, row in plain.items():
+        assert 0 < row["unusual_rounds"] < row["train_rows"] / 2
+        moved = [abs(pulled[name][c] - row[c]) for c in ("resistant_elasticity", "elasticity")]
+        assert moved[0] < moved[1] / 2

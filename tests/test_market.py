@@ -268,3 +268,31 @@ def test_repeat_sales_index_equals_a_dense_fit(spark):
     assert [r["pairs"] for r in got] == [*np.abs(design).sum(axis=0)[first - 1:], 1, 1]
     assert [r["price_index"] for r in got[-2:]] == [None, None]
     assert R.repeat_sales_index(spark.createDataFrame([], "month string, block string, resale_price double, floor_area_sqm double"), ["block"]).count() == 0
+
+
+def test_merged_sketches_within_bounds(spark, mid_dir, duck):
+    con = duck(mid_dir)
+    got = P.market_activity_by_period(spark, mid_dir).collect()
+    sold, handled = {}, {}
+    for month, price in con.execute("SELECT " + Q.year_month_sql("month") + ", resale_price FROM resale_flats").fetchall():
+        sold.setdefault(month, []).append(price)
+    for month, agent in con.execute(f"SELECT month, salesperson_reg_num FROM ({Q.ENGAGEMENT_CLEAN_SQL})").fetchall():
+        handled.setdefault(month, []).append(agent)
+    months = {m for m in (*sold, *handled) if m}
+    size = {"month": 1, "quarter": 3, "year": 12}
+    starts = {(p, m.replace(month=(m.month - 1) // n * n + 1)) for p, n in size.items() for m in months}
+    assert {(r.period, r.period_start) for r in got} == starts and len(got) == len(starts)
+    for r in got:
+        own = [m for m in months if m.year == r.period_start.year and 0 <= m.month - r.period_start.month < size[r.period]]
+        prices = [p for m in own for p in sold.get(m, [])]
+        agents = [a for m in own for a in handled.get(m, [])]
+        assert (r.resales, r.agent_engagements) == (len(prices), len(agents))
+        exact = len({a for a in agents if a is not None})
+        assert abs(r.active_agents - exact) <= 0.04 * exact
+        known = sorted(p for p in prices if p is not None)
+        for q, value in ((0.1, r.price_p10), (0.5, r.price_p50), (0.9, r.price_p90)):
+            if known:
+                below, upto = np.searchsorted(known, value, "left"), np.searchsorted(known, value, "right")
+                assert below - 1 <= (q + 0.015) * len(known) and upto + 1 >= (q - 0.015) * len(known)
+            else:
+                assert value is None

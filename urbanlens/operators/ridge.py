@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+HUBER_CUTOFF = 1.345
+MAD_TO_SD = 1.4826
+
 
 def _pairs(width: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(width) for j in range(i, width)]
@@ -117,6 +120,41 @@ def linear_prediction(features: Sequence[str]) -> Column:
     return out
 
 
+def solve_resistant(x: np.ndarray, y: np.ndarray, alpha: float, cutoff: float = HUBER_CUTOFF,
+                    tolerance: float = 1e-8) -> tuple[float, np.ndarray, np.ndarray]:
+    """Intercept, coefficients and row weights of a ridge fit with Huber's loss.
+
+    The spread of the residuals comes from the median distance to the ordinary fit. Rows more than ``cutoff``
+    spreads away lose weight until no coefficient moves any more; the loss is convex, so this ends.
+    """
+    z = np.column_stack([np.ones(len(y)), x, y])
+    upper, weights, limit, before = np.triu_indices(z.shape[1]), np.ones(len(y)), None, None
+    while True:
+        _, b0, b = (v[0] for v in solve_ridge(((z * weights[:, None]).T @ z)[upper][None], x.shape[1], alpha))
+        away = np.abs(y - b0 - x @ b)
+        if limit is None:
+            limit = cutoff * MAD_TO_SD * np.median(away)
+        elif not np.abs(b - before).max() > tolerance:
+            return b0, b, weights
+        before = b
+        weights = np.where(away > limit, limit / np.maximum(away, 1e-300), 1.0) if limit > 0 else weights
+
+
+def fit_resistant(df: DataFrame, by: Sequence[str], features: Sequence[str], target: str, alpha: float = 1.0) -> DataFrame:
+    """One ridge model per group that rows far from the fit can't pull along, and ``unusual``, the number of such rows.
+
+    A group is fitted by one task, so it must be of bounded size, as a class's auction rounds of a few a month are.
+    """
+    by = list(by)
+    schema = T.StructType([df.schema[c] for c in by] + MODEL_FIELDS + [T.StructField("unusual", T.LongType())])
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        b0, b, weights = solve_resistant(group[list(features)].to_numpy(float), group[target].to_numpy(float), alpha)
+        return group[by].head(1).assign(n=float(len(group)), intercept=b0, coefficients=[b], unusual=int((weights < 1).sum()))
+
+    return df.select(*by, *features, target).groupBy(*by).applyInPandas(fit, schema)
+
+
 def coefficient_rows(models: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Long table (by..., feature, coefficient) of fitted models."""
     names = F.array(*[F.lit(f) for f in features])

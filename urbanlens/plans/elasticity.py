@@ -120,6 +120,18 @@ def bootstrap_elasticity(matrix: DataFrame, replicates: int = 300, seed: int = 2
                                              F.col("replicates").cast("long"))
 
 
+def resistant_elasticities(matrix: DataFrame, alpha: float = 1.0) -> DataFrame:
+    """Each class's quota elasticity beside one that unusual rounds can't pull along.
+
+    ``unusual_rounds`` counts the training rounds that the second fit gives less than full weight.
+    """
+    resistant = R.fit_resistant(matrix.where("split = 'train'"), BY, A.FEATURES, A.TARGET, alpha)
+    at = A.FEATURES.index("log_quarter_quota")
+    return elasticities(fit_models(matrix, alpha)).join(resistant, BY).select(
+        *BY, F.col("n").cast("long").alias("train_rows"), F.col("unusual").alias("unusual_rounds"), "elasticity",
+        F.col("coefficients")[at].alias("resistant_elasticity"))
+
+
 def blind_forecast(matrix: DataFrame, models: DataFrame) -> DataFrame:
     """Test-period prices forecast without the prices and bids of that period.
 
@@ -237,6 +249,11 @@ def quota_elasticity_rolling(spark: SparkSession, root: str) -> DataFrame:
     return rolling_elasticity(split_matrix(_raw(spark, root)))
 
 
+def quota_elasticity_resistant(spark: SparkSession, root: str) -> DataFrame:
+    """Every class's quota elasticity with and without the pull of unusual rounds."""
+    return resistant_elasticities(split_matrix(_raw(spark, root), classes=None))
+
+
 def blind_price_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each class's last twelve months of prices, forecast without looking at them."""
     rounds = A.consolidate_rounds(_raw(spark, root), classes=None).where("quota > 0 and bids_received > 0 and premium > 0")

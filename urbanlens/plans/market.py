@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from urbanlens.operators import market as M
 from urbanlens.operators import resale as R
+from urbanlens.operators import sketches as S
 from urbanlens.operators.segments import trend_segments
 from urbanlens.operators.stats import describe, exact_quantiles, histogram
 from urbanlens.functions.periods import parse_month_abbrev, parse_year_month
@@ -284,6 +285,14 @@ def approx_active_agents(spark: SparkSession, root: str) -> DataFrame:
         F.approx_count_distinct("salesperson_reg_num", 0.01).cast("double").alias("active_agents_estimate"))
 
 
+def market_activity_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Resales, price quantiles and distinct agents per month, quarter and year, merged from stored monthly sketches."""
+    resales, agents = _feeds(spark, root)
+    out = os.path.join(run_dir(spark, "market_activity_by_period"), "monthly_sketches")
+    S.monthly_sketches(resales.withColumn("month", parse_year_month("month")), M.flat_resale_records(agents)).write.parquet(out)
+    return S.by_period(spark.read.parquet(out))
+
+
 def repeated_agent_records(spark: SparkSession, root: str) -> DataFrame:
     """Agent records present more than once, with their number of copies."""
     agents = read_table(spark, root, "agent_records")
