@@ -175,3 +175,13 @@ def test_landing_of_agent_records(spark, scratch):
     assert sorted((str(r[0]), *r[1:]) for r in typed.collect()) == [
         ("2016-03-01", "TAN", None, "HDB", "RESALE", "SELLER", "YISHUN", "-", "-"), first, first]
     assert [tuple(r) for r in apart.collect()] == [("TAN", "2017-01", None, "HDB", "RESALE", "SELLER", "YISHUN", "-", "-")]
+
+
+def test_many_small_files_share_a_batch(spark, duck, compare, small_dir, scratch, monkeypatch):
+    for table in ("resale_flats", "agent_records"):
+        _split(small_dir, table, f"{scratch}/{table}.parquet", [f"hash(town, month) % 6 = {i}" if table == "resale_flats" else
+                                                                f"hash(salesperson_name) % 6 = {i}" for i in range(6)])
+    monkeypatch.setattr(MS, "run_dir", lambda spark, job: f"{scratch}/state")
+    out = MS.market_monthly_refresh(spark, scratch)
+    compare(out, duck(small_dir), Q.MONTHLY_PARTICIPATION_SQL, ["month"])
+    assert len([f for f in os.listdir(f"{scratch}/state/checkpoint/commits") if f.isdigit()]) == 1

@@ -25,6 +25,7 @@ PARTICIPATION_SCHEMA = RESALE_SCHEMA + (
     ", agent_engagements long, active_agents long, engagements_per_resale double, side_representation_rate double"
     ", side_representation_rate_capped double, engagements_per_agent double")
 ACTIVITY_SCHEMA = "month date, salesperson_reg_num string, engagements long"
+REFRESH_BYTES = 512 << 20
 
 
 def _resale_events(resales: DataFrame) -> DataFrame:
@@ -62,20 +63,21 @@ def participation_handler(state_dir: str):
 
 
 def _participation_stream(spark: SparkSession, resale_path: str, agent_path: str,
-                          max_files: int | None) -> DataFrame:
-    resales = stream_feed(spark, resale_path, RESALE_FLATS, max_files)
-    agents = stream_feed(spark, agent_path, AGENT_RECORDS, max_files)
+                          max_files: int | None, max_bytes: int | None = None) -> DataFrame:
+    resales = stream_feed(spark, resale_path, RESALE_FLATS, max_files, max_bytes=max_bytes)
+    agents = stream_feed(spark, agent_path, AGENT_RECORDS, max_files, max_bytes=max_bytes)
     return _counts(_resale_events(resales).unionByName(_agent_events(agents)))
 
 
 def run_participation(spark: SparkSession, resale_path: str, agent_path: str, state_dir: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """Process every resale and agent-record file available now; return the table.
 
     Paths ending in ``.csv`` hold headed CSV files. Run it again when more files arrive: the checkpoint skips
-    files already processed, and the years touched by new rows are recomputed and merged.
+    files already processed, and the years touched by new rows are recomputed and merged. Every batch
+    does that once, so for many small files limit batches by ``max_bytes`` rather than ``max_files``.
     """
-    stream = _participation_stream(spark, resale_path, agent_path, max_files)
+    stream = _participation_stream(spark, resale_path, agent_path, max_files, max_bytes)
     I.run_available(stream, state_dir, participation_handler(state_dir))
     return I.read_table(spark, state_dir, "monthly_participation", PARTICIPATION_SCHEMA)
 
@@ -97,7 +99,7 @@ def stream_monthly_participation(spark: SparkSession, root: str) -> DataFrame:
 def market_monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh of the stored monthly participation table from the files present now."""
     return run_participation(spark, feed_path(spark, root, "resale_flats"), feed_path(spark, root, "agent_records"),
-                             run_dir(spark, "market_monthly_refresh"), max_files=1)
+                             run_dir(spark, "market_monthly_refresh"), max_bytes=REFRESH_BYTES)
 
 
 def resale_handler(state_dir: str):
