@@ -21,6 +21,7 @@ from urbanlens.functions.text import strip_ws
 from urbanlens.operators import auction as A
 from urbanlens.operators import bootstrap as B
 from urbanlens.operators import ridge as R
+from urbanlens.operators.copies import count_copies
 from urbanlens.operators.stats import exact_quantiles
 from urbanlens.session import checkpointed, run_dir
 from urbanlens.sources.tables import read_table, read_text_table
@@ -314,7 +315,7 @@ def feed_quality(raw: DataFrame) -> DataFrame:
     totals = raw.agg(F.count(F.lit(1)).alias("rows"), *A.feed_missing_cells(raw))
     split_keys = (raw.groupBy("month", "bidding_no", "vehicle_class").count()
                   .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("split_keys")))
-    distinct = raw.select(*RAW_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct = count_copies(raw, RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_distinct"))
     classes = raw.select("vehicle_class").where(F.col("vehicle_class").isNotNull()).distinct()
     variants = (classes.groupBy(F.lower(strip_ws("vehicle_class")).alias("_norm"))
                 .agg(F.count(F.lit(1)).alias("_texts")).where(F.col("_texts") > 1)
