@@ -185,3 +185,15 @@ def test_many_small_files_share_a_batch(spark, duck, compare, small_dir, scratch
     out = MS.market_monthly_refresh(spark, scratch)
     compare(out, duck(small_dir), Q.MONTHLY_PARTICIPATION_SQL, ["month"])
     assert len([f for f in os.listdir(f"{scratch}/state/checkpoint/commits") if f.isdigit()]) == 1
+
+
+def test_waiting_agent_records_land_in_batches_of_bounded_size(spark, duck, small_dir, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/feed.csv")
+    for k in range(6):
+        duckdb.sql(f"COPY (SELECT * FROM read_parquet('{small_dir}/agent_records.parquet') WHERE hash(salesperson_name) % 6 = {k}) "
+                   f"TO '{scratch}/feed.csv/part-{k}.csv' (FORMAT CSV, HEADER)")
+    size = sum(os.path.getsize(f"{scratch}/feed.csv/{name}") for name in os.listdir(f"{scratch}/feed.csv"))
+    monkeypatch.setattr(MS, "LANDING_BYTES", size // 2)
+    typed, apart = MS.land_agent_records(spark, f"{scratch}/feed.csv", f"{scratch}/state")
+    assert len([f for f in os.listdir(f"{scratch}/state/checkpoint/commits") if f.isdigit()]) > 1
+    assert typed.count() + apart.count() == duck(small_dir).execute("SELECT count(*) FROM agent_records").fetchone()[0]

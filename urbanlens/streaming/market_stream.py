@@ -26,6 +26,7 @@ PARTICIPATION_SCHEMA = RESALE_SCHEMA + (
     ", side_representation_rate_capped double, engagements_per_agent double")
 ACTIVITY_SCHEMA = "month date, salesperson_reg_num string, engagements long"
 REFRESH_BYTES = 512 << 20
+LANDING_BYTES = 512 << 20
 
 
 def _resale_events(resales: DataFrame) -> DataFrame:
@@ -161,10 +162,13 @@ def land_agent_records(spark: SparkSession, csv_path: str, state_dir: str, max_f
     records, ``month`` takes the place of transaction_date. Empty cells are null. Each file is taken in once:
     the table and its list of finished files are those of Spark's own file sink, so a stop loses or
     repeats no row. Call it again when more files have arrived.
+
+    A batch takes in ``max_files``, or else about ``LANDING_BYTES``. Spark gives each task several whole files
+    of its batch, so what one task reads and sorts doesn't grow with the files that are waiting.
     """
     month = parse_month_abbrev("transaction_date")
     names = AGENT_RECORDS.fieldNames()
-    given = stream_feed(spark, csv_path, AGENT_RECORDS, max_files, line_breaks)
+    given = stream_feed(spark, csv_path, AGENT_RECORDS, max_files, line_breaks, None if max_files else LANDING_BYTES)
     kind = F.when(month.isNotNull(), "typed").otherwise("unreadable")
     (given.select(month.alias("month"), kind.alias("kind"), *names).writeStream.format("parquet").partitionBy("kind")
      .option("checkpointLocation", f"{state_dir}/checkpoint").option("path", f"{state_dir}/agent_records")
