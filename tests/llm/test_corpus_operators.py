@@ -169,6 +169,24 @@ def test_languages_of_held_out_texts(spark, docs):
     assert held.select(language.identify(held, none).alias("p")).first()["p"]["language"] == "und"
 
 
+def test_language_fits_use_no_more_tasks_than_their_rows_need(spark, monkeypatch):
+    parts = []
+
+    class Watched(language.LinearSVC):
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(language, "LinearSVC", Watched)
+    rows = [("en", f"the house number {i} is on the hill") for i in range(30)] + [("de", f"das Haus Nummer {i} steht am Berg") for i in range(30)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        model = language.learn_languages(spark.createDataFrame(rows, "language string, text string"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts == [1] and model.languages == {"Germanic": ["de", "en"]}
+
+
 def test_language_sample_holds_each_text_once(spark):
     rows = [("en", "again and again")] * 3000 + [("en", _prose(k, 9)) for k in range(500)] + [("de", "nur einer"), ("de", "12"), (None, "x")]
     labelled = spark.createDataFrame(rows, "language string, text string")
